@@ -1,0 +1,136 @@
+"""Feature hashing of tokens, evaluated inside the JVM.
+
+Tokens are hashed into a fixed number of buckets with the standard 32-bit
+MurmurHash3 (x86 variant, seed 42) of their UTF-8 bytes, the same bucket a
+``pyspark.ml.feature.HashingTF`` would give them.
+
+Spark SQL's ``hash()`` uses the same block function but mixes trailing bytes
+differently, so it cannot be used directly for tokens whose byte length is not
+a multiple of four.  The expression below therefore hashes the 4-byte-aligned
+prefix with ``hash()``, inverts its finalisation step (a bijection on 32-bit
+integers) to recover the running state, and then applies the standard tail
+mix and finalisation with plain integer column arithmetic.  Everything stays a
+built-in expression, so it runs inside whole-stage code generation and never
+leaves the JVM.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SEED = 42
+NUM_FEATURES = 1 << 18
+
+_MASK32 = 0xFFFFFFFF
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_F1 = 0x85EBCA6B
+_F2 = 0xC2B2AE35
+_F1_INV = pow(_F1, -1, 1 << 32)
+_F2_INV = pow(_F2, -1, 1 << 32)
+
+
+def _let(x: Column, f) -> Column:
+    """Evaluate ``x`` once and pass it to ``f`` as a lambda variable.
+
+    Several steps use their input twice; binding it keeps the expression tree
+    linear in the number of steps instead of doubling at each one.
+    """
+    return F.transform(F.array(x), f)[0]
+
+
+def _mul32(x: Column, c: int) -> Column:
+    """x * c modulo 2**32 for 0 <= x < 2**32, without 64-bit overflow."""
+    return _let(x, lambda v: ((v * F.lit(c & 0xFFFF))
+                              + F.shiftleft((v * F.lit(c >> 16)).bitwiseAND(F.lit(0xFFFF)), 16))
+                .bitwiseAND(F.lit(_MASK32)))
+
+
+def _xorshift(x: Column, n: int) -> Column:
+    return _let(x, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, n)))
+
+
+def _rotl32(x: Column, r: int) -> Column:
+    return _let(x, lambda v: F.shiftleft(v, r).bitwiseOR(F.shiftrightunsigned(v, 32 - r))
+                .bitwiseAND(F.lit(_MASK32)))
+
+
+def _fmix(h: Column) -> Column:
+    return _xorshift(_mul32(_xorshift(_mul32(_xorshift(h, 16), _F1), 13), _F2), 16)
+
+
+def _fmix_inverse(h: Column) -> Column:
+    h = _mul32(_xorshift(h, 16), _F2_INV)
+    h = _let(h, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 13)).bitwiseXOR(F.shiftrightunsigned(v, 26)))
+    return _xorshift(_mul32(h, _F1_INV), 16)
+
+
+def _hex_byte(hexed: Column, i: int) -> Column:
+    part = F.substring(hexed, 2 * i + 1, 2)
+    return F.coalesce(F.conv(part, 16, 10).cast("long"), F.lit(0))
+
+
+def token_bucket(token: Column, num_features: int = NUM_FEATURES) -> Column:
+    """The hashed feature bucket (int) of a string column.
+
+    The bucket is the non-negative remainder of the signed standard
+    MurmurHash3 x86_32 (seed 42) of the token's UTF-8 bytes modulo
+    ``num_features``.
+    """
+    def from_bytes(data: Column) -> Column:
+        n = F.octet_length(data).cast("long")
+        aligned = n - F.pmod(n, F.lit(4))
+        spark_state = F.hash(F.substring(data, 1, aligned.cast("int"))).cast("long").bitwiseAND(F.lit(_MASK32))
+        body = _fmix_inverse(spark_state).bitwiseXOR(aligned)
+        tail = _let(F.hex(F.substring(data, (aligned + 1).cast("int"), 3)),
+                    lambda hx: _hex_byte(hx, 0) + F.shiftleft(_hex_byte(hx, 1), 8)
+                    + F.shiftleft(_hex_byte(hx, 2), 16))
+        k1 = _mul32(_rotl32(_mul32(tail, _C1), 15), _C2)
+        return _fmix(body.bitwiseXOR(k1).bitwiseXOR(n))
+
+    h = _let(F.encode(token, "UTF-8"), from_bytes)
+    return _let(h, lambda v: F.pmod(F.when(v >= F.lit(1 << 31), v - F.lit(1 << 32)).otherwise(v),
+                                    F.lit(num_features)).cast("int"))
+
+
+def with_token_bucket(df: DataFrame, token: str, out: str, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Add column ``out`` holding the bucket of string column ``token``."""
+    return df.withColumn(out, token_bucket(F.col(token), num_features))
+
+
+def murmur3_reference(data: bytes, seed: int = SEED) -> int:
+    """Plain-Python MurmurHash3 x86_32, signed, for tests and constants."""
+    h = seed
+    n = len(data)
+    aligned = n - n % 4
+    for i in range(0, aligned, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = (k * _C1) & _MASK32
+        k = ((k << 15) | (k >> 17)) & _MASK32
+        k = (k * _C2) & _MASK32
+        h ^= k
+        h = ((h << 13) | (h >> 19)) & _MASK32
+        h = (h * 5 + 0xE6546B64) & _MASK32
+    k = int.from_bytes(data[aligned:], "little") if n > aligned else 0
+    if n > aligned:
+        k = (k * _C1) & _MASK32
+        k = ((k << 15) | (k >> 17)) & _MASK32
+        k = (k * _C2) & _MASK32
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * _F1) & _MASK32
+    h ^= h >> 13
+    h = (h * _F2) & _MASK32
+    h ^= h >> 16
+    return h - (1 << 32) if h >= 1 << 31 else h
+
+
+def bucket_reference(token: str, num_features: int = NUM_FEATURES) -> int:
+    return murmur3_reference(token.encode("utf-8")) % num_features
+
+
+# Bucket of the empty token. Its inverse document frequency is zero under the
+# placeholder fit, so every token that lands in it carries no weight.
+EMPTY_TOKEN_BUCKET = bucket_reference("")
