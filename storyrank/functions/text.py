@@ -54,16 +54,33 @@ def ascii_only(c: Column) -> Column:
     return F.regexp_replace(c, "[^ 'a-zA-Z0-9]", "")
 
 
+def _let(x: Column, f) -> Column:
+    """Evaluate ``x`` once and pass it to ``f`` as a lambda variable."""
+    return F.transform(F.array(x), f)[0]
+
+
 def remove_stopwords(c: Column, words: Sequence[str] = STOP_WORDS) -> Column:
     """Replace `` w `` by one space for each listed word, in list order.
 
     ``replace`` scans left to right without overlaps, so in ``go to to town``
     one ``to`` survives, and a stop word at either end or capitalised stays.
-    The fold over a literal array keeps the expression one node deep however
-    long the list is.
+
+    Removing a word never creates a new token, so only listed words that are
+    already tokens of the text can ever match.  The list is first narrowed to
+    those (a hash-set intersection), keeping list order and repeats, and the
+    replacements run only for them.
     """
-    patterns = F.array(*[F.lit(f" {w} ") for w in words])
-    return F.aggregate(patterns, c, lambda acc, p: F.replace(acc, p, F.lit(" ")))
+    ordered = F.array(*[F.lit(w) for w in words])
+    distinct = F.array(*[F.lit(w) for w in dict.fromkeys(words)])
+
+    def strip(text: Column) -> Column:
+        def run(present: Column) -> Column:
+            todo = F.filter(ordered, lambda w: F.array_contains(present, w))
+            return F.aggregate(todo, text,
+                               lambda acc, w: F.replace(acc, F.concat(F.lit(" "), w, F.lit(" ")), F.lit(" ")))
+        return F.transform(F.array(F.array_intersect(distinct, F.split(text, " ", -1))), run)[0]
+
+    return _let(c, strip)
 
 
 def collapse_spaces(c: Column) -> Column:

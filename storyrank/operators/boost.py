@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyrank.config import POST_THRESHOLD
-from storyrank.operators.features import postings
+from storyrank.operators.features import postings, text_key
 from storyrank.operators.similarity import cosine_pairs
 
 
@@ -34,15 +34,15 @@ def candidates(posts: DataFrame, store: DataFrame, bk: Sequence[str] = (),
     ``text`` is split at single spaces as stored (a null text matches nothing).
     Output: bk, post_id, post_score, headline_id, headline_score, cosine, m.
     """
-    lp = postings(posts.select(F.col("text").alias("text_l")), ["text_l"], "text_l", "a", "tf_l")
+    lp = postings(posts.select(text_key().alias("key_l"), "text"), ["key_l"], "text", "a", "tf_l")
     heads = store.where(F.col("text").isNotNull())
-    rp = postings(heads.select(F.col("text").alias("text_r")), ["text_r"], "text_r", "b", "tf_r")
-    pairs = cosine_pairs(lp, rp, ["text_l"], ["text_r"], threshold=threshold)
+    rp = postings(heads.select(text_key().alias("key_r"), "text"), ["key_r"], "text", "b", "tf_r")
+    pairs = cosine_pairs(lp, rp, ["key_l"], ["key_r"], threshold=threshold)
     p = posts.select(*bk, F.col("_id").alias("post_id"), F.col("score").alias("post_score"),
-                     F.col("text").alias("text_l"), "m")
+                     text_key().alias("key_l"), "m")
     h = heads.select(F.col("_id").alias("headline_id"), F.col("score").alias("headline_score"),
-                     F.col("text").alias("text_r"))
-    return (pairs.join(p, "text_l").join(h, "text_r")
+                     text_key().alias("key_r"))
+    return (pairs.join(p, "key_l").join(h, "key_r")
             .select(*bk, "post_id", "post_score", "headline_id", "headline_score", "cosine", "m"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from storyrank.config import BATCH_CAP, FEEDS, HEADLINE_THRESHOLD
 from storyrank.operators.cleaning import clean_rows
-from storyrank.operators.features import postings
+from storyrank.operators.features import postings, text_key
 from storyrank.operators.similarity import cosine_pairs
 
 CONTENT = ["_id", "original_text", "text", "source", "score"]
@@ -36,22 +36,23 @@ def feed_contents(cleaned: DataFrame, bk: Sequence[str], source: str) -> DataFra
 
 def text_pairs(left: DataFrame, right: DataFrame, bk: Sequence[str],
                threshold: tuple[int, int] | None) -> DataFrame:
-    """Pairs of distinct cleaned texts of one batch: bk, text_l, text_r, dot, a, b, cosine."""
-    lp = postings(left.select(*bk, F.col("text").alias("text_l")), [*bk, "text_l"], "text_l", "a", "tf_l")
-    rp = postings(right.select(*bk, F.col("text").alias("text_r")), [*bk, "text_r"], "text_r", "b", "tf_r")
-    return cosine_pairs(lp, rp, [*bk, "text_l"], [*bk, "text_r"], shared=bk, threshold=threshold)
+    """Pairs of distinct cleaned texts of one batch: bk, key_l, key_r, dot, a, b, cosine."""
+    lp = postings(left.select(*bk, text_key().alias("key_l"), "text"), [*bk, "key_l"], "text", "a", "tf_l")
+    rp = postings(right.select(*bk, text_key().alias("key_r"), "text"), [*bk, "key_r"], "text", "b", "tf_r")
+    return cosine_pairs(lp, rp, [*bk, "key_l"], [*bk, "key_r"], shared=bk, threshold=threshold)
 
 
 def _side(df: DataFrame, suffix: str, bk: Sequence[str]) -> DataFrame:
-    return df.select(*bk, *[F.col(c).alias(f"{c}_{suffix}") for c in [*CONTENT, "m"]])
+    return df.select(*bk, text_key().alias(f"key_{suffix}"),
+                     *[F.col(c).alias(f"{c}_{suffix}") for c in [*CONTENT, "m"]])
 
 
 def pair_rows(left: DataFrame, right: DataFrame, bk: Sequence[str],
               threshold: tuple[int, int] | None) -> DataFrame:
     """Content pairs (l, r) with their cosine; columns suffixed _l and _r."""
     pairs = text_pairs(left, right, bk, threshold)
-    return (pairs.join(_side(left, "l", bk), [*bk, "text_l"])
-            .join(_side(right, "r", bk), [*bk, "text_r"]))
+    return (pairs.join(_side(left, "l", bk), [*bk, "key_l"])
+            .join(_side(right, "r", bk), [*bk, "key_r"]))
 
 
 def merge(left: DataFrame, right: DataFrame, bk: Sequence[str],
@@ -72,13 +73,16 @@ def merge(left: DataFrame, right: DataFrame, bk: Sequence[str],
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back.
+    """Write ``df`` below the session's checkpoint folder and read it back.
 
     Each merge stage reads its inputs several times (pairs, matched ids and
     unmatched rows); materialising the counted contents once keeps the plans
-    small and avoids recomputing the cleaning and the pair join.
+    small, cuts the lineage, and avoids recomputing the cleaning and the pair
+    join.  The written table is computed once and read with file statistics,
+    so adaptive execution sizes the following joins from real sizes.
     """
-    return df.checkpoint(eager=True)
+    from storyrank.session import scratch_table
+    return scratch_table(df)
 
 
 def counted_contents(cleaned: DataFrame, bk: Sequence[str], feeds: Sequence[str] = FEEDS) -> DataFrame:

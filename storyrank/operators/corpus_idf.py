@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storyrank.functions import text as T
 from storyrank.functions.hashing import NUM_FEATURES, with_token_bucket
+from storyrank.operators.features import text_key
 
 
 def _bucket_counts(rows: DataFrame, key: str) -> DataFrame:
@@ -47,16 +48,16 @@ def corpus_matches(cleaned_posts: DataFrame, headlines: DataFrame, threshold: fl
     idf, unseen = idf_table(headlines)
     heads = headlines.where(F.col("text").isNotNull()).select("_id", "text")
     hw = _weighted(_bucket_counts(heads, "_id"), idf, unseen, "_id")
-    texts = cleaned_posts.select("text").distinct()
-    pw = _weighted(_bucket_counts(texts, "text"), idf, unseen, "text")
-    pairs = (pw.select(F.col("text").alias("post_text"), "bucket", F.col("w").alias("wp"), F.col("len").alias("lp"))
+    texts = cleaned_posts.select(text_key().alias("key"), "text").dropDuplicates(["key"])
+    pw = _weighted(_bucket_counts(texts, "key"), idf, unseen, "key")
+    pairs = (pw.select(F.col("key").alias("post_text"), "bucket", F.col("w").alias("wp"), F.col("len").alias("lp"))
              .join(hw.select(F.col("_id").alias("headline_id"), "bucket", F.col("w").alias("wh"),
                              F.col("len").alias("lh")), "bucket")
              .groupBy("post_text", "headline_id")
              .agg(F.sum(F.col("wp") * F.col("wh")).alias("dot"), F.max("lp").alias("lp"), F.max("lh").alias("lh")))
     cos = F.when((F.col("lp") > 0) & (F.col("lh") > 0), F.col("dot") / (F.col("lp") * F.col("lh"))).otherwise(0.0)
     pairs = pairs.withColumn("cosine", cos).where(F.col("cosine") > threshold)
-    posts = cleaned_posts.select(F.col("_id").alias("post_id"), F.col("text").alias("post_text"),
+    posts = cleaned_posts.select(F.col("_id").alias("post_id"), text_key().alias("post_text"),
                                  F.col("score").alias("post_score"))
     cands = pairs.join(posts, "post_text")
     key = F.struct((-F.round("cosine", digits)).alias("neg_cos"), "headline_id",

@@ -56,6 +56,15 @@ def hashed_vectors(normalized: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, F.col("_v.bucket").alias("buckets"), F.col("_v.value").alias("values")))
 
 
+def text_key(c: str = "text"):
+    """A 256-bit digest that stands for a text in joins and groupings.
+
+    Texts can be kilobytes long; posting rows and pair keys carry the digest
+    instead of the text itself.
+    """
+    return F.sha2(F.col(c), 256)
+
+
 def postings(texts: DataFrame, keys: Sequence[str], text_col: str, norm_col: str,
              tf_col: str = "tf", num_features: int = NUM_FEATURES) -> DataFrame:
     """Similarity postings (keys..., bucket, tf, norm) of distinct texts.

@@ -33,9 +33,17 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 def batched_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """clean_text rows with the batch each message is processed in."""
-    msgs = batching.headline_batches(read_table(spark, folder, "headline_messages"))
-    dec = messages.decode_headlines(msgs, keep=[*BK, *MSG_KEY])
-    return cleaning.clean_rows(cleaning.with_seed_score(dec), [*BK, *MSG_KEY])
+    return with_batches(cleaned(spark, folder), read_table(spark, folder, "headline_messages"))
+
+
+def with_batches(rows: DataFrame, msgs: DataFrame) -> DataFrame:
+    """Attach each message's batch to rows keyed by message.
+
+    Batches are computed on the narrow message key columns only; the rows,
+    already cleaned where the scan is, join them by message key.
+    """
+    keys = batching.headline_batches(msgs.select(*MSG_KEY, "landed_at")).select(*MSG_KEY, *BK)
+    return rows.join(keys, MSG_KEY).select(*BK, *rows.columns)
 
 
 def headline_batches(spark: SparkSession, folder: str) -> DataFrame:

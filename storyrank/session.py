@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; all are ordinary runtime SQL options.
 RECOMMENDED = {
@@ -17,6 +17,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Cleaning and hashing are CPU-bound on small volumes: keep post-shuffle
+    # partitions from being merged below a few hundred kilobytes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
@@ -40,3 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/storyrank/{job}/{uuid.uuid4().hex}"
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and return it read back."""
+    path = run_folder(df.sparkSession, "scratch")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -11,6 +11,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer partitions than cores.
+
+    A landed table written as one large row group scans as one task; the
+    cleaning and hashing that follow are CPU-bound, so such an input is spread
+    first.  A table already split into at least as many partitions as there
+    are cores is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read landed table ``name`` from ``folder`` with its declared schema."""
-    return spark.read.schema(schemas.LANDED[name]).parquet(table_path(folder, name))
+    return spread(spark.read.schema(schemas.LANDED[name]).parquet(table_path(folder, name)))

@@ -27,6 +27,7 @@ from storyrank.config import BATCH_CAP, HEADLINE_MAX_PER_BATCH, HEADLINE_TRIGGER
     POST_TRIGGER_SECONDS
 from storyrank.operators import batching, boost, cleaning, consolidate as C, dedup
 from storyrank.sources import messages, store
+from storyrank.sources.tables import spread
 
 MSG_KEY = ["topic_partition", "msg_offset"]
 
@@ -80,9 +81,11 @@ def headline_batch_update(base: DataFrame, batch: DataFrame, seconds: int = HEAD
                           max_per_batch: int = HEADLINE_MAX_PER_BATCH) -> DataFrame:
     """Apply one micro-batch of headline messages to the store."""
     bk = batching.HEADLINE_BATCH_KEY
-    msgs = batching.headline_batches(batch, seconds, max_per_batch)
-    dec = messages.decode_headlines(msgs, keep=[*bk, *MSG_KEY])
-    cleaned = cleaning.clean_rows(cleaning.with_seed_score(dec), [*bk, *MSG_KEY])
+    batch = spread(batch)
+    keys = batching.headline_batches(batch.select(*MSG_KEY, "landed_at"), seconds, max_per_batch)
+    dec = messages.decode_headlines(batch)
+    cleaned = cleaning.clean_rows(cleaning.with_seed_score(dec), MSG_KEY)
+    cleaned = cleaned.join(keys.select(*MSG_KEY, *bk), MSG_KEY)
     capped = C.cap(C.as_output(C.consolidate(cleaned, bk), bk), bk, BATCH_CAP)
     new = store.latest_per_id(C.reclean(capped, bk), bk)
     return store.upsert(base, new)
@@ -91,7 +94,7 @@ def headline_batch_update(base: DataFrame, batch: DataFrame, seconds: int = HEAD
 def post_batch_update(base: DataFrame, batch: DataFrame, seconds: int = POST_TRIGGER_SECONDS,
                       seen: DataFrame | None = None) -> DataFrame:
     """Add one micro-batch's matched post scores to the store (each logical batch matched once per post)."""
-    msgs = batching.post_batches(batch, seconds)
+    msgs = batching.post_batches(spread(batch), seconds)
     dec = messages.decode_posts(msgs, keep=["batch_start", *MSG_KEY])
     cleaned = cleaning.clean_rows(dec, ["batch_start", *MSG_KEY], require_score=True)
     posts = boost.post_contents(cleaned, ["batch_start"])
