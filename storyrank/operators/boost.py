@@ -34,9 +34,9 @@ def candidates(posts: DataFrame, store: DataFrame, bk: Sequence[str] = (),
     ``text`` is split at single spaces as stored (a null text matches nothing).
     Output: bk, post_id, post_score, headline_id, headline_score, cosine, m.
     """
-    lp = postings(posts.select(text_key().alias("key_l"), "text"), ["key_l"], "text", "a", "tf_l")
+    lp = postings(posts.select(text_key().alias("key_l"), "text"), ["key_l"], "text", "norm_l", "tf_l")
     heads = store.where(F.col("text").isNotNull())
-    rp = postings(heads.select(text_key().alias("key_r"), "text"), ["key_r"], "text", "b", "tf_r")
+    rp = postings(heads.select(text_key().alias("key_r"), "text"), ["key_r"], "text", "norm_r", "tf_r")
     pairs = cosine_pairs(lp, rp, ["key_l"], ["key_r"], threshold=threshold)
     p = posts.select(*bk, F.col("_id").alias("post_id"), F.col("score").alias("post_score"),
                      text_key().alias("key_l"), "m")

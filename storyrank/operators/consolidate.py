@@ -37,8 +37,8 @@ def feed_contents(cleaned: DataFrame, bk: Sequence[str], source: str) -> DataFra
 def text_pairs(left: DataFrame, right: DataFrame, bk: Sequence[str],
                threshold: tuple[int, int] | None) -> DataFrame:
     """Pairs of distinct cleaned texts of one batch: bk, key_l, key_r, dot, a, b, cosine."""
-    lp = postings(left.select(*bk, text_key().alias("key_l"), "text"), [*bk, "key_l"], "text", "a", "tf_l")
-    rp = postings(right.select(*bk, text_key().alias("key_r"), "text"), [*bk, "key_r"], "text", "b", "tf_r")
+    lp = postings(left.select(*bk, text_key().alias("key_l"), "text"), [*bk, "key_l"], "text", "norm_l", "tf_l")
+    rp = postings(right.select(*bk, text_key().alias("key_r"), "text"), [*bk, "key_r"], "text", "norm_r", "tf_r")
     return cosine_pairs(lp, rp, [*bk, "key_l"], [*bk, "key_r"], shared=bk, threshold=threshold)
 
 

@@ -37,19 +37,20 @@ def cosine_pairs(left: DataFrame, right: DataFrame, left_keys: Sequence[str], ri
                  shared: Sequence[str] = (), threshold: tuple[int, int] | None = None) -> DataFrame:
     """Pairs of keyed texts with their dot product, squared lengths and cosine.
 
-    ``left`` holds postings (left_keys..., bucket, tf_l, a) and ``right``
-    holds (right_keys..., bucket, tf_r, b); ``shared`` key columns appear on
-    both sides and are joined on together with the bucket (for example a batch
-    key, so only rows of one batch meet).  Output: shared, left_keys,
-    right_keys, dot, a, b, cosine; pairs with dot > 0 that pass ``threshold``.
+    ``left`` holds postings (left_keys..., bucket, tf_l, norm_l) and ``right``
+    holds (right_keys..., bucket, tf_r, norm_r); ``shared`` key columns appear
+    on both sides and are joined on together with the bucket (for example a
+    batch key, so only rows of one batch meet).  Output: shared, left_keys,
+    right_keys, dot, norm_l, norm_r, cosine; pairs with dot > 0 that pass
+    ``threshold``.
     """
     lk = [k for k in left_keys if k not in shared]
     rk = [k for k in right_keys if k not in shared]
     joined = left.join(right, [*shared, "bucket"])
     pairs = joined.groupBy(*shared, *lk, *rk).agg(
         F.sum(F.col("tf_l") * F.col("tf_r")).alias("dot"),
-        F.max("a").alias("a"),
-        F.max("b").alias("b"),
+        F.max("norm_l").alias("norm_l"),
+        F.max("norm_r").alias("norm_r"),
     )
-    pairs = pairs.where(passes(threshold, F.col("dot"), F.col("a"), F.col("b")))
-    return pairs.withColumn("cosine", cosine(F.col("dot"), F.col("a"), F.col("b")))
+    pairs = pairs.where(passes(threshold, F.col("dot"), F.col("norm_l"), F.col("norm_r")))
+    return pairs.withColumn("cosine", cosine(F.col("dot"), F.col("norm_l"), F.col("norm_r")))
