@@ -152,11 +152,12 @@ def trend_searches(responses: DataFrame, statuses: DataFrame, n: int = POSTS_PER
     its rows in one task.
     """
     names = trend_names(responses).where(F.col("name").isNotNull()).select(F.col("name").alias("query")).distinct()
-    rows = (statuses.dropDuplicates(["query", "fetched_at", "status_id"])
-            .where(F.col("lang") == F.lit(lang))
-            .join(names, "query", "left_semi"))
+    rows = statuses.where(F.col("lang") == F.lit(lang)).join(names, "query", "left_semi")
+    # Copies of a status within a search share its id, so a dense rank over the
+    # ids ranks the distinct statuses; the copies are dropped after the cut.
     w = Window.partitionBy("query", "fetched_at").orderBy(F.col("status_id").desc())
-    return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    ranked = rows.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= n)
+    return ranked.dropDuplicates(["query", "fetched_at", "status_id"])
 
 
 def post_text(statuses: DataFrame) -> Column:

@@ -92,3 +92,9 @@ def headline_backfill_job(spark: SparkSession, folder: str, out: str | None = No
     """Replay the whole headlines topic as one bounded run and write the final store."""
     root = _root(spark, "headline_backfill", out)
     return _write_snapshot(spark, H.headline_backfill(spark, folder), f"{root}/store")
+
+
+def store_upsert_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Upsert the cleaned rows of every headline message into the store as a new snapshot."""
+    root = _root(spark, "store_upsert", out)
+    return _write_snapshot(spark, H.store_upsert(spark, folder), f"{root}/store")

@@ -129,7 +129,7 @@ def test_trend_terms_and_sample(spark, request, which):
 
 def test_json_publish_round_trip(spark, tiny):
     recs = FP.headline_records(spark, tiny)
-    want = sorted((r.poll_id, r._id, r.text, r.source) for r in recs.collect())
+    want = [(r.poll_id, r._id, r.text, r.source) for r in recs.collect()]
     got = []
     for r in FP.json_publish(spark, tiny).collect():
         obj = json.loads(bytes(r.value).decode("utf-8"))
