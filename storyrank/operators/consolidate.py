@@ -64,12 +64,11 @@ def merge(left: DataFrame, right: DataFrame, bk: Sequence[str],
         F.col("text_l").alias("text"), F.col("source_l").alias("source"),
         (F.col("score_l") + F.col("score_r")).alias("score"),
         (F.col("m_l") * F.col("m_r")).alias("m"))
-    matched_l = pr.select(*bk, F.col("_id_l").alias("_id")).distinct()
-    matched_r = pr.select(*bk, F.col("_id_r").alias("_id")).distinct()
-    rest_l = left.join(matched_l, [*bk, "_id"], "left_anti")
-    rest_r = right.join(matched_r, [*bk, "_id"], "left_anti")
-    return (merged.unionByName(rest_l).unionByName(rest_r)
-            .groupBy(*bk, *CONTENT).agg(F.sum("m").alias("m")))
+    rest_l = left.join(pr.select(*bk, F.col("_id_l").alias("_id")), [*bk, "_id"], "left_anti")
+    rest_r = right.join(pr.select(*bk, F.col("_id_r").alias("_id")), [*bk, "_id"], "left_anti")
+    # Identical contents may appear more than once; their counts add up
+    # wherever rows are expanded or grouped, so they are not merged here.
+    return merged.unionByName(rest_l).unionByName(rest_r)
 
 
 def materialize(df: DataFrame) -> DataFrame:
