@@ -10,12 +10,16 @@ a multiple of four.  The expression below therefore hashes the 4-byte-aligned
 prefix with ``hash()``, inverts its finalisation step (a bijection on 32-bit
 integers) to recover the running state, and then applies the standard tail
 mix and finalisation with plain integer column arithmetic.  Everything stays a
-built-in expression, so it runs inside whole-stage code generation and never
-leaves the JVM.
+built-in expression and never leaves the JVM.
+
+The same hash is also written with numpy over whole Arrow batches of tokens
+(``murmur3_numpy``); that vectorised form is the default because the
+expression form evaluates its lambda bindings row by row.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,8 +98,17 @@ def token_bucket(token: Column, num_features: int = NUM_FEATURES) -> Column:
                                     F.lit(num_features)).cast("int"))
 
 
-def with_token_bucket(df: DataFrame, token: str, out: str, num_features: int = NUM_FEATURES) -> DataFrame:
-    """Add column ``out`` holding the bucket of string column ``token``."""
+def with_token_bucket(df: DataFrame, token: str, out: str, num_features: int = NUM_FEATURES,
+                      vectorised: bool = True) -> DataFrame:
+    """Add column ``out`` holding the bucket of string column ``token``.
+
+    By default the hash runs as an Arrow-batched pandas UDF over numpy
+    arrays (``murmur3_numpy``); ``vectorised=False`` uses the built-in
+    expression ``token_bucket``, which stays in the JVM but evaluates its
+    lambdas one row at a time.  Both give the same buckets.
+    """
+    if vectorised:
+        return df.withColumn(out, _bucket_udf(num_features)(F.col(token)))
     return df.withColumn(out, token_bucket(F.col(token), num_features))
 
 
@@ -134,3 +147,66 @@ def bucket_reference(token: str, num_features: int = NUM_FEATURES) -> int:
 # Bucket of the empty token. Its inverse document frequency is zero under the
 # placeholder fit, so every token that lands in it carries no weight.
 EMPTY_TOKEN_BUCKET = bucket_reference("")
+
+
+def murmur3_numpy(tokens: list[str] | tuple[str, ...], seed: int = SEED):
+    """Signed standard MurmurHash3 x86_32 of many strings at once, as an int32 numpy array.
+
+    Block k of every token is mixed in one vectorised step over the tokens that
+    have at least k + 1 blocks, so the work is proportional to the total
+    number of bytes.
+    """
+    import numpy as np
+
+    data = [t.encode("utf-8") for t in tokens]
+    n = np.fromiter((len(b) for b in data), dtype=np.int64, count=len(data))
+    nb = n // 4
+    flat = np.frombuffer(b"".join(b[: 4 * k] for b, k in zip(data, nb.tolist())), dtype="<u4")
+    starts = np.concatenate(([0], np.cumsum(nb)[:-1])) if len(data) else np.zeros(0, dtype=np.int64)
+    tails = np.frombuffer(b"".join((b[4 * k:] + b"\0\0\0\0")[:4] for b, k in zip(data, nb.tolist())), dtype="<u4")
+    c1, c2 = np.uint32(_C1), np.uint32(_C2)
+    h = np.full(len(data), seed, dtype=np.uint32)
+    order = np.argsort(nb, kind="stable")
+    sorted_nb = nb[order]
+    with np.errstate(over="ignore"):
+        for j in range(int(sorted_nb[-1]) if len(data) else 0):
+            idx = order[np.searchsorted(sorted_nb, j, side="right"):]
+            k = flat[starts[idx] + j] * c1
+            k = (k << np.uint32(15)) | (k >> np.uint32(17))
+            k = k * c2
+            x = h[idx] ^ k
+            x = (x << np.uint32(13)) | (x >> np.uint32(19))
+            h[idx] = x * np.uint32(5) + np.uint32(0xE6546B64)
+        has_tail = (n % 4) > 0
+        k = tails * c1
+        k = (k << np.uint32(15)) | (k >> np.uint32(17))
+        k = k * c2
+        h = np.where(has_tail, h ^ k, h)
+        h = h ^ n.astype(np.uint32)
+        h ^= h >> np.uint32(16)
+        h = h * np.uint32(_F1)
+        h ^= h >> np.uint32(13)
+        h = h * np.uint32(_F2)
+        h ^= h >> np.uint32(16)
+    return h.view(np.int32)
+
+
+_UDFS: dict = {}
+
+
+def _bucket_udf(num_features: int):
+    if num_features not in _UDFS:
+        _UDFS[num_features] = bucket_udf(num_features)
+    return _UDFS[num_features]
+
+
+def bucket_udf(num_features: int = NUM_FEATURES):
+    """A pandas UDF giving each token its bucket; Arrow batches, vectorised hashing."""
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("int")
+    def bucket(tokens: pd.Series) -> pd.Series:
+        h = murmur3_numpy(tokens.tolist()).astype("int64")
+        return pd.Series(((h % num_features) + num_features) % num_features, dtype="int32")
+
+    return bucket

@@ -71,10 +71,14 @@ def postings(texts: DataFrame, keys: Sequence[str], text_col: str, norm_col: str
 
     ``texts`` should hold one row per key.  The empty token's bucket is left
     out (its weight is 0), and ``norm`` is the squared length sum(tf * tf).
-    Grouping by the key first makes the bucket count and the norm window
-    reuse one hash partitioning of the key.
+    The texts are hash-partitioned by key into the configured number of
+    shuffle partitions, which the distinct step, the bucket count and the
+    norm window all reuse.  The partition count is explicit so that the
+    CPU-bound tokenising and hashing are not merged into a few tasks when the
+    texts themselves are few bytes.
     """
-    distinct = texts.groupBy(*keys).agg(F.first(text_col).alias("_text"))
+    n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = texts.repartition(n, *keys).groupBy(*keys).agg(F.first(text_col).alias("_text"))
     tok = distinct.select(*keys, F.explode(T.tokenize(F.col("_text"))).alias("_token"))
     tok = with_token_bucket(tok, "_token", "bucket", num_features).drop("_token")
     tok = tok.where(F.col("bucket") != F.lit(EMPTY_TOKEN_BUCKET))

@@ -24,6 +24,8 @@ def test_bucket_matches_reference_and_hashing_tf(spark):
     df = spark.createDataFrame([(t,) for t in toks], "t string")
     got = {r.t: r.b for r in with_token_bucket(df, "t", "b").collect()}
     assert all(got[t] == bucket_reference(t) for t in toks)
+    expr = {r.t: r.b for r in with_token_bucket(df, "t", "b", vectorised=False).collect()}
+    assert expr == got
     tf = HashingTF(inputCol="toks", outputCol="v").transform(
         spark.createDataFrame([([t],) for t in toks[:150]], "toks array<string>"))
     for r in tf.collect():
