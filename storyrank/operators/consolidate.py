@@ -28,12 +28,6 @@ from storyrank.operators.similarity import cosine_pairs
 CONTENT = ["_id", "original_text", "text", "source", "score"]
 
 
-def feed_contents(cleaned: DataFrame, bk: Sequence[str], source: str) -> DataFrame:
-    """Rows of one feed (exact source match) as contents with multiplicity ``m``."""
-    return (cleaned.where(F.col("source") == F.lit(source))
-            .groupBy(*bk, *CONTENT).agg(F.count(F.lit(1)).alias("m")))
-
-
 def text_pairs(left: DataFrame, right: DataFrame, bk: Sequence[str],
                threshold: tuple[int, int] | None) -> DataFrame:
     """Pairs of distinct cleaned texts of one batch: bk, key_l, key_r, dot, a, b, cosine."""

@@ -29,9 +29,11 @@ def first_copies(decoded: DataFrame, delay_hours: float = POST_DEDUP_HOURS,
     """Keep the messages that count: decoded rows with a non-null _id, filtered.
 
     ``keep`` materialises intermediate results between rounds (by default a
-    reliable checkpoint), which bounds the plans and the lineage.
+    table below the checkpoint folder), which bounds the plans and the lineage.
     """
-    keep = keep or (lambda df: df.checkpoint(eager=True))
+    if keep is None:
+        from storyrank.session import scratch_table
+        keep = scratch_table
     delay = int(delay_hours * 3600 * 1_000_000)
     rows = decoded.where(F.col("_id").isNotNull()).withColumn("_t", F.unix_micros("landed_at"))
     node = _node("_t", *order)

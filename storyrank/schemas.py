@@ -20,11 +20,10 @@ STORE_COLUMNS = [f.name for f in STORE.fields]
 MESSAGES = _s(("topic_partition", IntegerType()), ("msg_offset", LongType()),
               ("landed_at", TimestampType()), ("value", BinaryType()))
 
-# JSON message bodies.  Every field is read as text; score is parsed separately
-# so that a string or decimal score nulls only itself.
+# JSON message bodies: a non-string member is kept as its JSON text, and a score
+# that is not a JSON integer nulls only the score.
 HEADLINE_MESSAGE = _s(("_id", StringType()), ("text", StringType()), ("source", StringType()))
-POST_MESSAGE_TEXT = _s(("_id", StringType()), ("text", StringType()), ("score", StringType()),
-                       ("source", StringType()))
+POST_MESSAGE = _s(("_id", StringType()), ("text", StringType()), ("score", LongType()), ("source", StringType()))
 
 CARD_PAGES = _s(("page_id", LongType()), ("poll_id", LongType()), ("category", StringType()),
                 ("fetched_at", TimestampType()), ("html", StringType()))

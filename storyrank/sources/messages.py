@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HEADLINE_FIELDS = "_id string, text string, source string"
-_POST_FIELDS = "_id string, text string, score bigint, source string"
+from storyrank.schemas import HEADLINE_MESSAGE, POST_MESSAGE
 
 
 def _json_text(value: Column) -> Column:
@@ -26,7 +25,7 @@ def _looks_like_object(text: Column) -> Column:
     return t.startswith("{") & t.endswith("}")
 
 
-def _decode(df: DataFrame, fields: str, names: list[str], keep: list[str]) -> DataFrame:
+def _decode(df: DataFrame, fields, names: list[str], keep: list[str]) -> DataFrame:
     text = _json_text(F.col("value"))
     parsed = F.when(_looks_like_object(text), F.from_json(text, fields))
     return df.select(*keep, parsed.alias("_msg")).select(*keep, *[F.col(f"_msg.{n}").alias(n) for n in names])
@@ -35,13 +34,13 @@ def _decode(df: DataFrame, fields: str, names: list[str], keep: list[str]) -> Da
 def decode_headlines(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Landed headline messages -> (keep..., _id, text, source)."""
     keep = keep if keep is not None else ["topic_partition", "msg_offset"]
-    return _decode(messages, _HEADLINE_FIELDS, ["_id", "text", "source"], keep)
+    return _decode(messages, HEADLINE_MESSAGE, ["_id", "text", "source"], keep)
 
 
 def decode_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Landed post messages -> (keep..., _id, text, score, source)."""
     keep = keep if keep is not None else ["topic_partition", "msg_offset"]
-    return _decode(messages, _POST_FIELDS, ["_id", "text", "score", "source"], keep)
+    return _decode(messages, POST_MESSAGE, ["_id", "text", "score", "source"], keep)
 
 
 def encode_json(*cols: str) -> Column:

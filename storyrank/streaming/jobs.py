@@ -27,6 +27,7 @@ from storyrank.config import BATCH_CAP, HEADLINE_MAX_PER_BATCH, HEADLINE_TRIGGER
     POST_TRIGGER_SECONDS
 from storyrank.operators import batching, boost, cleaning, consolidate as C, dedup
 from storyrank.sources import messages, store
+from storyrank.session import scratch_table
 from storyrank.sources.tables import spread
 
 MSG_KEY = ["topic_partition", "msg_offset"]
@@ -91,8 +92,7 @@ def headline_batch_update(base: DataFrame, batch: DataFrame, seconds: int = HEAD
     return store.upsert(base, new)
 
 
-def post_batch_update(base: DataFrame, batch: DataFrame, seconds: int = POST_TRIGGER_SECONDS,
-                      seen: DataFrame | None = None) -> DataFrame:
+def post_batch_update(base: DataFrame, batch: DataFrame, seconds: int = POST_TRIGGER_SECONDS) -> DataFrame:
     """Add one micro-batch's matched post scores to the store (each logical batch matched once per post)."""
     msgs = batching.post_batches(spread(batch), seconds)
     dec = messages.decode_posts(msgs, keep=["batch_start", *MSG_KEY])
@@ -147,7 +147,7 @@ class SeenPosts:
                  .join(seen, "_id", "left")
                  .where(F.col("last_t").isNull() | (F.col("_t") > F.col("last_t") + F.lit(self.delay)))
                  .drop("last_t", "_t"))
-        kept = dedup.first_copies(fresh, self.delay / 3600e6).checkpoint(eager=True)
+        kept = scratch_table(dedup.first_copies(fresh, self.delay / 3600e6))
         newest = kept.agg(F.max(F.unix_micros("landed_at"))).first()[0]
         state = (seen.unionByName(kept.select("_id", F.unix_micros("landed_at").alias("last_t")))
                  .groupBy("_id").agg(F.max("last_t").alias("last_t")))
