@@ -201,9 +201,18 @@ def _bucket_udf(num_features: int):
 
 
 def bucket_udf(num_features: int = NUM_FEATURES):
-    """A pandas UDF giving each token its bucket; Arrow batches, vectorised hashing."""
+    """A pandas UDF giving each token its bucket; Arrow batches, vectorised hashing.
+
+    This module is shipped to the Python workers by value with the UDF, so the
+    workers need numpy and pandas but not this package on their path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
     from pyspark.sql.functions import pandas_udf
 
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     @pandas_udf("int")
     def bucket(tokens: pd.Series) -> pd.Series:
         h = murmur3_numpy(tokens.tolist()).astype("int64")
