@@ -54,12 +54,15 @@ def message_stream(spark: SparkSession, source: str, fmt: str = "parquet", optio
 
 def run_store_stream(spark: SparkSession, stream: DataFrame, initial_store: DataFrame, root: str,
                      apply: Callable[[DataFrame, DataFrame, int], DataFrame],
-                     trigger_seconds: int | None, query_name: str) -> store.SnapshotStore:
+                     trigger_seconds: int | None, query_name: str,
+                     preview_rows: int = 0) -> store.SnapshotStore:
     """Run ``apply(base_store, micro_batch, batch_id) -> new store`` for every micro-batch.
 
     ``trigger_seconds=None`` processes what is available and stops (a
     bounded replay); otherwise the stream runs on a processing-time trigger
-    until stopped.
+    until stopped.  ``preview_rows`` > 0 prints the top of each new snapshot
+    to the console after it is written (an opt-in debugging sink; it reads
+    the snapshot back, so it costs one more small job per micro-batch).
     """
     snaps = store.SnapshotStore(spark, f"{root}/store")
 
@@ -67,6 +70,8 @@ def run_store_stream(spark: SparkSession, stream: DataFrame, initial_store: Data
         base_n = snaps.latest(before=batch_id + 1)
         base = snaps.read(base_n) if base_n is not None else initial_store
         snaps.write(apply(base, batch, batch_id), batch_id + 1)
+        if preview_rows > 0:
+            snaps.read(batch_id + 1).orderBy(F.col("score").desc_nulls_last(), "_id").show(preview_rows, truncate=True)
 
     writer = (stream.writeStream.queryName(query_name).foreachBatch(process)
               .option("checkpointLocation", f"{root}/checkpoint"))
