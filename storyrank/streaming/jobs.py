@@ -12,7 +12,9 @@ Inside a micro-batch, messages are grouped into the logical batches their
 landing times define (10-second headline intervals cut into runs of 500,
 2-second post intervals) and all of them are processed in one job keyed by
 the batch columns.  With a live topic each trigger usually carries one
-logical batch; when replaying a topic, one trigger carries many.
+logical batch; when replaying a topic, one trigger carries many.  The newest
+interval of a trigger is held back until a later trigger shows it is
+complete, so an interval split over two triggers is still one batch.
 """
 
 from __future__ import annotations
@@ -52,26 +54,65 @@ def message_stream(spark: SparkSession, source: str, fmt: str = "parquet", optio
     return spark.readStream.schema(schemas.MESSAGES).options(**opts).format(fmt).load(source)
 
 
+class PendingMessages:
+    """Messages of a landing interval that may still be open, held for the next micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.snaps = store.SnapshotStore(spark, root)
+
+    def read(self, before: int) -> DataFrame:
+        n = self.snaps.latest(before=before)
+        if n is None:
+            return self.spark.createDataFrame([], schemas.MESSAGES)
+        return self.spark.read.schema(schemas.MESSAGES).parquet(self.snaps.path(n))
+
+    def write(self, df: DataFrame, n: int) -> None:
+        df.select(*schemas.MESSAGES.fieldNames()).write.mode("overwrite").parquet(self.snaps.path(n))
+
+
 def run_store_stream(spark: SparkSession, stream: DataFrame, initial_store: DataFrame, root: str,
                      apply: Callable[[DataFrame, DataFrame, int], DataFrame],
                      trigger_seconds: int | None, query_name: str,
-                     preview_rows: int = 0) -> store.SnapshotStore:
-    """Run ``apply(base_store, micro_batch, batch_id) -> new store`` for every micro-batch.
+                     preview_rows: int = 0, interval_seconds: int | None = None) -> store.SnapshotStore:
+    """Run ``apply(base_store, messages, batch_id) -> new store`` for every micro-batch.
 
     ``trigger_seconds=None`` processes what is available and stops (a
     bounded replay); otherwise the stream runs on a processing-time trigger
     until stopped.  ``preview_rows`` > 0 prints the top of each new snapshot
     to the console after it is written (an opt-in debugging sink; it reads
     the snapshot back, so it costs one more small job per micro-batch).
+
+    With ``interval_seconds``, messages of the newest landing interval seen
+    so far are held back and joined with the next micro-batch, so an interval
+    that arrives over two triggers is still processed as one batch.  A
+    bounded replay applies the held messages after the stream stops; a
+    restart recomputes that last step from the same inputs.
     """
     snaps = store.SnapshotStore(spark, f"{root}/store")
+    pending = PendingMessages(spark, f"{root}/pending") if interval_seconds else None
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        base_n = snaps.latest(before=batch_id + 1)
-        base = snaps.read(base_n) if base_n is not None else initial_store
-        snaps.write(apply(base, batch, batch_id), batch_id + 1)
+    def base_for(n: int) -> DataFrame:
+        base_n = snaps.latest(before=n)
+        return snaps.read(base_n) if base_n is not None else initial_store
+
+    def write(df: DataFrame, n: int) -> None:
+        snaps.write(df, n)
         if preview_rows > 0:
-            snaps.read(batch_id + 1).orderBy(F.col("score").desc_nulls_last(), "_id").show(preview_rows, truncate=True)
+            snaps.read(n).orderBy(F.col("score").desc_nulls_last(), "_id").show(preview_rows, truncate=True)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        base = base_for(batch_id + 1)
+        if pending is None:
+            write(apply(base, batch, batch_id), batch_id + 1)
+            return
+        msgs = scratch_table(pending.read(batch_id + 1).unionByName(batch.select(*schemas.MESSAGES.fieldNames())))
+        start = batching.interval_start(F.col("landed_at"), interval_seconds)
+        newest = msgs.agg(F.max(start)).first()[0]
+        held = msgs.where(start >= F.lit(newest)) if newest is not None else msgs
+        done = msgs.where(start < F.lit(newest)) if newest is not None else msgs.limit(0)
+        pending.write(held, batch_id + 1)
+        write(apply(base, done, batch_id), batch_id + 1)
 
     writer = (stream.writeStream.queryName(query_name).foreachBatch(process)
               .option("checkpointLocation", f"{root}/checkpoint"))
@@ -80,6 +121,10 @@ def run_store_stream(spark: SparkSession, stream: DataFrame, initial_store: Data
     q = writer.start()
     if trigger_seconds is None:
         q.awaitTermination()
+        n = (snaps.latest() or 0) + 1
+        if pending is not None and n > 1 and not pending.read(n).isEmpty():
+            write(apply(snaps.read(n - 1), pending.read(n), n - 1), n)
+            pending.write(pending.read(n).limit(0), n)
     return snaps
 
 
@@ -114,7 +159,8 @@ def headline_stream_job(spark: SparkSession, topic_path: str, store_path: str, r
     opts = {**(options or {}), **({"maxFilesPerTrigger": str(max_files)} if max_files else {})}
     snaps = run_store_stream(spark, message_stream(spark, topic_path, options=opts),
                              store.scan(spark, store_path), root,
-                             lambda base, b, _: headline_batch_update(base, b), trigger_seconds, "headlines")
+                             lambda base, b, _: headline_batch_update(base, b), trigger_seconds, "headlines",
+                             interval_seconds=HEADLINE_TRIGGER_SECONDS)
     return snaps.read()
 
 
@@ -125,7 +171,8 @@ def additive_boost_stream_job(spark: SparkSession, topic_path: str, store_path:
     opts = {**(options or {}), **({"maxFilesPerTrigger": str(max_files)} if max_files else {})}
     snaps = run_store_stream(spark, message_stream(spark, topic_path, options=opts),
                              store.scan(spark, store_path), root,
-                             lambda base, b, _: post_batch_update(base, b), trigger_seconds, "post_boost")
+                             lambda base, b, _: post_batch_update(base, b), trigger_seconds, "post_boost",
+                             interval_seconds=POST_TRIGGER_SECONDS)
     return snaps.read()
 
 
@@ -176,5 +223,6 @@ def dedup_boost_stream_job(spark: SparkSession, topic_path: str, store_path: str
 
     opts = {**(options or {}), **({"maxFilesPerTrigger": str(max_files)} if max_files else {})}
     snaps = run_store_stream(spark, message_stream(spark, topic_path, options=opts),
-                             store.scan(spark, store_path), root, apply, trigger_seconds, "post_dedup_boost")
+                             store.scan(spark, store_path), root, apply, trigger_seconds, "post_dedup_boost",
+                             interval_seconds=POST_TRIGGER_SECONDS)
     return snaps.read()

@@ -41,7 +41,15 @@ def test_headline_stream_equals_backfill(spark, tiny):
     again = jobs.headline_stream_job(spark, tiny, table_path(tiny, "headline_store"), root,
                                      options={"pathGlobFilter": "headline_messages.parquet"})
     assert _rows(again) == _rows(streamed)
-    assert store.SnapshotStore(spark, f"{root}/store").committed() == [1]
+    assert store.SnapshotStore(spark, f"{root}/store").committed() == [1, 2]
+
+
+def test_headline_stream_in_several_triggers(spark, tiny):
+    topic = _topic_copy(spark, tiny, "headline_messages", 4)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    streamed = jobs.headline_stream_job(spark, topic, table_path(tiny, "headline_store"), root, max_files=1,
+                                        options={"recursiveFileLookup": "true"})
+    assert _rows(streamed) == _rows(H.headline_backfill(spark, tiny))
 
 
 def test_additive_stream_in_several_triggers(spark, tiny):
@@ -49,5 +57,5 @@ def test_additive_stream_in_several_triggers(spark, tiny):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     streamed = jobs.additive_boost_stream_job(spark, topic, table_path(tiny, "headline_store"), root, max_files=1,
                                               options={"recursiveFileLookup": "true"})
-    assert len(store.SnapshotStore(spark, f"{root}/store").committed()) == 3
+    assert len(store.SnapshotStore(spark, f"{root}/store").committed()) == 4
     assert _rows(streamed) == _rows(P.additive_boost_batches(spark, tiny))
