@@ -112,7 +112,7 @@ def with_token_bucket(df: DataFrame, token: str, out: str, num_features: int = N
     return df.withColumn(out, token_bucket(F.col(token), num_features))
 
 
-def murmur3_reference(data: bytes, seed: int = SEED) -> int:
+def murmur3_plain(data: bytes, seed: int = SEED) -> int:
     """Plain-Python MurmurHash3 x86_32, signed, for tests and constants."""
     h = seed
     n = len(data)
@@ -140,13 +140,13 @@ def murmur3_reference(data: bytes, seed: int = SEED) -> int:
     return h - (1 << 32) if h >= 1 << 31 else h
 
 
-def bucket_reference(token: str, num_features: int = NUM_FEATURES) -> int:
-    return murmur3_reference(token.encode("utf-8")) % num_features
+def bucket_plain(token: str, num_features: int = NUM_FEATURES) -> int:
+    return murmur3_plain(token.encode("utf-8")) % num_features
 
 
 # Bucket of the empty token. Its inverse document frequency is zero under the
 # placeholder fit, so every token that lands in it carries no weight.
-EMPTY_TOKEN_BUCKET = bucket_reference("")
+EMPTY_TOKEN_BUCKET = bucket_plain("")
 
 
 def murmur3_numpy(tokens: list[str] | tuple[str, ...], seed: int = SEED):

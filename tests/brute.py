@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 from functools import lru_cache
 
 from storyrank.config import STOP_WORDS
-from storyrank.functions.hashing import EMPTY_TOKEN_BUCKET, bucket_reference
+from storyrank.functions.hashing import EMPTY_TOKEN_BUCKET, bucket_plain
 
 _WS = " \t\n\x0b\f\r"
 
@@ -82,7 +82,7 @@ def clean_rows(rows: list[dict], require_score: bool = False) -> list[dict]:
 
 @lru_cache(maxsize=None)
 def counts(text: str) -> Counter:
-    c = Counter(bucket_reference(t) for t in text.split(" "))
+    c = Counter(bucket_plain(t) for t in text.split(" "))
     c.pop(EMPTY_TOKEN_BUCKET, None)
     return c
 

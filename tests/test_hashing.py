@@ -4,26 +4,26 @@ import string
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from storyrank.functions.hashing import EMPTY_TOKEN_BUCKET, bucket_reference, murmur3_reference, with_token_bucket
+from storyrank.functions.hashing import EMPTY_TOKEN_BUCKET, bucket_plain, murmur3_plain, with_token_bucket
 
 
-def test_reference_hash_known_values():
+def test_plain_hash_known_values():
     # Published MurmurHash3 x86_32 test vectors.
-    assert murmur3_reference(b"", 0) == 0
-    assert murmur3_reference(b"", 1) == 0x514E28B7
-    assert murmur3_reference(b"\xff\xff\xff\xff", 0) == 0x76293B50
-    assert murmur3_reference(b"\x21\x43\x65\x87", 0) & 0xFFFFFFFF == 0xF55B516B
-    assert murmur3_reference(b"\x21\x43\x65", 0) & 0xFFFFFFFF == 0x7E4A8634
+    assert murmur3_plain(b"", 0) == 0
+    assert murmur3_plain(b"", 1) == 0x514E28B7
+    assert murmur3_plain(b"\xff\xff\xff\xff", 0) == 0x76293B50
+    assert murmur3_plain(b"\x21\x43\x65\x87", 0) & 0xFFFFFFFF == 0xF55B516B
+    assert murmur3_plain(b"\x21\x43\x65", 0) & 0xFFFFFFFF == 0x7E4A8634
 
 
-def test_bucket_matches_reference_and_hashing_tf(spark):
+def test_bucket_matches_plain_hash_and_hashing_tf(spark):
     random.seed(7)
     alphabet = string.ascii_letters + string.digits + "'éü日😀"
     toks = ["", "a", "ab", "abc", "abcd", "india", "cricket"]
     toks += ["".join(random.choice(alphabet) for _ in range(random.randint(0, 11))) for _ in range(800)]
     df = spark.createDataFrame([(t,) for t in toks], "t string")
     got = {r.t: r.b for r in with_token_bucket(df, "t", "b").collect()}
-    assert all(got[t] == bucket_reference(t) for t in toks)
+    assert all(got[t] == bucket_plain(t) for t in toks)
     expr = {r.t: r.b for r in with_token_bucket(df, "t", "b", vectorised=False).collect()}
     assert expr == got
     tf = HashingTF(inputCol="toks", outputCol="v").transform(
