@@ -33,10 +33,20 @@ def build(master: str | None = None, app: str = "storyrank", **conf: str) -> Spa
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for job state, from ``spark.checkpoint.dir``."""
+    """The shared folder for job state, from ``spark.checkpoint.dir``.
+
+    A cluster must name shared storage there.  In local mode, where every
+    task runs on this machine, an unset folder is replaced by a new
+    temporary one for the session.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="storyrank-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
