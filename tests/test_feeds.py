@@ -136,3 +136,32 @@ def test_json_publish_round_trip(spark, tiny):
         assert set(obj) == {"_id", "text", "source"}
         got.append((r.poll_id, obj["_id"], obj["text"], obj["source"]))
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_feed_counts(spark, request, which):
+    folder = request.getfixturevalue(which)
+    total, web = {}, {}
+    for p in pq.read_table(f"{folder}/card_pages.parquet").to_pylist():
+        total.setdefault(p["poll_id"], 0)
+        if p["category"] in CARD_CATEGORIES:
+            total[p["poll_id"]] += len(cards(p["html"]))
+    for table, member in (("article_responses", "articles"), ("search_responses", "value")):
+        for r in pq.read_table(f"{folder}/{table}.parquet").to_pylist():
+            n = len(_items(r["payload"], member))
+            total[r["poll_id"]] = total.get(r["poll_id"], 0) + n
+            if member == "value":
+                web[r["poll_id"]] = web.get(r["poll_id"], 0) + n
+    want = {p: (t, web.get(p, 0)) for p, t in total.items()}
+    got = {r.poll_id: (r.total, r.websearch) for r in FP.feed_counts(spark, folder).collect()}
+    assert got == want
+
+
+def test_post_normalize(spark, odd):
+    want = []
+    for s in pq.read_table(f"{odd}/statuses.parquet").to_pylist():
+        rs = s["retweeted_status"]
+        text = rs["full_text"] if rs is not None else s["full_text"]
+        want.append((s["status_id"], s["query"], str(s["status_id"]), None if text is None else text.lower()))
+    got = [(r.status_id, r.query, r._id, r.text) for r in FP.post_normalize(spark, odd).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
