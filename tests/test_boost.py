@@ -102,3 +102,13 @@ def test_worked_example(spark):
     assert second["i1"] == 12096 and second["i2"] == 1010
     additive = {r._id: r.score for r in boost.apply_additive(st, boost.post_sums(matches)).collect()}
     assert additive["i1"] == 3032
+
+
+def test_post_match_candidates(spark, tiny):
+    store = pq.read_table(f"{tiny}/headline_store.parquet").to_pylist()
+    want = [(p["_id"], p["score"], h["_id"], h["score"], round(brute.cosine(p["text"], h["text"]), 9))
+            for p in _posts(tiny) for h in store
+            if h["text"] is not None and brute.above(p["text"], h["text"], 1, 4)]
+    got = [(r.post_id, r.post_score, r.headline_id, r.headline_score, round(r.cosine, 9))
+           for r in P.post_match_candidates(spark, tiny).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
