@@ -102,3 +102,19 @@ def test_batch_cap_and_backfill(spark, case):
                         "source": p["source"]}
     got = {r._id: r.asDict() for r in H.headline_backfill(spark, folder).collect()}
     assert got == store
+
+
+def test_merge_feeds_and_unmatched_rows(spark, case):
+    folder, (_, _, by_batch) = case
+    merged, unmatched = [], []
+    for bk, rows in by_batch.items():
+        ls = [r for r in rows if r["source"] == "inshorts"]
+        rs = [r for r in rows if r["source"] == "newsapi"]
+        merged += [(bk, r["_id"], r["original_text"], r["score"], r["source"]) for r in brute.merge(ls, rs)]
+        lids = {l["_id"] for l in ls for r in rs if brute.above(l["text"], r["text"], 3, 10)}
+        unmatched += [(bk, l["_id"], l["original_text"], l["text"]) for l in ls if l["_id"] not in lids]
+    got = [((r.bs, r.batch_seq), r._id, r.text, r.score, r.source) for r in _bk(H.merge_feeds(spark, folder)).collect()]
+    assert sorted(got) == sorted(merged)
+    got = [((r.bs, r.batch_seq), r._id, r.original_text, r.text)
+           for r in _bk(H.unmatched_rows(spark, folder)).collect()]
+    assert sorted(got) == sorted(unmatched)
