@@ -77,3 +77,39 @@ def test_tokenize_edges(spark):
     df = spark.createDataFrame([(" a  b ",), ("",)], "t string")
     got = [r.x for r in df.select(T.tokenize(F.col("t")).alias("x")).collect()]
     assert got == [["", "a", "", "b", ""], [""]]
+
+
+def _clean_rows(odd_decoded):
+    rows = [{"k": k, "_id": v["_id"], "text": v["text"], "score": 1000, "source": v["source"]}
+            for k, v in odd_decoded.items()]
+    return brute.clean_rows(rows)
+
+
+def test_segments_and_vectors(spark, odd, odd_decoded):
+    import math
+    from collections import Counter
+
+    from storyrank.functions.hashing import EMPTY_TOKEN_BUCKET, bucket_plain
+
+    want = sorted((k[0], k[1], i, v["text"], seg) for k, v in odd_decoded.items() if v["text"] is not None
+                  for i, seg in enumerate(v["text"].split("t_end")))
+    got = sorted((r.topic_partition, r.msg_offset, r.segment_no, r.original_text, r.segment)
+                 for r in H.text_segments(spark, odd).collect())
+    assert got == want
+
+    rows = _clean_rows(odd_decoded)
+    tf_want, vec_want = [], {}
+    for r in rows:
+        key = (r["k"][0], r["k"][1], r["segment_no"])
+        c = Counter(bucket_plain(t) for t in r["text"].split(" "))
+        tf_want += [(*key, b, n) for b, n in c.items()]
+        w = {b: n * (0.0 if b == EMPTY_TOKEN_BUCKET else math.log(2.0)) for b, n in c.items()}
+        norm = math.sqrt(sum(x * x for x in w.values()))
+        nz = sorted((b, x / norm) for b, x in w.items() if norm > 0 and x != 0)
+        vec_want[key] = ([b for b, _ in nz], [round(x, 9) for _, x in nz])
+    tf_got = [(r.topic_partition, r.msg_offset, r.segment_no, r.bucket, r.tf)
+              for r in H.term_frequencies(spark, odd).collect()]
+    assert sorted(tf_got) == sorted(tf_want)
+    vec_got = {(r.topic_partition, r.msg_offset, r.segment_no): (list(r.buckets), [round(x, 9) for x in r.values])
+               for r in H.hashed_tfidf(spark, odd).collect()}
+    assert vec_got == vec_want
