@@ -1,0 +1 @@
+"""Column expressions: text cleaning steps and token hashing."""

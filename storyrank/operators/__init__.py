@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps of the headline and post jobs."""

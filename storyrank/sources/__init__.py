@@ -1,0 +1 @@
+"""Landed tables, topic messages and the keyed snapshot store."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the headline and post topics."""
