@@ -113,3 +113,19 @@ def test_segments_and_vectors(spark, odd, odd_decoded):
     vec_got = {(r.topic_partition, r.msg_offset, r.segment_no): (list(r.buckets), [round(x, 9) for x in r.values])
                for r in H.hashed_tfidf(spark, odd).collect()}
     assert vec_got == vec_want
+
+
+def test_drop_incomplete_and_split_by_source(spark, odd, odd_decoded):
+    want = sorted((k[0], k[1], i, v["_id"], v["text"], seg, v["source"])
+                  for k, v in odd_decoded.items() if v["text"] is not None
+                  for i, seg in enumerate(v["text"].split("t_end"))
+                  if all(x not in (None, "") for x in (v["_id"], v["text"], seg, v["source"])))
+    got = sorted((r.topic_partition, r.msg_offset, r.segment_no, r._id, r.original_text, r.text, r.source)
+                 for r in H.drop_incomplete(spark, odd).collect())
+    assert got == want
+    feeds = ("inshorts", "newsapi", "websearch")
+    want = sorted((r["k"][0], r["k"][1], r["segment_no"], feeds.index(r["source"]), r["text"])
+                  for r in _clean_rows(odd_decoded) if r["source"] in feeds)
+    got = sorted((r.topic_partition, r.msg_offset, r.segment_no, r.feed_no, r.text)
+                 for r in H.split_by_source(spark, odd).collect())
+    assert got == want
