@@ -60,3 +60,32 @@ def scratch_table(df: DataFrame) -> DataFrame:
     path = run_folder(df.sparkSession, "scratch")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one job, written as Parquet below the checkpoint folder.
+
+    Writing a table cuts its lineage, and every executor can read it again after another
+    is lost.  A job drops a table once nothing that it returns still reads it.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark, self._folder, self._made = spark, run_folder(spark, job), 0
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return it read back."""
+        self._made += 1
+        path = f"{self._folder}/{self._made}"
+        df.write.parquet(path)
+        back = self._spark.read.schema(df.schema).parquet(path)
+        back._scratch_path = path
+        return back
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete the files of ``tables``, which this object must have made."""
+        for table in tables:
+            path = table._scratch_path
+            if not path.startswith(f"{self._folder}/"):
+                raise ValueError(f"{path} isn't a table of this job")
+            where = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(where, True)
