@@ -34,7 +34,7 @@ def map_texts(docs: DataFrame, work: Callable[[list[str]], Iterable[Sequence]],
     frame = docs.select(*[F.col(f"`{c}`") for c in keep],
                         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias(source))
     out = T.StructType([*(frame.schema[c] for c in keep), *made.fields])
-    arrow = to_arrow_schema(out, timezone="UTC")
+    arrow = to_arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
