@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-ROWS_AT_ONCE = 256
+#: Rows and bytes of text that a function gets at once; a longer text comes alone.
+ROWS_AT_ONCE, BYTES_AT_ONCE = 256, 1 << 21
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +20,19 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with few rows and few bytes in the text ``column``."""
+    sizes = pc.binary_length(batch.column(column)).to_pylist()
+    start = held = 0
+    for i, size in enumerate(sizes):
+        if i > start and (i - start == ROWS_AT_ONCE or held + (size or 0) > BYTES_AT_ONCE):
+            yield batch.slice(start, i - start)
+            start, held = i, 0
+        held += size or 0
+    if sizes:
+        yield batch.slice(start)
+
+
 def map_texts(docs: DataFrame, work: Callable[[list[str]], Iterable[Sequence]], schema: str,
               text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of ``docs`` beside the columns of ``schema`` that ``work`` computes.
@@ -38,8 +53,7 @@ def map_texts(docs: DataFrame, work: Callable[[list[str]], Iterable[Sequence]],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for part in parts(batch, len(keep)):
                 columns = work(part.column(len(keep)).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:len(keep)],
