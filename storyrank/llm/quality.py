@@ -116,16 +116,15 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep
     return map_texts(docs, lambda texts: [model.scores(texts)], "score double", text, keep)
 
 
-def fitted(spark: SparkSession, folder: str, docs: DataFrame, sample: int = 4_000) -> QualityModel:
-    """A model fitted on at most ``sample`` labelled documents, none of them held out."""
+def fitted(spark: SparkSession, folder: str, sample: int = 4_000) -> QualityModel:
+    """A model fitted on at most ``sample`` labelled documents of ``folder``, none of them held out."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
     known = labels.where(~held_out()).select("doc_id", F.col("quality").cast("int").alias("label"))
-    return learn(labelled_texts(docs, known, sample))
+    return learn(labelled_texts(documents(spark, folder), known, sample))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality with a model fitted on labelled ones."""
-    docs = documents(spark, folder)
-    found = score_quality(docs, fitted(spark, folder, docs))
+    found = score_quality(documents(spark, folder), fitted(spark, folder))
     return found.select("doc_id", held_out().alias("held_out"), "score",
                         (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))

@@ -20,6 +20,11 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def whole_rows(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Each row of ``docs`` as one column ``row`` beside its ``text``, so that no column can clash with a new one."""
+    return docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("text"))
+
+
 def parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` with few rows and few bytes in the text ``column``."""
     sizes = pc.binary_length(batch.column(column)).to_pylist()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyrank.llm.automaton import Dfa, compile_patterns, parse
-from storyrank.llm.rows import documents, map_texts
+from storyrank.llm.rows import documents, map_texts, whole_rows
 
 
 @dataclass(frozen=True)
@@ -125,21 +125,20 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str =
 
     Null texts stay null; all other columns stay as they are.
     """
-    keep = tuple(docs.columns)
-    found = find_secrets(docs.select("*"), rules, text, keep)
+    found = find_secrets(whole_rows(docs, text), rules, keep=("row",))
+    whole = F.col("row").getField(text)
     # Walk the spans from the left: what is written so far, and where the last secret ended.
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
 
     def step(so_far: Column, s: Column) -> Column:
-        plain = F.substring(F.col(f"`{text}`"), so_far["at"] + 1, F.greatest(s["start"] - so_far["at"], F.lit(0)))
-        gap = F.when((s["start"] >= so_far["at"]), F.concat(plain, F.lit(mark))).otherwise(F.lit(""))
-        return F.struct(F.concat(so_far["done"], gap).alias("done"), F.greatest(so_far["at"], s["end"]).alias("at"))
-
-    rest = F.expr(f"substring(`{text}`, walked.at + 1)")
-    clean = (found.withColumn("walked", F.aggregate("secrets", start, step))
-             .withColumn("cleaned", F.when(F.size("secrets") == 0, F.col(f"`{text}`"))
-                         .otherwise(F.concat("walked.done", rest))))
-    return clean.select(*[F.col("cleaned").alias(text) if c == text else F.col(f"`{c}`") for c in keep])
+        gap = F.concat(whole.substr(so_far["at"] + 1, s["start"] - so_far["at"]), F.lit(mark))
+        return F.struct(F.concat(so_far["done"], F.when(s["start"] >= so_far["at"], gap).otherwise(F.lit(""))).alias("done"),
+                        F.greatest(so_far["at"], s["end"]).alias("at"))
+
+    walked = found.select("row", "secrets", F.aggregate("secrets", start, step).alias("walked"))
+    clean = F.when(F.size("secrets") == 0, whole).otherwise(
+        F.concat("walked.done", whole.substr(F.col("walked.at") + 1, F.length(whole))))
+    return walked.select(*[clean.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def joined(spans: Column) -> Column:
