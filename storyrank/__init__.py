@@ -1,6 +1,6 @@
 """storyrank: trending-story detection across headline feeds and social posts, on Spark.
 
-Subpackages: ``functions`` (column expressions: text cleaning, token hashing),
+Subpackages: ``functions`` (column expressions: text cleaning),
 ``sources`` (landed tables, topic messages, the snapshot store), ``operators``
 (DataFrame-to-DataFrame steps: feeds, cleaning, vectors, similarity,
 consolidation, boosting, ranking, de-duplication), ``plans`` (one function per

@@ -1 +1 @@
-"""Column expressions: text cleaning steps and token hashing."""
+"""Column expressions: text cleaning steps."""

@@ -14,22 +14,14 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storyrank.functions import text as T
-from storyrank.functions.hashing import NUM_FEATURES, with_token_bucket
-from storyrank.operators.features import text_key
-
-
-def _bucket_counts(rows: DataFrame, key: str) -> DataFrame:
-    tok = rows.select(key, F.explode(T.tokenize(F.col("text"))).alias("_token"))
-    tok = with_token_bucket(tok, "_token", "bucket").drop("_token")
-    return tok.groupBy(key, "bucket").agg(F.count(F.lit(1)).alias("tf"))
+from storyrank.operators.features import NUM_FEATURES, term_frequencies, text_key
 
 
 def idf_table(headlines: DataFrame) -> tuple[DataFrame, float]:
     """(bucket, idf) for buckets present in the stored texts, and the idf of an unseen bucket."""
     heads = headlines.where(F.col("text").isNotNull())
     m = heads.count()
-    tf = _bucket_counts(heads.select("_id", "text"), "_id")
+    tf = term_frequencies(heads, ["_id"])
     df = tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
     idf = df.select("bucket", F.log((F.lit(m) + 1) / (F.col("df") + 1)).alias("idf"))
     return idf, math.log(m + 1)
@@ -47,9 +39,9 @@ def corpus_matches(cleaned_posts: DataFrame, headlines: DataFrame, threshold: fl
     assert NUM_FEATURES <= 1 << 20
     idf, unseen = idf_table(headlines)
     heads = headlines.where(F.col("text").isNotNull()).select("_id", "text")
-    hw = _weighted(_bucket_counts(heads, "_id"), idf, unseen, "_id")
+    hw = _weighted(term_frequencies(heads, ["_id"]), idf, unseen, "_id")
     texts = cleaned_posts.select(text_key().alias("key"), "text").dropDuplicates(["key"])
-    pw = _weighted(_bucket_counts(texts, "key"), idf, unseen, "key")
+    pw = _weighted(term_frequencies(texts, ["key"]), idf, unseen, "key")
     pairs = (pw.select(F.col("key").alias("post_text"), "bucket", F.col("w").alias("wp"), F.col("len").alias("lp"))
              .join(hw.select(F.col("_id").alias("headline_id"), "bucket", F.col("w").alias("wh"),
                              F.col("len").alias("lh")), "bucket")

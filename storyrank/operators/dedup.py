@@ -37,7 +37,8 @@ def first_copies(decoded: DataFrame, delay_hours: float = POST_DEDUP_HOURS,
     delay = int(delay_hours * 3600 * 1_000_000)
     rows = decoded.where(F.col("_id").isNotNull()).withColumn("_t", F.unix_micros("landed_at"))
     node = _node("_t", *order)
-    after = Window.partitionBy("_id").orderBy("_t").rangeBetween(delay + 1, Window.unboundedFollowing)
+    # Ordered by falling time, the later messages form a frame that only grows, which keeps an id's work linear.
+    after = Window.partitionBy("_id").orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, -(delay + 1))
     jump = keep(rows.select("_id", node.alias("node"), F.min(node).over(after).alias("target")))
     reached = keep(jump.groupBy("_id").agg(F.min("node").alias("node")))
     while True:

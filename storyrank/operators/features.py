@@ -2,7 +2,7 @@
 
 A row's vector is kept as posting rows ``(row key, bucket, tf)`` instead of a
 262,144-wide sparse vector, so that similarity becomes an equi-join on the
-bucket.  Buckets follow ``HashingTF`` (see ``functions.hashing``).  With the
+bucket.  ``HashingTF`` counts the tokens of each row in place.  With the
 inverse document frequency fitted on a single empty token, the empty token's
 bucket weighs 0 and every other bucket ln 2, which unit-length scaling cancels:
 cosine similarity is then plain term-frequency cosine without that bucket.
@@ -13,22 +13,34 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storyrank.functions import text as T
-from storyrank.functions.hashing import EMPTY_TOKEN_BUCKET, NUM_FEATURES, with_token_bucket
 
+NUM_FEATURES = 1 << 18
+# The bucket that HashingTF gives the empty token.
+EMPTY_TOKEN_BUCKET = 249180
 # Placeholder fit: m = 1 document holding one empty token.
 PLACEHOLDER_IDF = math.log(2.0)
 
 
+def with_counts(rows: DataFrame, keys: Sequence[str], text_col: str = "text",
+                num_features: int = NUM_FEATURES) -> DataFrame:
+    """(keys..., counts): each row's tokens counted per hashed bucket, as an array of (bucket, tf)."""
+    # HashingTF fails on null, and the optimiser may run it before the filter.
+    known = F.coalesce(T.tokenize(F.col(text_col)), F.array().cast("array<string>"))
+    tokens = rows.where(F.col(text_col).isNotNull()).select(*keys, known.alias("_tokens"))
+    hashed = HashingTF(numFeatures=num_features, inputCol="_tokens", outputCol="_vector").transform(tokens)
+    return hashed.select(*keys, F.unwrap_udt("_vector").alias("_v")).select(*keys, F.zip_with(
+        "_v.indices", "_v.values", lambda b, n: F.struct(b.alias("bucket"), n.cast("long").alias("tf"))).alias("counts"))
+
+
 def term_frequencies(rows: DataFrame, keys: Sequence[str], text_col: str = "text",
                      num_features: int = NUM_FEATURES) -> DataFrame:
-    """(keys..., bucket, tf): token counts per hashed bucket, empty tokens included."""
-    tok = rows.select(*keys, F.explode(T.tokenize(F.col(text_col))).alias("_token"))
-    tok = with_token_bucket(tok, "_token", "bucket", num_features).drop("_token")
-    return tok.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("tf"))
+    """(keys..., bucket, tf): token counts per hashed bucket of each row, empty tokens included."""
+    return with_counts(rows, keys, text_col, num_features).select(*keys, F.inline("counts"))
 
 
 def placeholder_idf(bucket_col: str = "bucket"):
@@ -69,18 +81,16 @@ def postings(texts: DataFrame, keys: Sequence[str], text_col: str, norm_col: str
              tf_col: str = "tf", num_features: int = NUM_FEATURES) -> DataFrame:
     """Similarity postings (keys..., bucket, tf, norm) of distinct texts.
 
-    ``texts`` should hold one row per key.  The empty token's bucket is left
-    out (its weight is 0), and ``norm`` is the squared length sum(tf * tf).
-    The texts are hash-partitioned by key into the configured number of
-    shuffle partitions, which the distinct step, the bucket count and the
-    norm window all reuse.  The partition count is explicit so that the
-    CPU-bound tokenising and hashing are not merged into a few tasks when the
-    texts themselves are few bytes.
+    Rows with equal keys hold the same text and count once.  The empty token's
+    bucket is left out (its weight is 0), and ``norm`` is the squared length
+    sum(tf * tf), taken from the row's own counts.
     """
-    n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = texts.repartition(n, *keys).groupBy(*keys).agg(F.first(text_col).alias("_text"))
-    tok = distinct.select(*keys, F.explode(T.tokenize(F.col("_text"))).alias("_token"))
-    tok = with_token_bucket(tok, "_token", "bucket", num_features).drop("_token")
-    tok = tok.where(F.col("bucket") != F.lit(EMPTY_TOKEN_BUCKET))
-    tf = tok.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias(tf_col))
-    return tf.withColumn(norm_col, F.sum(F.col(tf_col) * F.col(tf_col)).over(Window.partitionBy(*keys)))
+    distinct = texts.groupBy(*keys).agg(F.first(text_col).alias("_text"))
+    counts = F.filter("counts", lambda c: c["bucket"] != EMPTY_TOKEN_BUCKET)
+    rows = with_counts(distinct, keys, "_text", num_features).select(*keys, counts.alias("_c"))
+    return (rows.select(*keys, squared_length("_c").alias(norm_col), F.inline("_c"))
+            .select(*keys, "bucket", F.col("tf").alias(tf_col), norm_col))
+
+
+def squared_length(counts: str) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, c: total + c["tf"] * c["tf"])

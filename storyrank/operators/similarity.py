@@ -26,11 +26,17 @@ def passes(threshold: tuple[int, int] | None, dot: Column, a: Column, b: Column)
     if threshold is None:
         return dot > 0
     p, q = threshold
-    return (F.lit(q * q) * dot * dot) > (F.lit(p * p) * a * b)
+
+    def above(dot: Column, a: Column, b: Column) -> Column:
+        return (F.lit(q * q) * dot * dot) > (F.lit(p * p) * a * b)
+
+    # Texts that repeat a word very often have lengths whose products need more than 64 bits.
+    small = F.greatest(a, b) < F.lit(int((2**63 / max(p, q) ** 2) ** 0.5))
+    return F.when(small, above(dot, a, b)).otherwise(above(*(c.cast("decimal(18,0)") for c in (dot, a, b))))
 
 
 def cosine(dot: Column, a: Column, b: Column) -> Column:
-    return F.when((a > 0) & (b > 0), dot / F.sqrt((a * b).cast("double"))).otherwise(F.lit(0.0))
+    return F.when((a > 0) & (b > 0), dot / F.sqrt(a.cast("double") * b.cast("double"))).otherwise(F.lit(0.0))
 
 
 def cosine_pairs(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],

@@ -13,7 +13,8 @@ from collections import Counter, defaultdict
 from functools import lru_cache
 
 from storyrank.config import STOP_WORDS
-from storyrank.functions.hashing import EMPTY_TOKEN_BUCKET, bucket_plain
+from plain_hash import bucket
+from storyrank.operators.features import EMPTY_TOKEN_BUCKET
 
 _WS = " \t\n\x0b\f\r"
 
@@ -82,7 +83,7 @@ def clean_rows(rows: list[dict], require_score: bool = False) -> list[dict]:
 
 @lru_cache(maxsize=None)
 def counts(text: str) -> Counter:
-    c = Counter(bucket_plain(t) for t in text.split(" "))
+    c = Counter(bucket(t) for t in text.split(" "))
     c.pop(EMPTY_TOKEN_BUCKET, None)
     return c
 

@@ -1,38 +1,23 @@
 import random
 import string
 
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import functions as F
-
-from storyrank.functions.hashing import EMPTY_TOKEN_BUCKET, bucket_plain, murmur3_plain, with_token_bucket
+from plain_hash import bucket, murmur3
+from storyrank.operators.features import EMPTY_TOKEN_BUCKET, term_frequencies
 
 
 def test_plain_hash_known_values():
     # Published MurmurHash3 x86_32 test vectors.
-    assert murmur3_plain(b"", 0) == 0
-    assert murmur3_plain(b"", 1) == 0x514E28B7
-    assert murmur3_plain(b"\xff\xff\xff\xff", 0) == 0x76293B50
-    assert murmur3_plain(b"\x21\x43\x65\x87", 0) & 0xFFFFFFFF == 0xF55B516B
-    assert murmur3_plain(b"\x21\x43\x65", 0) & 0xFFFFFFFF == 0x7E4A8634
+    assert murmur3(b"", 0) == 0
+    assert murmur3(b"", 1) == 0x514E28B7
+    assert murmur3(b"\xff\xff\xff\xff", 0) == 0x76293B50
+    assert murmur3(b"\x21\x43\x65\x87", 0) & 0xFFFFFFFF == 0xF55B516B
+    assert murmur3(b"\x21\x43\x65", 0) & 0xFFFFFFFF == 0x7E4A8634
 
 
-def test_bucket_matches_plain_hash_and_hashing_tf(spark):
-    random.seed(7)
+def test_buckets_match_plain_hash(spark):
+    r = random.Random(7)
     alphabet = string.ascii_letters + string.digits + "'éü日😀"
-    toks = ["", "a", "ab", "abc", "abcd", "india", "cricket"]
-    toks += ["".join(random.choice(alphabet) for _ in range(random.randint(0, 11))) for _ in range(800)]
-    df = spark.createDataFrame([(t,) for t in toks], "t string")
-    got = {r.t: r.b for r in with_token_bucket(df, "t", "b").collect()}
-    assert all(got[t] == bucket_plain(t) for t in toks)
-    expr = {r.t: r.b for r in with_token_bucket(df, "t", "b", vectorised=False).collect()}
-    assert expr == got
-    tf = HashingTF(inputCol="toks", outputCol="v").transform(
-        spark.createDataFrame([([t],) for t in toks[:150]], "toks array<string>"))
-    for r in tf.collect():
-        assert list(r.v.indices) == [got[r.toks[0]]]
-
-
-def test_empty_token_bucket_constant(spark):
-    df = spark.createDataFrame([("",)], "t string")
-    assert with_token_bucket(df, "t", "b").first().b == EMPTY_TOKEN_BUCKET
-    assert F is not None
+    tokens = ["", "a", "ab", "abc", "abcd"] + ["".join(r.choice(alphabet) for _ in range(r.randint(0, 11))) for _ in range(300)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(tokens)], "i int, text string")
+    assert {x.i: (x.bucket, x.tf) for x in term_frequencies(df, ["i"]).collect()} == {i: (bucket(t), 1) for i, t in enumerate(tokens)}
+    assert bucket("") == EMPTY_TOKEN_BUCKET

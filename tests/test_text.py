@@ -89,7 +89,8 @@ def test_segments_and_vectors(spark, odd, odd_decoded):
     import math
     from collections import Counter
 
-    from storyrank.functions.hashing import EMPTY_TOKEN_BUCKET, bucket_plain
+    from plain_hash import bucket
+    from storyrank.operators.features import EMPTY_TOKEN_BUCKET
 
     want = sorted((k[0], k[1], i, v["text"], seg) for k, v in odd_decoded.items() if v["text"] is not None
                   for i, seg in enumerate(v["text"].split("t_end")))
@@ -101,7 +102,7 @@ def test_segments_and_vectors(spark, odd, odd_decoded):
     tf_want, vec_want = [], {}
     for r in rows:
         key = (r["k"][0], r["k"][1], r["segment_no"])
-        c = Counter(bucket_plain(t) for t in r["text"].split(" "))
+        c = Counter(bucket(t) for t in r["text"].split(" "))
         tf_want += [(*key, b, n) for b, n in c.items()]
         w = {b: n * (0.0 if b == EMPTY_TOKEN_BUCKET else math.log(2.0)) for b, n in c.items()}
         norm = math.sqrt(sum(x * x for x in w.values()))
