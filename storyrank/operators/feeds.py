@@ -2,19 +2,23 @@
 
 The pollers fetch HTML card pages, article-list and web-search JSON, trend
 lists and post searches; these functions turn the landed payloads into the
-records that travel on the topics.  All of it is column expressions, JSON
-parsing and ``explode`` - nothing leaves the JVM.  Bad pages and payloads give
-no rows instead of failing the job.
+records that travel on the topics.  Bad pages and payloads give no rows instead
+of failing the job.  Only the short texts of cards leave the JVM, to decode
+their character references.
 """
 
 from __future__ import annotations
 
+import html
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from storyrank import schemas
+from storyrank.functions.json import read_json
 from storyrank.config import CARD_CATEGORIES, FEEDS, POST_LANG, POST_SOURCE, POSTS_PER_TREND
 
 
@@ -24,38 +28,19 @@ def _class_attr(name: str) -> str:
 
 
 CARD_START = rf"<[A-Za-z][A-Za-z0-9]*\s[^>]*{_class_attr('news-card')}[^>]*>"
-CARD_TITLE_LINK = rf"(?s){_class_attr('news-card-title')}[^>]*>.*?<a\b[^>]*>(.*?)</a>"
+FIRST_LINK = r"(?s)<a\b[^>]*>(.*?)</a\s*>"
 
 
-def _element_text(name: str) -> str:
-    return rf"(?s){_class_attr(name)}[^>]*>(.*?)</"
+def _element(card: Column, name: str) -> Column:
+    """What stands inside the first element of class ``name``; null if there is none."""
+    pattern = rf"(?s)<([A-Za-z][A-Za-z0-9]*)\b[^>]*{_class_attr(name)}[^>]*>(.*?)</\1\s*>"
+    return F.when(card.rlike(pattern), F.regexp_extract(card, pattern, 2))
 
 
-def _extract_or_null(c: Column, pattern: str) -> Column:
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1))
-
-
-def decode_entities(c: Column) -> Column:
-    """Decode numeric character references and the common named HTML entities.
-
-    Numeric references are decoded first and ``&amp;`` last, so text such as
-    ``&amp;#39;`` decodes once, to ``&#39;``.
-    """
-    def code_point(num: Column) -> Column:
-        return F.decode(F.unhex(F.lpad(F.hex(num), 8, "0")), "UTF-32")
-
-    dec = F.aggregate(
-        F.regexp_extract_all(c, F.lit(r"&#[0-9]{1,7};"), 0), c,
-        lambda acc, ref: F.replace(acc, ref, code_point(
-            F.regexp_extract(ref, r"([0-9]+)", 1).cast("int"))))
-    dec = F.aggregate(
-        F.regexp_extract_all(dec, F.lit(r"&#[xX][0-9a-fA-F]{1,6};"), 0), dec,
-        lambda acc, ref: F.replace(acc, ref, code_point(
-            F.conv(F.regexp_extract(ref, r"[xX]([0-9a-fA-F]+)", 1), 16, 10).cast("int"))))
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&nbsp;", "\u00a0"),
-                    ("&amp;", "&")):
-        dec = F.replace(dec, F.lit(ent), F.lit(ch))
-    return dec
+@F.pandas_udf(StringType())
+def decode_entities(texts: pd.Series) -> pd.Series:
+    """Decode all character references of HTML, each once."""
+    return texts.map(html.unescape, na_action="ignore")
 
 
 def strip_tags(c: Column) -> Column:
@@ -73,29 +58,19 @@ def html_cards(pages: DataFrame, categories: Sequence[str] = CARD_CATEGORIES) ->
     parts = covered.select("page_id", "poll_id", F.posexplode(F.split(F.col("html"), CARD_START, -1))
                            .alias("card_no", "card"))
     cards = parts.where(F.col("card_no") > 0)
-    title = _extract_or_null(F.col("card"), CARD_TITLE_LINK)
-    time_ = _extract_or_null(F.col("card"), _element_text("time"))
-    date_ = _extract_or_null(F.col("card"), _element_text("date"))
+    title = _element(F.col("card"), "news-card-title")
+    link = F.when(title.rlike(FIRST_LINK), F.regexp_extract(title, FIRST_LINK, 1))
+    shown = F.concat(_element(F.col("card"), "time"), F.lit("-"), _element(F.col("card"), "date"))
     return cards.select(
         "page_id", "poll_id", F.col("card_no").cast("int").alias("card_no"),
-        F.concat(time_, F.lit("-"), date_).alias("_id"),
-        decode_entities(strip_tags(title)).alias("text"),
+        decode_entities(strip_tags(shown)).alias("_id"),
+        decode_entities(strip_tags(link)).alias("text"),
         F.lit(FEEDS[0]).alias("source"))
 
 
-def _json_object(payload: Column, schema) -> Column:
-    t = F.trim(payload, F.lit(" \t\n\r"))
-    return F.when(t.startswith("{") & t.endswith("}"), F.from_json(payload, schema))
-
-
-def _json_array(payload: Column, schema) -> Column:
-    t = F.trim(payload, F.lit(" \t\n\r"))
-    return F.when(t.startswith("[") & t.endswith("]"), F.from_json(payload, schema))
-
-
 def article_records(responses: DataFrame) -> DataFrame:
     """response_id, poll_id, item_no, _id (publishedAt), text (title), source."""
-    arts = _json_object(F.col("payload"), schemas.ARTICLE_PAYLOAD)["articles"]
+    arts = read_json(F.col("payload"), schemas.ARTICLE_PAYLOAD)["articles"]
     items = responses.select("response_id", "poll_id", F.posexplode(arts).alias("pos", "a"))
     return items.select("response_id", "poll_id", (F.col("pos") + 1).cast("int").alias("item_no"),
                         F.col("a.publishedAt").alias("_id"), F.col("a.title").alias("text"),
@@ -104,7 +79,7 @@ def article_records(responses: DataFrame) -> DataFrame:
 
 def search_records(responses: DataFrame) -> DataFrame:
     """response_id, poll_id, item_no, _id (result id as text), text (title verbatim), source."""
-    vals = _json_object(F.col("payload"), schemas.SEARCH_PAYLOAD)["value"]
+    vals = read_json(F.col("payload"), schemas.SEARCH_PAYLOAD)["value"]
     items = responses.select("response_id", "poll_id", F.posexplode(vals).alias("pos", "v"))
     return items.select("response_id", "poll_id", (F.col("pos") + 1).cast("int").alias("item_no"),
                         F.col("v.id").alias("_id"), F.col("v.title").alias("text"),
@@ -134,7 +109,7 @@ def poll_counts(pages: DataFrame, articles: DataFrame, searches: DataFrame) -> D
 
 def trend_names(responses: DataFrame) -> DataFrame:
     """response_id, element_no, trend_no, name: every trend of every parseable response."""
-    arr = _json_array(F.col("payload"), schemas.TREND_PAYLOAD)
+    arr = read_json(F.col("payload"), schemas.TREND_PAYLOAD)
     el = responses.select("response_id", F.posexplode(arr).alias("e", "element"))
     tr = el.select("response_id", "e", F.posexplode("element.trends").alias("t", "trend"))
     return tr.select("response_id", (F.col("e") + 1).cast("int").alias("element_no"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storyrank.functions.json import read_json
 from storyrank.schemas import HEADLINE_MESSAGE, POST_MESSAGE
 
 
@@ -20,15 +21,8 @@ def _json_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _looks_like_object(text: Column) -> Column:
-    t = F.trim(text, F.lit(" \t\n\r"))
-    return t.startswith("{") & t.endswith("}")
-
-
 def _decode(df: DataFrame, fields, names: list[str], keep: list[str]) -> DataFrame:
-    text = _json_text(F.col("value"))
-    parsed = F.when(_looks_like_object(text), F.from_json(text, fields))
-    return df.select(*keep, parsed.alias("_msg")).select(*keep, *[F.col(f"_msg.{n}").alias(n) for n in names])
+    return df.select(*keep, read_json(_json_text(F.col("value")), fields).alias("_msg")).select(*keep, *[F.col(f"_msg.{n}").alias(n) for n in names])
 
 
 def decode_headlines(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

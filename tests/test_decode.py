@@ -20,3 +20,11 @@ def test_post_messages_decode_like_json(spark, odd):
     got = {(r.topic_partition, r.msg_offset): {f: r[f] for f in fields}
            for r in P.decode_post_messages(spark, odd).collect()}
     assert got == want
+
+
+def test_only_one_complete_object_counts(spark):
+    from storyrank.sources.messages import decode_headlines
+    values = ['{"_id":"a"}', ' {"_id":"a"}\n', '{"_id":"a"}{"_id":"b"}', '{"_id":"a"},{"_id":"b"}', "{'_id':'a'}", '{"_id":NaN}',
+              '{"_id":"a"}] [{}', '{"_id":"a"} x}', '[{"_id":"a"}]', "", None]
+    df = spark.createDataFrame([(i, None if v is None else v.encode()) for i, v in enumerate(values)], "i int, value binary")
+    assert [r._id for r in decode_headlines(df, keep=["i"]).orderBy("i").collect()] == ["a", "a"] + [None] * 9

@@ -165,3 +165,15 @@ def test_post_normalize(spark, odd):
         want.append((s["status_id"], s["query"], str(s["status_id"]), None if text is None else text.lower()))
     got = [(r.status_id, r.query, r._id, r.text) for r in FP.post_normalize(spark, odd).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_unusual_cards(spark):
+    page = """<div class="news-card"><div class="news-card-title"><span>No link</span></div><a>read more</a>
+      <span class="time"><b>10</b> am</span><span class="date">Friday</span></div>
+      <div class="x news-card y"><div class='news-card-title'><a href="#">Caf&eacute; &amp;#39; <i>x</i></a> <a>second</a></div>
+      <span class="time">1 pm</span></div>"""
+    df = spark.createDataFrame([(1, 1, "sports", page)], "page_id long, poll_id long, category string, html string")
+    from storyrank.operators.feeds import html_cards
+    got = [(r.card_no, r._id, r.text) for r in html_cards(df).collect()]
+    assert got == [(i + 1, *c) for i, c in enumerate(cards(page))]
+    assert got == [(1, "10 am-Friday", None), (2, None, "Café &#39; x")]
