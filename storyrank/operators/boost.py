@@ -27,8 +27,8 @@ def post_contents(cleaned_posts: DataFrame, bk: Sequence[str] = ()) -> DataFrame
 
 
 def candidates(posts: DataFrame, store: DataFrame, bk: Sequence[str] = (),
-               threshold: tuple[int, int] | None = POST_THRESHOLD) -> DataFrame:
-    """Post x headline pairs above the threshold.
+               threshold: tuple[int, int] | None = POST_THRESHOLD, head_columns: Sequence[str] = ()) -> DataFrame:
+    """Post x headline pairs above the threshold, with ``head_columns`` of the headline.
 
     ``posts`` are counted post contents; ``store`` holds stored headlines whose
     ``text`` is split at single spaces as stored (a null text matches nothing).
@@ -41,9 +41,9 @@ def candidates(posts: DataFrame, store: DataFrame, bk: Sequence[str] = (),
     p = posts.select(*bk, F.col("_id").alias("post_id"), F.col("score").alias("post_score"),
                      text_key().alias("key_l"), "m")
     h = heads.select(F.col("_id").alias("headline_id"), F.col("score").alias("headline_score"),
-                     text_key().alias("key_r"))
+                     text_key().alias("key_r"), *head_columns)
     return (pairs.join(p, "key_l").join(h, "key_r")
-            .select(*bk, "post_id", "post_score", "headline_id", "headline_score", "cosine", "m"))
+            .select(*bk, "post_id", "post_score", "headline_id", "headline_score", "cosine", "m", *head_columns))
 
 
 def best_match(cands: DataFrame, bk: Sequence[str] = ()) -> DataFrame:

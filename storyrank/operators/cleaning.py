@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyrank.config import SEED_SCORE, SEGMENT_DELIMITER, STOP_WORDS
@@ -65,6 +65,13 @@ def clean_rows(rows: DataFrame, keys: Sequence[str], require_score: bool = False
     )
 
 
+def usable(require_score: bool = False, delimiter: str = SEGMENT_DELIMITER) -> Column:
+    """Whether ``clean_rows`` gives any row for a decoded row."""
+    some = _filled("_id") & _filled("text") & _filled("source") & F.exists(
+        T.split_segments(F.col("text"), delimiter), lambda s: s != "")
+    return F.coalesce(some & F.col("score").isNotNull() if require_score else some, F.lit(False))
+
+
 def tokens(cleaned: DataFrame) -> DataFrame:
     """Add ``tokens``: the cleaned text split at single spaces."""
     return cleaned.withColumn("tokens", T.tokenize(F.col("text")))

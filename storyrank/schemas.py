@@ -20,6 +20,17 @@ STORE_COLUMNS = [f.name for f in STORE.fields]
 MESSAGES = _s(("topic_partition", IntegerType()), ("msg_offset", LongType()),
               ("landed_at", TimestampType()), ("value", BinaryType()))
 
+TOPIC_MESSAGES = _s(("topic", StringType()), *((f.name, f.dataType) for f in MESSAGES.fields))
+
+# A batch's place in time, and the changes that it makes to the store.
+PLACE = _s(("batch_end", TimestampType()), ("kind", IntegerType()), ("batch_seq", IntegerType()))
+CHANGES = _s(*((f.name, f.dataType) for f in [*PLACE.fields, *STORE.fields]))
+
+# When the last counted copy of a post landed (microseconds), and the messages that count.
+SEEN = _s(("_id", StringType()), ("last_t", LongType()))
+KEPT_POSTS = _s(("topic_partition", IntegerType()), ("msg_offset", LongType()), ("_id", StringType()),
+                ("landed_at", TimestampType()), ("score", LongType()))
+
 # JSON message bodies: a non-string member is kept as its JSON text, and a score
 # that is not a JSON integer nulls only the score.
 HEADLINE_MESSAGE = _s(("_id", StringType()), ("text", StringType()), ("source", StringType()))

@@ -25,6 +25,11 @@ def _decode(df: DataFrame, fields, names: list[str], keep: list[str]) -> DataFra
     return df.select(*keep, read_json(_json_text(F.col("value")), fields).alias("_msg")).select(*keep, *[F.col(f"_msg.{n}").alias(n) for n in names])
 
 
+def readable(value: Column) -> Column:
+    """Whether a message value is one complete JSON object."""
+    return F.coalesce(read_json(_json_text(value), HEADLINE_MESSAGE).isNotNull(), F.lit(False))
+
+
 def decode_headlines(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Landed headline messages -> (keep..., _id, text, source)."""
     keep = keep if keep is not None else ["topic_partition", "msg_offset"]

@@ -1,22 +1,23 @@
-"""The keyed headline store: a sequence of immutable Parquet snapshots.
+"""The keyed headline store: one row per id, kept as a log of changes.
 
-Every write produces a complete new snapshot under ``<root>/snapshot=<n>``;
-Spark's file commit protocol publishes it all or nothing (``_SUCCESS`` is
-written last), and readers always take the newest committed snapshot.  A
-retried write of snapshot ``n`` is computed from snapshot ``n - 1`` again and
-overwrites the same folder, so replays are idempotent.
+Every run of a streaming job writes the changes of whole batches, each batch's once,
+with the batch's place in time.  One write is all or nothing: Spark's commit protocol
+publishes it with ``_SUCCESS`` last.  A retried write is computed from the same earlier
+state and replaces the same folder.  The store is the fold of the log over the rows it
+started from; from time to time the log is merged into such rows.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyrank import schemas
 
-_SNAP = re.compile(r"snapshot=(\d+)$")
+#: Kinds of change: a whole new row for an id, or a number added to its score.
+PUT, ADD = 0, 1
+#: Batches take effect in this order.
+ORDER = ["batch_end", "kind", "batch_seq"]
 
 
 def scan(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
@@ -55,39 +56,74 @@ def upsert(store: DataFrame, new_rows: DataFrame) -> DataFrame:
     return kept.unionByName(new_rows.select(*schemas.STORE_COLUMNS))
 
 
-class SnapshotStore:
-    """A store kept as numbered snapshots below ``root`` (any Hadoop file system)."""
+def fold(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The store after ``changes`` (CHANGES columns) in batch order.
+
+    A new row replaces what earlier batches had added to its id; a null score stays null.
+    Additions to ids that the store doesn't hold are ignored.
+    """
+    values = schemas.STORE_COLUMNS[1:]
+    put = changes.where(F.col("kind") == PUT).groupBy("_id").agg(
+        F.max(F.struct(F.struct(*ORDER).alias("at"), *values)).alias("put"))
+    later = F.col("put").isNull() | (F.struct(*ORDER) > F.col("put.at"))
+    added = (changes.where(F.col("kind") == ADD).join(put, "_id", "left").where(later)
+             .groupBy("_id").agg(F.sum("score").alias("added")))
+    stored = upsert(base, put.select("_id", *[F.col(f"put.{c}").alias(c) for c in values]))
+    return stored.join(added, "_id", "left").select(
+        "_id", "original_text", "text", (F.col("score") + F.coalesce("added", F.lit(0))).alias("score"), "source")
+
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+class Numbered:
+    """Parquet tables with a growing number each, below one folder."""
+
+    def __init__(self, spark: SparkSession, root: str, schema):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     def path(self, n: int) -> str:
-        return f"{self.root}/snapshot={n:012d}"
+        return f"{self.root}/n={n:012d}"
 
-    def committed(self) -> list[int]:
+    def committed(self, before: int | None = None) -> list[int]:
         fs, p = _fs(self.spark, self.root)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            m = _SNAP.search(st.getPath().getName())
-            if m and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def latest(self, before: int | None = None) -> int | None:
-        c = [n for n in self.committed() if before is None or n < before]
-        return c[-1] if c else None
-
-    def read(self, n: int | None = None) -> DataFrame:
-        n = self.latest() if n is None else n
-        if n is None:
-            return empty(self.spark)
-        return scan(self.spark, self.path(n))
+        found = [s.getPath() for s in fs.listStatus(p)] if fs.exists(p) else []
+        numbers = sorted((int(f.getName()[2:]), f) for f in found if f.getName().startswith("n="))
+        return [n for n, f in numbers if (before is None or n < before) and fs.exists(f.suffix("/_SUCCESS"))]
+
+    def read(self, *numbers: int) -> DataFrame:
+        if not numbers:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self.path, numbers))
+
+    def newest(self, before: int | None = None) -> DataFrame:
+        return self.read(*self.committed(before)[-1:])
 
     def write(self, df: DataFrame, n: int) -> None:
-        df.select(*schemas.STORE_COLUMNS).write.mode("overwrite").parquet(self.path(n))
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(n))
+
+
+class StoreLog:
+    """A store below ``root`` that starts from ``initial`` and takes numbered sets of changes."""
+
+    #: Sets of changes that are read one by one before they are merged into whole rows.
+    MERGED_AFTER = 16
+
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame):
+        self.initial = initial
+        self.changes = Numbered(spark, f"{root}/changes", schemas.CHANGES)
+        self.merged = Numbered(spark, f"{root}/merged", schemas.STORE)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The store as the sets of changes numbered below ``before`` left it."""
+        whole = self.merged.committed(before)
+        base = self.merged.read(whole[-1]) if whole else self.initial
+        later = [n for n in self.changes.committed(before) if not whole or n > whole[-1]]
+        return fold(base, self.changes.read(*later)) if later else base
+
+    def write(self, changes: DataFrame, n: int) -> None:
+        """Write set ``n``, and merge the sets before it if they are many."""
+        whole = self.merged.committed(n)
+        if len([m for m in self.changes.committed(n) if not whole or m > whole[-1]]) >= self.MERGED_AFTER:
+            self.merged.write(self.read(n), n - 1)
+        self.changes.write(changes, n)
 
 
 def _fs(spark: SparkSession, path: str):

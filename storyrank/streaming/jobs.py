@@ -1,228 +1,204 @@
-"""Structured Streaming jobs over the two topics.
-
-Each job reads a topic as a stream with a declared message schema and hands
-every micro-batch to a batch function through ``foreachBatch``.  The batch
-function reads the store snapshot left by the previous micro-batch, applies
-the batch and writes snapshot ``batch_id + 1`` in one all-or-nothing write.
-A retried micro-batch recomputes from the same earlier snapshot and rewrites
-the same folder, and the checkpoint records which input was processed, so a
-restart resumes with the next micro-batch; none is skipped or applied twice.
-
-Inside a micro-batch, messages are grouped into the logical batches their
-landing times define (10-second headline intervals cut into runs of 500,
-2-second post intervals) and all of them are processed in one job keyed by
-the batch columns.  With a live topic each trigger usually carries one
-logical batch; when replaying a topic, one trigger carries many.  The newest
-interval of a trigger is held back until a later trigger shows it is
-complete, so an interval split over two triggers is still one batch.
+"""Structured Streaming jobs over the two topics and the keyed store.
+
+A trigger hands its messages to a job, which groups them into the batches that their
+landing times define: 10-second headline intervals cut into runs of 500, and 2-second
+post intervals.  All whole batches of a trigger are worked on together, keyed by batch,
+and each batch's changes are written to the store's log once.  Messages of an interval
+that may still be open wait for the next trigger.
+
+A trigger's writes are numbered like the trigger and computed from what lies below that
+number, and the checkpoint records which messages were taken.  After a stop, the same
+numbers are written again from the same state, so no batch is skipped or applied twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from storyrank import schemas
 from storyrank.config import BATCH_CAP, HEADLINE_MAX_PER_BATCH, HEADLINE_TRIGGER_SECONDS, POST_DEDUP_HOURS, \
     POST_TRIGGER_SECONDS
 from storyrank.operators import batching, boost, cleaning, consolidate as C, dedup
-from storyrank.sources import messages, store
 from storyrank.session import scratch_table
-from storyrank.sources.tables import spread
+from storyrank.sources import messages, store
+from storyrank.sources.topics import Topic
 
 MSG_KEY = ["topic_partition", "msg_offset"]
+HEADLINES, POSTS = "headlines", "posts"
+SECONDS = {HEADLINES: HEADLINE_TRIGGER_SECONDS, POSTS: POST_TRIGGER_SECONDS}
 
 
-def message_stream(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None,
-                   max_per_trigger: int | None = None) -> DataFrame:
-    """A topic as a stream with the declared message columns.
+def batch_end(topic: str):
+    return F.timestamp_micros(F.unix_micros(batching.interval_start(F.col("landed_at"), SECONDS[topic]))
+                              + F.lit(SECONDS[topic] * 1_000_000))
 
-    ``fmt="kafka"`` with ``kafka.bootstrap.servers`` and ``subscribe`` in
-    ``options`` reads a live topic (``max_per_trigger`` becomes
-    ``maxOffsetsPerTrigger``); a folder of Parquet message files replays a
-    landed topic.
-    """
-    opts = dict(options or {})
-    if fmt == "kafka":
-        if max_per_trigger:
-            opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
-        raw = spark.readStream.format("kafka").options(**opts).load()
-        return raw.select(F.col("partition").cast("int").alias("topic_partition"),
-                          F.col("offset").alias("msg_offset"), F.col("timestamp").alias("landed_at"), "value")
-    return spark.readStream.schema(schemas.MESSAGES).options(**opts).format(fmt).load(source)
-
-
-class PendingMessages:
-    """Messages of a landing interval that may still be open, held for the next micro-batch."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.snaps = store.SnapshotStore(spark, root)
-
-    def read(self, before: int) -> DataFrame:
-        n = self.snaps.latest(before=before)
-        if n is None:
-            return self.spark.createDataFrame([], schemas.MESSAGES)
-        return self.spark.read.schema(schemas.MESSAGES).parquet(self.snaps.path(n))
-
-    def write(self, df: DataFrame, n: int) -> None:
-        df.select(*schemas.MESSAGES.fieldNames()).write.mode("overwrite").parquet(self.snaps.path(n))
-
-
-def run_store_stream(spark: SparkSession, stream: DataFrame, initial_store: DataFrame, root: str,
-                     apply: Callable[[DataFrame, DataFrame, int], DataFrame],
-                     trigger_seconds: int | None, query_name: str,
-                     preview_rows: int = 0, interval_seconds: int | None = None) -> store.SnapshotStore:
-    """Run ``apply(base_store, messages, batch_id) -> new store`` for every micro-batch.
-
-    ``trigger_seconds=None`` processes what is available and stops (a
-    bounded replay); otherwise the stream runs on a processing-time trigger
-    until stopped.  ``preview_rows`` > 0 prints the top of each new snapshot
-    to the console after it is written (an opt-in debugging sink; it reads
-    the snapshot back, so it costs one more small job per micro-batch).
-
-    With ``interval_seconds``, messages of the newest landing interval seen
-    so far are held back and joined with the next micro-batch, so an interval
-    that arrives over two triggers is still processed as one batch.  A
-    bounded replay applies the held messages after the stream stops; a
-    restart recomputes that last step from the same inputs.
-    """
-    snaps = store.SnapshotStore(spark, f"{root}/store")
-    pending = PendingMessages(spark, f"{root}/pending") if interval_seconds else None
 
-    def base_for(n: int) -> DataFrame:
-        base_n = snaps.latest(before=n)
-        return snaps.read(base_n) if base_n is not None else initial_store
+def headline_changes(msgs: DataFrame, most: int = HEADLINE_MAX_PER_BATCH) -> DataFrame:
+    """The rows that each headline batch puts into the store."""
+    bk = batching.HEADLINE_BATCH_KEY
+    keys = batching.headline_batches(msgs.select(*MSG_KEY, "landed_at"), HEADLINE_TRIGGER_SECONDS, most)
+    cleaned = cleaning.clean_rows(cleaning.with_seed_score(messages.decode_headlines(msgs)), MSG_KEY)
+    return put_rows(cleaned.join(keys.select(*MSG_KEY, *bk), MSG_KEY), bk).select(
+        (F.col("batch_start") + F.expr(f"interval {HEADLINE_TRIGGER_SECONDS} seconds")).alias("batch_end"),
+        F.lit(store.PUT).alias("kind"), "batch_seq", *schemas.STORE_COLUMNS)
 
-    def write(df: DataFrame, n: int) -> None:
-        snaps.write(df, n)
-        if preview_rows > 0:
-            snaps.read(n).orderBy(F.col("score").desc_nulls_last(), "_id").show(preview_rows, truncate=True)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        base = base_for(batch_id + 1)
-        if pending is None:
-            write(apply(base, batch, batch_id), batch_id + 1)
-            return
-        msgs = scratch_table(pending.read(batch_id + 1).unionByName(batch.select(*schemas.MESSAGES.fieldNames())))
-        start = batching.interval_start(F.col("landed_at"), interval_seconds)
-        newest = msgs.agg(F.max(start)).first()[0]
-        held = msgs.where(start >= F.lit(newest)) if newest is not None else msgs
-        done = msgs.where(start < F.lit(newest)) if newest is not None else msgs.limit(0)
-        pending.write(held, batch_id + 1)
-        write(apply(base, done, batch_id), batch_id + 1)
-
-    writer = (stream.writeStream.queryName(query_name).foreachBatch(process)
-              .option("checkpointLocation", f"{root}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if trigger_seconds is None else \
-        writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    q = writer.start()
-    if trigger_seconds is None:
-        q.awaitTermination()
-        n = (snaps.latest() or 0) + 1
-        if pending is not None and n > 1 and not pending.read(n).isEmpty():
-            write(apply(snaps.read(n - 1), pending.read(n), n - 1), n)
-            pending.write(pending.read(n).limit(0), n)
-    return snaps
-
-
-def headline_batch_update(base: DataFrame, batch: DataFrame, seconds: int = HEADLINE_TRIGGER_SECONDS,
-                          max_per_batch: int = HEADLINE_MAX_PER_BATCH) -> DataFrame:
-    """Apply one micro-batch of headline messages to the store."""
-    bk = batching.HEADLINE_BATCH_KEY
-    batch = spread(batch)
-    keys = batching.headline_batches(batch.select(*MSG_KEY, "landed_at"), seconds, max_per_batch)
-    dec = messages.decode_headlines(batch)
-    cleaned = cleaning.clean_rows(cleaning.with_seed_score(dec), MSG_KEY)
-    cleaned = cleaned.join(keys.select(*MSG_KEY, *bk), MSG_KEY)
+def put_rows(cleaned: DataFrame, bk: list[str]) -> DataFrame:
+    """Cleaned headline rows of each batch, consolidated, cut to the cap, cleaned again, one row per id."""
     capped = C.cap(C.as_output(C.consolidate(cleaned, bk), bk), bk, BATCH_CAP)
-    new = store.latest_per_id(C.reclean(capped, bk), bk)
-    return store.upsert(base, new)
-
-
-def post_batch_update(base: DataFrame, batch: DataFrame, seconds: int = POST_TRIGGER_SECONDS) -> DataFrame:
-    """Add one micro-batch's matched post scores to the store (each logical batch matched once per post)."""
-    msgs = batching.post_batches(spread(batch), seconds)
-    dec = messages.decode_posts(msgs, keep=["batch_start", *MSG_KEY])
-    cleaned = cleaning.clean_rows(dec, ["batch_start", *MSG_KEY], require_score=True)
-    posts = boost.post_contents(cleaned, ["batch_start"])
-    matches = boost.best_match(boost.candidates(posts, base, ["batch_start"]), ["batch_start"])
-    return boost.apply_additive(base, boost.post_sums(matches))
-
-
-def headline_stream_job(spark: SparkSession, topic_path: str, store_path: str, root: str,
-                        trigger_seconds: int | None = None, max_files: int | None = None,
-                        options: dict | None = None) -> DataFrame:
-    """Consolidate the headlines topic into the keyed store; returns the final store."""
-    opts = {**(options or {}), **({"maxFilesPerTrigger": str(max_files)} if max_files else {})}
-    snaps = run_store_stream(spark, message_stream(spark, topic_path, options=opts),
-                             store.scan(spark, store_path), root,
-                             lambda base, b, _: headline_batch_update(base, b), trigger_seconds, "headlines",
-                             interval_seconds=HEADLINE_TRIGGER_SECONDS)
-    return snaps.read()
-
-
-def additive_boost_stream_job(spark: SparkSession, topic_path: str, store_path: str, root: str,
-                              trigger_seconds: int | None = None, max_files: int | None = None,
-                              options: dict | None = None) -> DataFrame:
-    """Add matched post engagement to stored scores, micro-batch by micro-batch."""
-    opts = {**(options or {}), **({"maxFilesPerTrigger": str(max_files)} if max_files else {})}
-    snaps = run_store_stream(spark, message_stream(spark, topic_path, options=opts),
-                             store.scan(spark, store_path), root,
-                             lambda base, b, _: post_batch_update(base, b), trigger_seconds, "post_boost",
-                             interval_seconds=POST_TRIGGER_SECONDS)
-    return snaps.read()
+    return store.pick_one_per_id(C.reclean(capped, bk), bk)
+
+
+def post_changes(msgs: DataFrame, heads: DataFrame) -> DataFrame:
+    """What each post batch adds to the score of the headlines that its posts match.
+
+    ``heads`` are stored headlines with the places in time ``since`` and ``until`` between
+    which they are stored so, null for always.
+    """
+    at = F.struct(F.col("batch_end").alias("batch_end"), F.lit(store.ADD).alias("kind"), F.lit(0).alias("batch_seq"))
+    decoded = messages.decode_posts(msgs.withColumn("batch_end", batch_end(POSTS)), keep=["batch_end", *MSG_KEY])
+    cleaned = cleaning.clean_rows(decoded, ["batch_end", *MSG_KEY], require_score=True)
+    pairs = boost.candidates(boost.post_contents(cleaned, ["batch_end"]), heads, ["batch_end"], head_columns=["since", "until"])
+    stored = (F.col("since").isNull() | (F.col("since") < at)) & (F.col("until").isNull() | (F.col("until") > at))
+    matches = boost.best_match(pairs.where(stored), ["batch_end"])
+    return matches.groupBy("batch_end", F.col("headline_id").alias("_id")).agg(F.sum("post_score").alias("score")).select(
+        "batch_end", F.lit(store.ADD).alias("kind"), F.lit(0).alias("batch_seq"), "_id",
+        *[F.lit(None).cast("string").alias(c) for c in ("original_text", "text")], "score",
+        F.lit(None).cast("string").alias("source"))
+
+
+def versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """``stored`` rows and those that ``changes`` put, each with the time between which it holds."""
+    at = F.struct(*store.ORDER)
+    rows = stored.withColumn("since", F.lit(None).cast(schemas.PLACE)).unionByName(
+        changes.where(F.col("kind") == store.PUT).select(*schemas.STORE_COLUMNS, at.alias("since")))
+    return rows.withColumn("until", F.lead("since").over(Window.partitionBy("_id").orderBy(F.asc_nulls_first("since"))))
+
+
+class StoreStream:
+    """One store fed by topics; ``apply(stored, messages, n)`` gives the changes of whole batches."""
+
+    def __init__(self, spark: SparkSession, topics: dict[str, Topic], initial: DataFrame, root: str,
+                 apply: Callable[[DataFrame, DataFrame, int], DataFrame], name: str):
+        self.spark, self.topics, self.root, self.apply, self.name = spark, topics, root, apply, name
+        self.log = store.StoreLog(spark, f"{root}/store", initial)
+        self.waiting = store.Numbered(spark, f"{root}/waiting", schemas.TOPIC_MESSAGES)
+
+    def _stream(self) -> DataFrame:
+        found = None
+        for name, topic in self.topics.items():
+            one = topic.stream(self.spark).withColumn("topic", F.lit(name))
+            found = one if found is None else found.unionByName(one)
+        return found
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        n = batch_id + 1
+        msgs = scratch_table(self.waiting.newest(before=n).unionByName(batch.select(*schemas.TOPIC_MESSAGES.fieldNames())))
+        newest = msgs.agg(F.max("landed_at")).first()[0]
+        end = F.when(F.col("topic") == HEADLINES, batch_end(HEADLINES)).otherwise(batch_end(POSTS))
+        over = F.coalesce(end <= F.lit(newest).cast("timestamp"), F.lit(False))
+        self.log.write(self.apply(self.log.read(before=n), msgs.where(over), n), n)
+        self.waiting.write(msgs.where(~over), n)
+
+    def _finish(self) -> None:
+        """Apply what still waits as the next number; after a stop in between, the same is written again."""
+        numbers = self.waiting.committed()
+        if numbers and not (rest := self.waiting.read(numbers[-1])).isEmpty():
+            n = numbers[-1] + 1
+            self.log.write(self.apply(self.log.read(before=n), rest, n), n)
+            self.waiting.write(rest.limit(0), n)
+
+    def _writer(self):
+        return (self._stream().writeStream.queryName(f"{self.name} {self.root.rpartition('/')[2]}").foreachBatch(self._process)
+                .option("checkpointLocation", f"{self.root}/checkpoint"))
+
+    def start(self, seconds: int) -> StreamingQuery:
+        """Run on a timed trigger until the caller stops the query that this returns."""
+        return self._writer().trigger(processingTime=f"{seconds} seconds").start()
+
+    def replay(self) -> DataFrame:
+        """Take all messages there are, from where the last run stopped, and return the store."""
+        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._finish()
+        return self.store()
+
+    def store(self) -> DataFrame:
+        """The store as the last whole write left it."""
+        return self.log.read()
+
+    def preview(self, rows: int = 20) -> None:
+        """Print the stored headlines with the highest scores."""
+        self.store().orderBy(F.col("score").desc_nulls_last(), "_id").show(rows)
+
+
+def _always(stored: DataFrame) -> DataFrame:
+    always = F.lit(None).cast(schemas.PLACE)
+    return stored.withColumns({"since": always, "until": always})
+
+
+def headline_stream(spark: SparkSession, topic: Topic, initial: DataFrame, root: str) -> StoreStream:
+    """Consolidate the headlines topic into the keyed store."""
+    return StoreStream(spark, {HEADLINES: topic}, initial, root, lambda _, msgs, n: headline_changes(msgs), "headlines")
+
+
+def boost_stream(spark: SparkSession, topic: Topic, initial: DataFrame, root: str) -> StoreStream:
+    """Add matched post engagement to stored scores."""
+    return StoreStream(spark, {POSTS: topic}, initial, root, lambda stored, msgs, n: post_changes(msgs, _always(stored)), "boost")
+
+
+def live_stream(spark: SparkSession, headlines: Topic, posts: Topic, initial: DataFrame, root: str) -> StoreStream:
+    """Both jobs on one store: posts match what headline batches before them have stored."""
+    def apply(stored: DataFrame, msgs: DataFrame, n: int) -> DataFrame:
+        put = scratch_table(headline_changes(msgs.where(F.col("topic") == HEADLINES)))
+        return put.unionByName(post_changes(msgs.where(F.col("topic") == POSTS), versions(stored, put)))
+
+    return StoreStream(spark, {HEADLINES: headlines, POSTS: posts}, initial, root, apply, "live store")
 
 
 class SeenPosts:
-    """Per post id, the landing time of the last kept copy; snapshots beside the store."""
+    """Per post id, when the last kept copy landed; forgotten after the delay."""
 
     def __init__(self, spark: SparkSession, root: str, delay_hours: float = POST_DEDUP_HOURS):
-        self.spark = spark
-        self.root = root.rstrip("/")
         self.delay = int(delay_hours * 3600 * 1_000_000)
-        self.snaps = store.SnapshotStore(spark, self.root)
-
-    def read(self, before: int) -> DataFrame:
-        n = self.snaps.latest(before=before)
-        if n is None:
-            return self.spark.createDataFrame([], "_id string, last_t bigint")
-        return self.spark.read.parquet(self.snaps.path(n))
-
-    def kept(self, decoded: DataFrame, batch_id: int) -> DataFrame:
-        """Messages of this micro-batch that count, and write the next state snapshot."""
-        seen = self.read(batch_id + 1)
-        fresh = (decoded.where(F.col("_id").isNotNull())
-                 .withColumn("_t", F.unix_micros("landed_at"))
-                 .join(seen, "_id", "left")
-                 .where(F.col("last_t").isNull() | (F.col("_t") > F.col("last_t") + F.lit(self.delay)))
-                 .drop("last_t", "_t"))
+        self.seen = store.Numbered(spark, root, schemas.SEEN)
+
+    def kept(self, decoded: DataFrame, n: int) -> DataFrame:
+        """The messages of trigger ``n`` that count; writes the state for the next one."""
+        seen = self.seen.newest(before=n)
+        landed = F.unix_micros("landed_at")
+        fresh = (decoded.where(F.col("_id").isNotNull()).join(seen, "_id", "left")
+                 .where(F.col("last_t").isNull() | (landed > F.col("last_t") + F.lit(self.delay))).drop("last_t"))
         kept = scratch_table(dedup.first_copies(fresh, self.delay / 3600e6))
-        newest = kept.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-        state = (seen.unionByName(kept.select("_id", F.unix_micros("landed_at").alias("last_t")))
-                 .groupBy("_id").agg(F.max("last_t").alias("last_t")))
-        if newest is not None:
-            state = state.where(F.col("last_t") >= F.lit(newest - self.delay))
-        state.write.mode("overwrite").parquet(self.snaps.path(batch_id + 1))
+        newest = decoded.agg(F.max(landed)).first()[0]
+        state = seen.unionByName(kept.select("_id", landed.alias("last_t"))).groupBy("_id").agg(F.max("last_t").alias("last_t"))
+        self.seen.write(state if newest is None else state.where(F.col("last_t") >= F.lit(newest - self.delay)), n)
         return kept
 
 
-def dedup_boost_stream_job(spark: SparkSession, topic_path: str, store_path: str, root: str,
-                           trigger_seconds: int | None = None, max_files: int | None = None,
-                           delay_hours: float = POST_DEDUP_HOURS, options: dict | None = None) -> DataFrame:
-    """Additive boost counting each post once across batches; returns the final store."""
+def dedup_boost_stream(spark: SparkSession, topic: Topic, initial: DataFrame, root: str,
+                       delay_hours: float = POST_DEDUP_HOURS) -> StoreStream:
+    """Add post engagement to stored scores, counting each post once across batches."""
     seen = SeenPosts(spark, f"{root}/seen", delay_hours)
 
-    def apply(base: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        dec = messages.decode_posts(batch, keep=[*MSG_KEY, "landed_at"])
-        kept = seen.kept(dec, batch_id)
-        kept_batch = batch.join(kept.select(*MSG_KEY), MSG_KEY, "left_semi")
-        return post_batch_update(base, kept_batch)
-
-    opts = {**(options or {}), **({"maxFilesPerTrigger": str(max_files)} if max_files else {})}
-    snaps = run_store_stream(spark, message_stream(spark, topic_path, options=opts),
-                             store.scan(spark, store_path), root, apply, trigger_seconds, "post_dedup_boost",
-                             interval_seconds=POST_TRIGGER_SECONDS)
-    return snaps.read()
+    def apply(stored: DataFrame, msgs: DataFrame, n: int) -> DataFrame:
+        kept = seen.kept(messages.decode_posts(msgs, keep=[*MSG_KEY, "landed_at"]), n)
+        return post_changes(msgs.join(kept.select(*MSG_KEY), MSG_KEY, "left_semi"), _always(stored))
+
+    return StoreStream(spark, {POSTS: topic}, initial, root, apply, "boost once")
+
+
+def kept_posts(spark: SparkSession, topic: Topic, root: str, delay_hours: float = POST_DEDUP_HOURS) -> DataFrame:
+    """Take the posts topic from where the last run stopped; return all messages kept so far."""
+    seen, kept = SeenPosts(spark, f"{root}/seen", delay_hours), store.Numbered(spark, f"{root}/kept", schemas.KEPT_POSTS)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        decoded = scratch_table(messages.decode_posts(batch, keep=[*MSG_KEY, "landed_at"]))
+        kept.write(seen.kept(decoded, batch_id), batch_id)
+
+    (topic.stream(spark).writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return kept.read(*kept.committed())

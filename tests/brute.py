@@ -138,3 +138,52 @@ def headline_batches(msgs: list[dict], seconds: int = 10, cap: int = 500) -> dic
 def pick(rows: list[dict]) -> dict:
     return min(rows, key=lambda r: (-r["score"], r["source"].encode(), r["original_text"].encode(),
                                     r["text"].encode()))
+
+
+def landed_us(message: dict) -> int:
+    t = message["landed_at"]
+    return int(t.replace(microsecond=0).timestamp()) * 1_000_000 + t.microsecond
+
+
+def put_batch(store: dict, rows: list[dict]) -> None:
+    """Consolidate the cleaned rows of one headline batch, keep 350, clean them again and store them by id."""
+    out = sorted(consolidate(rows), key=lambda r: (-r["score"], r["_id"].encode(), r["source"].encode(), r["original_text"].encode()))
+    new = defaultdict(list)
+    for r in clean_rows([{"_id": r["_id"], "text": r["original_text"], "score": r["score"], "source": r["source"]} for r in out[:350]]):
+        new[r["_id"]].append(r)
+    for i, rs in new.items():
+        store[i] = {k: pick(rs)[k] for k in ("_id", "original_text", "text", "score", "source")}
+
+
+def best_matches(store: dict, rows: list[dict]) -> dict:
+    """post id -> (headline id, post score) for the cleaned rows of one post batch."""
+    best = {}
+    for p in rows:
+        for h in store.values():
+            if h["text"] is not None and above(p["text"], h["text"], 1, 4):
+                c = (-round(cosine(p["text"], h["text"]), 12), h["_id"].encode(), -p["score"], h["_id"], p["score"])
+                best[p["_id"]] = min(best.get(p["_id"], c), c)
+    return {i: c[3:] for i, c in best.items()}
+
+
+def add_batch(store: dict, rows: list[dict]) -> None:
+    for i, score in best_matches(store, rows).values():
+        if store[i]["score"] is not None:
+            store[i] = {**store[i], "score": store[i]["score"] + score}
+
+
+def run_live(store: list[dict], headlines: list[dict], posts: list[dict]) -> dict:
+    """The store after all batches of both topics, one after another."""
+    batches = defaultdict(list)
+    places = headline_batches([{**m, "landed_us": landed_us(m)} for m in headlines])
+    for m in headlines:
+        start, seq, _ = places[m["topic_partition"], m["msg_offset"]]
+        batches[start + 10_000_000, 0, seq].append({**decode(m["value"], ("_id", "text", "source")), "score": 1000})
+    for m in posts:
+        t = landed_us(m)
+        batches[t - t % 2_000_000 + 2_000_000, 1, 0].append(decode(m["value"], ("_id", "text", "source", "score")))
+    now = {r["_id"]: dict(r) for r in store}
+    for key in sorted(batches):
+        rows = clean_rows(batches[key], require_score=key[1] == 1)
+        (add_batch if key[1] else put_batch)(now, rows)
+    return now

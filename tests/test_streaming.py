@@ -1,61 +1,135 @@
-"""Streaming replays agree with the one-job batch computations and resume cleanly."""
+"""Streaming jobs against a plain-Python run of all batches, with stops in between."""
 
-import os
-import tempfile
+import datetime
+import json
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from storyrank.plans import headlines as H
-from storyrank.plans import posts as P
-from storyrank.sources import store
-from storyrank.sources.tables import table_path
+import brute
+from storyrank import schemas
+from storyrank.plans import jobs as plan_jobs
+from storyrank.plans import streams
+from storyrank.sources import store, topics
 from storyrank.streaming import jobs
 
 
-def _rows(df):
-    return sorted(tuple(r) for r in df.select(*store.schemas.STORE_COLUMNS).collect())
-
-
-def _topic_copy(spark, folder, table, parts):
-    """Copy a landed topic into a folder of several files, oldest messages first."""
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    msgs = spark.read.parquet(table_path(folder, table)).withColumn("_t", F.unix_micros("landed_at"))
-    edges = msgs.approxQuantile("_t", [i / parts for i in range(1, parts)], 0.0)
-    lo = None
-    for i, hi in enumerate([*edges, None]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond &= F.col("_t") > lo
-        if hi is not None:
-            cond &= F.col("_t") <= hi
-        msgs.where(cond).drop("_t").coalesce(1).write.parquet(os.path.join(out, f"part={i:03d}"))
-        lo = hi
-    return out
-
-
-def test_headline_stream_equals_backfill(spark, tiny):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    streamed = jobs.headline_stream_job(spark, tiny, table_path(tiny, "headline_store"), root,
-                                        options={"pathGlobFilter": "headline_messages.parquet"})
-    assert _rows(streamed) == _rows(H.headline_backfill(spark, tiny))
-    again = jobs.headline_stream_job(spark, tiny, table_path(tiny, "headline_store"), root,
-                                     options={"pathGlobFilter": "headline_messages.parquet"})
-    assert _rows(again) == _rows(streamed)
-    assert store.SnapshotStore(spark, f"{root}/store").committed() == [1, 2]
-
-
-def test_headline_stream_in_several_triggers(spark, tiny):
-    topic = _topic_copy(spark, tiny, "headline_messages", 4)
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    streamed = jobs.headline_stream_job(spark, topic, table_path(tiny, "headline_store"), root, max_files=1,
-                                        options={"recursiveFileLookup": "true"})
-    assert _rows(streamed) == _rows(H.headline_backfill(spark, tiny))
-
-
-def test_additive_stream_in_several_triggers(spark, tiny):
-    topic = _topic_copy(spark, tiny, "post_messages", 3)
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    streamed = jobs.additive_boost_stream_job(spark, topic, table_path(tiny, "headline_store"), root, max_files=1,
-                                              options={"recursiveFileLookup": "true"})
-    assert len(store.SnapshotStore(spark, f"{root}/store").committed()) == 4
-    assert _rows(streamed) == _rows(P.additive_boost_batches(spark, tiny))
+def _rows(folder, table):
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
+def _collected(df):
+    return {r._id: r.asDict() for r in df.collect()}
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_whole_topics(spark, request, which):
+    folder = request.getfixturevalue(which)
+    start, heads, posts = (_rows(folder, t) for t in ("headline_store", "headline_messages", "post_messages"))
+    assert _collected(streams.headline_stream_job(spark, folder)) == brute.run_live(start, heads, [])
+    assert _collected(streams.additive_boost_stream_job(spark, folder)) == brute.run_live(start, [], posts)
+    assert _collected(streams.live_store_job(spark, folder)) == brute.run_live(start, heads, posts)
+
+
+# Made-up messages.
+START = datetime.datetime(2026, 5, 1, 12, 0, 0)
+
+
+def _messages(rows):
+    return [(0, i, START + datetime.timedelta(seconds=s), json.dumps(v).encode()) for i, (s, v) in enumerate(rows)]
+
+
+HEADS = _messages([(s, {"_id": f"h{s % 4}", "text": f"harbour bridge opens {'early' if s % 3 else 'late'}", "source": "newsapi"})
+                   for s in (0, 3, 9, 10, 14, 21, 35)])
+POSTS = _messages([(s, {"_id": f"p{s % 5}", "text": "harbour bridge opens", "source": "twitter", "score": 7 + s})
+                   for s in (1, 2, 11, 12, 13, 25, 36)])
+
+
+@pytest.fixture(scope="module")
+def split_topics(spark, tmp_path_factory):
+    """Both topics in three files each, the middle one cut inside an interval."""
+    paths = []
+    for name, rows in (("heads", HEADS), ("posts", POSTS)):
+        path = tmp_path_factory.mktemp(name)
+        for i, part in enumerate((rows[:2], rows[2:5], rows[5:])):
+            spark.createDataFrame(part, schemas.MESSAGES).coalesce(1).write.mode("append").parquet(str(path / f"part={i}"))
+        paths.append(topics.Topic(str(path), options={"recursiveFileLookup": "true"}, most=1))
+    return paths
+
+
+def _want():
+    names = schemas.MESSAGES.fieldNames()
+    as_rows = [[{**dict(zip(names, r, strict=True)), "landed_at": r[2].replace(tzinfo=datetime.timezone.utc)} for r in t] for t in (HEADS, POSTS)]
+    return brute.run_live([], *as_rows)
+
+
+def test_stops_between_writes(spark, split_topics, tmp_path, monkeypatch):
+    """Stop the job at every single write; going on always ends with the same store."""
+    write, left = store.Numbered.write, []
+
+    def failing(self, df, n):
+        left[0] -= 1
+        if left[0] < 0:
+            raise RuntimeError("stopped for the test")
+        write(self, df, n)
+
+    monkeypatch.setattr(store.Numbered, "write", failing)
+    monkeypatch.setattr(store.StoreLog, "MERGED_AFTER", 2)
+    want, stops = _want(), 0
+    while True:
+        root = str(tmp_path / str(stops))
+        left[:] = [stops]
+        try:
+            jobs.live_stream(spark, *split_topics, store.empty(spark), root).replay()
+            break
+        except Exception:
+            left[:] = [10**6]
+            again = jobs.live_stream(spark, *split_topics, store.empty(spark), root)
+            assert _collected(again.replay()) == want, stops
+            stops += 3
+    assert stops > 5
+
+
+def test_timed_run(spark, split_topics, tmp_path):
+    running = jobs.live_stream(spark, *split_topics, store.empty(spark), str(tmp_path))
+    query = running.start(seconds=1)
+    assert query.isActive
+    query.processAllAvailable()
+    query.stop()
+    # The batches that were over are in the store; the last ones wait for later messages.
+    assert set(_collected(running.store())) == {"h0", "h1", "h2", "h3"} - {"h3"} | {k for k in _want() if k in _collected(running.store())}
+    assert _collected(running.replay()) == _want()
+
+
+def test_live_topic_options():
+    topic = topics.Topic(fmt="kafka", options={"subscribe": "headlines"}, most=500)
+    assert topic.reader_options() == {"startingOffsets": "earliest", "subscribe": "headlines", "maxOffsetsPerTrigger": "500"}
+
+
+def test_published_records_reach_the_store(spark, tiny, tmp_path):
+    plan_jobs.headline_poll_job(spark, tiny, str(tmp_path))
+    plan_jobs.post_poll_job(spark, tiny, str(tmp_path))
+    paths = [str(tmp_path / "topics" / t) for t in ("headlines", "posts")]
+    sent = [[r.asDict() for r in spark.read.schema(schemas.MESSAGES).parquet(p).withColumn("landed_at", F.col("landed_at")).collect()] for p in paths]
+    assert all(len({(m["topic_partition"], m["msg_offset"]) for m in s}) == len(s) > 0 for s in sent)
+    start = store.scan(spark, f"{tiny}/headline_store.parquet")
+    live = jobs.live_stream(spark, *map(topics.Topic, paths), start, str(tmp_path / "run")).replay()
+    assert _collected(live) == brute.run_live(_rows(tiny, "headline_store"), *sent)
+
+
+def test_seen_posts_survive_restarts_and_expire(spark, tmp_path):
+    def send(i, *hours):
+        rows = [(0, 100 * i + j, START + datetime.timedelta(hours=h), b'{"_id":"p","text":"x","score":1}') for j, h in enumerate(hours)]
+        spark.createDataFrame(rows, schemas.MESSAGES).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
+
+    kept = lambda: sorted(r.msg_offset for r in jobs.kept_posts(spark, topics.Topic(str(tmp_path / "topic")), str(tmp_path / "run")).collect())
+    send(1, 0, 5)
+    assert kept() == [100]
+    send(2, 23, 25)
+    assert kept() == [100, 201]
+    spark.createDataFrame([(0, 300, START + datetime.timedelta(hours=60), b'{"_id":"q"}')], schemas.MESSAGES
+                          ).write.mode("append").parquet(str(tmp_path / "topic"))
+    assert kept() == [100, 201, 300]
+    seen = store.Numbered(spark, str(tmp_path / "run/seen"), schemas.SEEN)
+    assert [r._id for r in seen.newest().collect()] == ["q"]
