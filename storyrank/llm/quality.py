@@ -116,7 +116,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep
     return map_texts(docs, lambda texts: [model.scores(texts)], "score double", text, keep)
 
 
-def fitted(spark: SparkSession, folder: str, sample: int = 4_000) -> QualityModel:
+def fitted(spark: SparkSession, folder: str, sample: int = 2_000) -> QualityModel:
     """A model fitted on at most ``sample`` labelled documents of ``folder``, none of them held out."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
     known = labels.where(~held_out()).select("doc_id", F.col("quality").cast("int").alias("label"))
