@@ -187,3 +187,11 @@ def run_live(store: list[dict], headlines: list[dict], posts: list[dict]) -> dic
         rows = clean_rows(batches[key], require_score=key[1] == 1)
         (add_batch if key[1] else put_batch)(now, rows)
     return now
+
+
+def is_object(value: bytes) -> bool:
+    """Whether a message value is one complete JSON object."""
+    try:
+        return isinstance(json.loads(value.decode("utf-8", "replace")), dict)
+    except ValueError:
+        return False
