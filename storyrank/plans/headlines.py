@@ -233,20 +233,3 @@ def store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The store after upserting the cleaned rows of every headline message by id."""
     new = store.pick_one_per_id(cleaned(spark, folder))
     return store.upsert(store_scan(spark, folder), new)
-
-
-def batch_store_rows(capped: DataFrame, bk: list[str]) -> DataFrame:
-    """Capped consolidated rows cleaned again, as store rows of each batch."""
-    return C.reclean(capped, bk)
-
-
-def headline_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Final store after replaying every headline batch in order, computed in one job.
-
-    Per batch the capped, re-cleaned rows are reduced to one row per id; the
-    fold of upserts over the batches is then "the last batch that wrote an id
-    wins", one aggregation over all batches.
-    """
-    capped = C.cap(consolidated(spark, folder), BK, BATCH_CAP)
-    new = store.latest_per_id(batch_store_rows(capped, BK), BK)
-    return store.upsert(store_scan(spark, folder), new)

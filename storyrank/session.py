@@ -7,7 +7,10 @@ cluster points at shared storage.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,11 +58,33 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/storyrank/{job}/{uuid.uuid4().hex}"
 
 
+_open_blocks = threading.local()
+
+
 def scratch_table(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet below the checkpoint folder and return it read back."""
-    path = run_folder(df.sparkSession, "scratch")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as Parquet below the checkpoint folder and return it read back.
+
+    The table stays for the results that read it, unless it is made in a
+    ``temporary_tables`` block.
+    """
+    blocks = getattr(_open_blocks, "made", [])
+    scratch = Scratch(df.sparkSession, "scratch")
+    table = scratch.table(df)
+    if blocks:
+        blocks[-1].append((scratch, table))
+    return table
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Drop the scratch tables that are made in this block at its end, when its results are written."""
+    blocks = _open_blocks.made = [*getattr(_open_blocks, "made", []), []]
+    try:
+        yield
+    finally:
+        _open_blocks.made = blocks[:-1]
+        for scratch, table in blocks[-1]:
+            scratch.drop(table)
 
 
 class Scratch:

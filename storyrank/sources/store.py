@@ -42,14 +42,6 @@ def pick_one_per_id(rows: DataFrame, group: list[str] | None = None) -> DataFram
                        F.col("_k.source").alias("source"))
 
 
-def latest_per_id(rows: DataFrame, bk: list[str]) -> DataFrame:
-    """Fold of per-batch upserts: the pick of the last batch (in ``bk`` order) that wrote each _id."""
-    per_batch = pick_one_per_id(rows, bk)
-    last = per_batch.groupBy("_id").agg(
-        F.max(F.struct(*bk, "original_text", "text", "score", "source")).alias("_k"))
-    return last.select("_id", *[F.col(f"_k.{c}").alias(c) for c in schemas.STORE_COLUMNS[1:]])
-
-
 def upsert(store: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Replace stored rows by id; ``new_rows`` must hold one row per _id."""
     kept = store.join(new_rows.select("_id"), "_id", "left_anti")

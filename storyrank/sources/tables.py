@@ -12,15 +12,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it has fewer partitions than cores.
+    """Deal the rows of ``df`` out to as many partitions as ``spark.storyrank.scanPartitions`` says.
 
-    A landed table written as one large row group scans as one task; the
-    cleaning and hashing that follow are CPU-bound, so such an input is spread
-    first.  A table already split into at least as many partitions as there
-    are cores is returned unchanged.
+    Spark can't split a table that was written as one row group, and cleaning its
+    texts is work for the processor.  Whoever knows such tables sets the number;
+    without it nothing is moved.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    partitions = df.sparkSession.conf.get("spark.storyrank.scanPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -23,8 +23,9 @@ from storyrank import schemas
 from storyrank.config import BATCH_CAP, HEADLINE_MAX_PER_BATCH, HEADLINE_TRIGGER_SECONDS, POST_DEDUP_HOURS, \
     POST_TRIGGER_SECONDS
 from storyrank.operators import batching, boost, cleaning, consolidate as C, dedup
-from storyrank.session import scratch_table
+from storyrank.session import scratch_table, temporary_tables
 from storyrank.sources import messages, store
+from storyrank.sources.tables import spread
 from storyrank.sources.topics import Topic
 
 MSG_KEY = ["topic_partition", "msg_offset"]
@@ -96,8 +97,11 @@ class StoreStream:
         return found
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        n = batch_id + 1
-        msgs = scratch_table(self.waiting.newest(before=n).unionByName(batch.select(*schemas.TOPIC_MESSAGES.fieldNames())))
+        with temporary_tables():
+            self._take(batch, batch_id + 1)
+
+    def _take(self, batch: DataFrame, n: int) -> None:
+        msgs = scratch_table(self.waiting.newest(before=n).unionByName(spread(batch.select(*schemas.TOPIC_MESSAGES.fieldNames()))))
         newest = msgs.agg(F.max("landed_at")).first()[0]
         end = F.when(F.col("topic") == HEADLINES, batch_end(HEADLINES)).otherwise(batch_end(POSTS))
         over = F.coalesce(end <= F.lit(newest).cast("timestamp"), F.lit(False))
@@ -109,7 +113,8 @@ class StoreStream:
         numbers = self.waiting.committed()
         if numbers and not (rest := self.waiting.read(numbers[-1])).isEmpty():
             n = numbers[-1] + 1
-            self.log.write(self.apply(self.log.read(before=n), rest, n), n)
+            with temporary_tables():
+                self.log.write(self.apply(self.log.read(before=n), rest, n), n)
             self.waiting.write(rest.limit(0), n)
 
     def _writer(self):
@@ -196,8 +201,9 @@ def kept_posts(spark: SparkSession, topic: Topic, root: str, delay_hours: float
     seen, kept = SeenPosts(spark, f"{root}/seen", delay_hours), store.Numbered(spark, f"{root}/kept", schemas.KEPT_POSTS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = scratch_table(messages.decode_posts(batch, keep=[*MSG_KEY, "landed_at"]))
-        kept.write(seen.kept(decoded, batch_id), batch_id)
+        with temporary_tables():
+            decoded = scratch_table(messages.decode_posts(spread(batch), keep=[*MSG_KEY, "landed_at"]))
+            kept.write(seen.kept(decoded, batch_id), batch_id)
 
     (topic.stream(spark).writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())

@@ -79,7 +79,7 @@ def test_worked_example(spark):
 
     from storyrank.sources import store as S
     capped = C.cap(C.as_output(out, ["b"]), ["b"])
-    st = C.materialize(S.upsert(S.empty(spark), S.latest_per_id(C.reclean(capped, ["b"]), ["b"])))
+    st = C.materialize(S.upsert(S.empty(spark), S.pick_one_per_id(C.reclean(capped, ["b"]))))
     assert sorted((r._id, r.score) for r in st.collect()) == [
         ("i1", 3000), ("i2", 1000), ("i3", 1000), ("n2", 2000), ("w3", 1000)]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import brute
 from storyrank.plans import headlines as H
+from storyrank.plans import streams
 
 
 def _messages(folder):
@@ -100,7 +101,7 @@ def test_batch_cap_and_backfill(spark, case):
             p = brute.pick(rs)
             store[i] = {"_id": i, "original_text": p["original_text"], "text": p["text"], "score": p["score"],
                         "source": p["source"]}
-    got = {r._id: r.asDict() for r in H.headline_backfill(spark, folder).collect()}
+    got = {r._id: r.asDict() for r in streams.headline_backfill_job(spark, folder).collect()}
     assert got == store
 
 
