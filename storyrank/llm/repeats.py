@@ -10,7 +10,6 @@ where a suffix array and the common prefixes of its neighbours tell which string
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
