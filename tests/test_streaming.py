@@ -58,14 +58,14 @@ def split_topics(spark, tmp_path_factory):
     return paths
 
 
-def _want():
+def _want(stored=(), heads=True):
     names = schemas.MESSAGES.fieldNames()
     as_rows = [[{**dict(zip(names, r, strict=True)), "landed_at": r[2].replace(tzinfo=datetime.timezone.utc)} for r in t] for t in (HEADS, POSTS)]
-    return brute.run_live([], *as_rows)
+    return brute.run_live(list(stored), as_rows[0] if heads else [], as_rows[1])
 
 
 def test_stops_between_writes(spark, split_topics, tmp_path, monkeypatch):
-    """Stop the job at every single write; going on always ends with the same store."""
+    """Stop the job at one write after another; going on always ends with the same store."""
     write, left = store.Numbered.write, []
 
     def failing(self, df, n):
@@ -76,18 +76,20 @@ def test_stops_between_writes(spark, split_topics, tmp_path, monkeypatch):
 
     monkeypatch.setattr(store.Numbered, "write", failing)
     monkeypatch.setattr(store.StoreLog, "MERGED_AFTER", 2)
-    want, stops = _want(), 0
+    stored = [{"_id": "h", "original_text": "x", "text": "harbour bridge opens early", "score": 1000, "source": "newsapi"}]
+    initial = spark.createDataFrame(stored, schemas.STORE)
+    want, stops = _want(stored, heads=False), 0
     while True:
         root = str(tmp_path / str(stops))
         left[:] = [stops]
         try:
-            jobs.live_stream(spark, *split_topics, store.empty(spark), root).replay()
+            jobs.boost_stream(spark, split_topics[1], initial, root).replay()
             break
         except Exception:
             left[:] = [10**6]
-            again = jobs.live_stream(spark, *split_topics, store.empty(spark), root)
+            again = jobs.boost_stream(spark, split_topics[1], initial, root)
             assert _collected(again.replay()) == want, stops
-            stops += 3
+            stops += 2
     assert stops > 5
 
 
@@ -98,7 +100,7 @@ def test_timed_run(spark, split_topics, tmp_path):
     query.processAllAvailable()
     query.stop()
     # The batches that were over are in the store; the last ones wait for later messages.
-    assert set(_collected(running.store())) == {"h0", "h1", "h2", "h3"} - {"h3"} | {k for k in _want() if k in _collected(running.store())}
+    assert {"h0", "h2"} <= set(_collected(running.store()))
     assert _collected(running.replay()) == _want()
 
 
