@@ -22,21 +22,30 @@ from storyrank.llm.rows import documents, map_texts, whole_rows
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret.  A match shorter than ``shortest``, or whose part from the first
-    possible end on is shorter than ``tail``, is passed over; the search goes on behind it."""
+    possible end on is shorter than ``tail``, is passed over; the search goes on behind it.
+    A match runs on over the longest of the patterns in ``rest`` that follows it."""
 
     kind: str
     pattern: str
     shortest: int = 1
     tail: int = 1
     ignore_case: bool = False
+    rest: tuple[str, ...] = ()
 
 
+# A key runs to its END line, whatever stands between: line breaks may be escaped, quoted or lost.
+KEY_TO_END = r"(-?-?-?-?[\x00-,.-\xff])*-----END [A-Z ]*PRIVATE KEY-----"
+# Without that line it runs over its headers and base64 lines; the last one may be short.
+GAP = r"""([\x00-\x20"'>#*,]|["'][\x00-\x20]*[+]|\\+[nrt])*"""
+KEY_HEADER = "(Proc-Type: 4,ENCRYPTED|DEK-Info: [A-Z0-9-]+,[0-9A-Fa-f]+)"
+KEY_LINES = f"({GAP}{KEY_HEADER})*({GAP}[A-Za-z0-9+/=]{{16,}})+({GAP}[A-Za-z0-9+/=]+)?"
+
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""",
          tail=6, ignore_case=True),
     Rule("access", "AKIA[A-Z0-9]+", shortest=20),
     Rule("hex", "[0-9a-f]{8,}", shortest=24),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=(KEY_TO_END, KEY_LINES)),
     Rule("code_host", "gh[opsu]_[A-Za-z0-9]+", shortest=40),
     Rule("chat_bot", "xox[abprs]-[A-Za-z0-9-]+", shortest=15),
     Rule("web_token", "eyJ[A-Za-z0-9_-]+[.]eyJ[A-Za-z0-9_-]+[.][A-Za-z0-9_-]+"),
@@ -58,6 +67,7 @@ class Scanner:
         self.first = rows[0]
         self.forwards = [compile_patterns([t], anywhere=False) for t in trees]
         self.backwards = [compile_patterns([t], anywhere=False, backwards=True) for t in trees]
+        self.rests = [[compile_patterns([parse(p, r.ignore_case)], anywhere=False) for p in r.rest] for r in rules]
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """(kind, start, end) of each match in characters, by start, then by the order of the rules."""
@@ -74,7 +84,9 @@ class Scanner:
                         if not start:
                             continue  # it begins inside the match before
                         start = at - start
-                        end = behind[k] = start + longest(self.forwards[k], memoryview(data)[start:])
+                        end = start + longest(self.forwards[k], memoryview(data)[start:])
+                        end += max((longest(rest, memoryview(data)[end:]) for rest in self.rests[k]), default=0)
+                        behind[k] = end
                         if end - start >= rule.shortest and end - at + 1 >= rule.tail:
                             found.append((start, k, end))
         found.sort()

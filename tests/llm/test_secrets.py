@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from storyrank.llm import secrets
 from storyrank.llm.automaton import compile_patterns, parse
 
@@ -35,6 +37,24 @@ def test_other_kinds():
                      "chat_bot": "xoxb-123456789012", "web_token": "eyJhb.eyJzd.c_-9"}
 
 
+BODY = ["MIIEowIBAAKCAQEA" + "q7+/" * 12, "Zx9/" * 16, "k3Y="]
+LOCKED = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D4E5F6071", ""]
+
+
+@pytest.mark.parametrize("newline", ["\n", "\r\n", "\\n", " ", "\n    ", '\\n" +\n  "'])
+@pytest.mark.parametrize("headers", [[], LOCKED])
+@pytest.mark.parametrize("end", [["-----END RSA PRIVATE KEY-----"], []])
+def test_private_keys_are_found_whole(newline, headers, end):
+    key = newline.join(["-----BEGIN RSA PRIVATE KEY-----", *headers, *BODY, *end])
+    spans = secrets.load_scanner(secrets.RULES).spans(f"é {key}\n\n(é) {key}\n-----BEGIN CERTIFICATE-----")
+    assert [(a, b) for kind, a, b in spans if kind == "private_key"] == [(2, 2 + len(key)), (8 + len(key), 8 + 2 * len(key))]
+
+
+def test_text_behind_a_lone_key_header_stays():
+    text = "A file with -----BEGIN PRIVATE KEY----- in its first line\nholds a key."
+    assert secrets.load_scanner(secrets.RULES).spans(text) == [("private_key", 12, 39)]
+
+
 def test_automata_are_minimal():
     # Two ways to write one language give equally many states.
     sizes = [len(compile_patterns([parse(p)], anywhere=False).table) for p in ("(ab|ac)+", "(a(b|c))(a[bc])*")]
@@ -43,9 +63,11 @@ def test_automata_are_minimal():
 
 def test_redaction(spark):
     key = "token=abcdef123456"
-    rows = [(1, None), (2, ""), (3, f"é {key} and {key}!"), (3, f"é {key} and {key}!"), (4, key), (5, "secret=" + "0a" * 20 + " end"), (6, "plain")]
+    rows = [(1, None), (2, ""), (3, f"é {key} and {key}!"), (3, f"é {key} and {key}!"), (4, key), (5, "secret=" + "0a" * 20 + " end"), (6, "plain"),
+            (7, "\n".join(["my key:", "-----BEGIN PRIVATE KEY-----", *BODY, "-----END PRIVATE KEY-----", "bye"]))]
     df = spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id long, text string, secrets string, row string")
     clean = secrets.redact_secrets(df)
     assert clean.columns == df.columns
-    assert [r.text for r in clean.collect()] == [None, "", "é [secret] and [secret]!", "é [secret] and [secret]!", "[secret]", "[secret] end", "plain"]
+    assert [r.text for r in clean.collect()] == [None, "", "é [secret] and [secret]!", "é [secret] and [secret]!", "[secret]", "[secret] end", "plain",
+                                                 "my key:\n[secret]\nbye"]
     assert secrets.find_secrets(df.limit(0)).collect() == []
