@@ -9,7 +9,10 @@ against the tool's JSON Schema, and each call is written as canonical JSON.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from fractions import Fraction
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +23,11 @@ from storyrank.session import Scratch
 NUMBER = (int, float)
 TYPES = {"string": str, "object": dict, "array": list, "number": NUMBER, "integer": int, "boolean": bool, "null": type(None)}
 ID = ["conv_id", "call_id"]
+#: Schema keywords that only describe.
+NOTES = {"$schema", "$id", "$comment", "$defs", "definitions", "title", "description", "default", "examples", "format",
+         "deprecated", "readOnly", "writeOnly"}
+#: Keywords that ``first_problem`` follows into values or other schemas.
+NESTED = {"type", "enum", "const", "$ref", "allOf", "anyOf", "oneOf", "not", "required", "properties", "additionalProperties", "items"}
 
 
 def canonical(value: object) -> str:
@@ -40,28 +48,108 @@ def read_json(text: str) -> object:
     return json.loads(text, object_pairs_hook=unique, parse_constant=constant)
 
 
-def first_problem(schema: dict, value: object, path: str = "arguments") -> str | None:
-    """Where ``value`` first breaks ``schema``: type, enum, required, properties,
-    additionalProperties and items are checked, other rules are not."""
-    if (kind := schema.get("type")) in TYPES:
-        if not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("number", "integer"):
-            return f"{path} is not of type {kind}"
-    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
-        return f"{path} is not one of the allowed values"
+def has_type(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
+def comparable(value: object) -> str:
+    """Equal for values that JSON Schema takes as equal, such as 1 and 1.0."""
+    def whole(v: object) -> object:
+        if isinstance(v, dict):
+            return {k: whole(x) for k, x in v.items()}
+        if isinstance(v, list):
+            return [whole(x) for x in v]
+        return int(v) if isinstance(v, float) and v.is_integer() else v
+
+    return canonical(whole(value))
+
+
+def matches(pattern: str, text: str) -> bool:
+    """Whether ``pattern`` occurs in ``text``; ``$`` is the very end, as in JavaScript."""
+    pattern = re.sub(r"(\\.|\[(?:\\.|[^\]\\])*\])|\$", lambda m: m[1] or r"\Z", pattern, flags=re.DOTALL)
+    return re.search(pattern, text, re.ASCII) is not None
+
+
+def exact(number: float) -> Fraction:
+    return Fraction(str(number))
+
+
+#: Limits: the type of value they hold for, the test, and what is wrong otherwise.
+LIMITS: dict[str, tuple[str, Callable, str]] = {
+    "minimum": ("number", lambda v, x: v >= x, "is less than"),
+    "maximum": ("number", lambda v, x: v <= x, "is more than"),
+    "exclusiveMinimum": ("number", lambda v, x: v > x, "is not more than"),
+    "exclusiveMaximum": ("number", lambda v, x: v < x, "is not less than"),
+    "multipleOf": ("number", lambda v, x: exact(v) % exact(x) == 0, "is not a multiple of"),
+    "minLength": ("string", lambda v, x: len(v) >= x, "is shorter than"),
+    "maxLength": ("string", lambda v, x: len(v) <= x, "is longer than"),
+    "pattern": ("string", lambda v, x: matches(x, v), "does not match"),
+    "minItems": ("array", lambda v, x: len(v) >= x, "has fewer items than"),
+    "maxItems": ("array", lambda v, x: len(v) <= x, "has more items than"),
+    "uniqueItems": ("array", lambda v, x: not x or len(set(map(comparable, v))) == len(v), "repeats an item, uniqueItems is"),
+    "minProperties": ("object", lambda v, x: len(v) >= x, "has fewer names than"),
+    "maxProperties": ("object", lambda v, x: len(v) <= x, "has more names than"),
+}
+
+
+def referred(root: object, ref: str) -> object:
+    """The part of the schema ``root`` that ``ref`` (such as ``#/$defs/city``) points to."""
+    if ref != "#" and not ref.startswith("#/"):
+        raise ValueError(f"$ref {ref} is not supported")
+    for step in unquote(ref).split("/")[1:]:
+        step = step.replace("~1", "/").replace("~0", "~")
+        root = root[int(step)] if isinstance(root, list) else root[step]
+    return root
+
+
+def first_problem(schema: dict | bool, value: object, path: str = "arguments", root: dict | bool | None = None) -> str | None:
+    """Where ``value`` first breaks ``schema``, a part of ``root``.
+
+    A keyword that isn't known here is an error, as the value can't be called valid then.
+    """
+    root = schema if root is None else root
+    if isinstance(schema, bool):
+        return None if schema else f"{path} is not allowed"
+    if unknown := sorted(schema.keys() - NOTES - NESTED - LIMITS.keys()):
+        raise ValueError(f"{unknown[0]} is not supported")
+
+    def problem_in(part: dict | bool, inner: object = value, at: str = path) -> str | None:
+        return first_problem(part, inner, at, root)
+
+    if "type" in schema:
+        kinds = schema["type"] if isinstance(schema["type"], list) else [schema["type"]]
+        if not any([has_type(value, k) for k in kinds]):
+            return f"{path} is not of type {' or '.join(kinds)}"
+    for allowed in (schema.get("enum"), [schema["const"]] if "const" in schema else None):
+        if allowed is not None and comparable(value) not in map(comparable, allowed):
+            return f"{path} is not one of the allowed values"
+    for name, (kind, holds, wrong) in LIMITS.items():
+        if name in schema and has_type(value, kind) and not holds(value, schema[name]):
+            return f"{path} {wrong} {schema[name]}"
+    for part in [*([referred(root, schema["$ref"])] if "$ref" in schema else []), *schema.get("allOf", [])]:
+        if problem := problem_in(part):
+            return problem
+    if "anyOf" in schema and all(problem_in(p) for p in schema["anyOf"]):
+        return f"{path} fits none of anyOf"
+    if "oneOf" in schema and (fit := [problem_in(p) for p in schema["oneOf"]].count(None)) != 1:
+        return f"{path} fits {fit} of oneOf"
+    if "not" in schema and problem_in(schema["not"]) is None:
+        return f"{path} fits what it must not"
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name in schema.get("required", []):
             if name not in value:
                 return f"{path}.{name} is missing"
         for name, part in sorted(value.items()):
-            if name in known:
-                if problem := first_problem(known[name], part, f"{path}.{name}"):
-                    return problem
-            elif schema.get("additionalProperties") is False:
+            if name not in known and others is False:
                 return f"{path}.{name} is not known"
+            if problem := problem_in(known.get(name, others), part, f"{path}.{name}"):
+                return problem
     if isinstance(value, list) and "items" in schema:
         for i, part in enumerate(value):
-            if problem := first_problem(schema["items"], part, f"{path}[{i}]"):
+            if problem := problem_in(schema["items"], part, f"{path}[{i}]"):
                 return problem
     return None
 
@@ -81,9 +169,11 @@ def written(call_id: str, name: str | None, arguments: str | None, schema: str |
         message.encode()  # escapes can make text that UTF-8 has no bytes for
     except (ValueError, RecursionError):
         return "arguments are not JSON", None
-    if problem := first_problem(rules, value):
-        return problem, None
-    return None, message
+    try:
+        problem = first_problem(rules, value)
+    except (ArithmeticError, AttributeError, LookupError, RecursionError, TypeError, ValueError, re.error) as e:
+        return f"schema can't be used: {type(e).__name__}: {e}", None
+    return problem, None if problem else message
 
 
 def write_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
