@@ -25,12 +25,12 @@ def whole_rows(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("text"))
 
 
-def parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+def parts(batch: pa.RecordBatch, column: int, most_rows: int = ROWS_AT_ONCE, most_bytes: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` with few rows and few bytes in the text ``column``."""
     sizes = pc.binary_length(batch.column(column)).to_pylist()
     start = held = 0
     for i, size in enumerate(sizes):
-        if i > start and (i - start == ROWS_AT_ONCE or held + (size or 0) > BYTES_AT_ONCE):
+        if i > start and (i - start == most_rows or held + (size or 0) > most_bytes):
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += size or 0
