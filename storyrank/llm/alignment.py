@@ -27,11 +27,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from storyrank.llm.pieces import PieceCodec
 from storyrank.llm.rows import documents, parts
-from storyrank.llm.tokens import encode, load_encoding
+from storyrank.llm.tokens import CHUNK_CHARS, encode, load_encoding
 from storyrank.session import Scratch
 
-#: Rows and bytes of text in a block; a longer text is a block of its own.
-BLOCK_ROWS, BLOCK_BYTES = 4096, 1 << 22
+#: Rows that are aligned at once, and links after which a block ends.
+ROWS, BLOCK_LINKS = 2048, 6_000_000
 
 
 class TokenizerPair:
@@ -45,25 +45,33 @@ class TokenizerPair:
         pieces = self.b.model
         self.piece_bytes = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode()
                             for i, p in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))]
+        self.b_sizes = np.array(list(map(len, self.piece_bytes)))
+        self.a_sizes = np.zeros(max(known._mergeable_ranks.values()) + 1, np.int64)
+        for token, i in known._mergeable_ranks.items():
+            self.a_sizes[i] = len(token)
         # The text of each id in a group, by what follows it: another id of its side, or the end of the side.
-        sizes = max(known._mergeable_ranks.values()) + 1, len(self.piece_bytes)
-        self.written = [f"{i}{end}" for n, last in zip(sizes, "|;", strict=True) for i in range(n) for end in (",", last)]
-        self.second = 2 * sizes[0]
-
-    def tokens(self, texts: Sequence[str | None]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each text the ids of both sides and the bytes of each id; none where the sides' bytes aren't space and text."""
-        none = (np.zeros(0, np.int64),) * 4
+        self.written = [f"{i}{end}" for sizes, last in ((self.a_sizes, "|"), (self.b_sizes, ";"))
+                        for i in range(len(sizes)) for end in (",", last)]
+
+    def spelled(self, text: str, b: np.ndarray) -> bool:
+        """Whether the pieces ``b`` spell out a space and ``text``; byte-level tokens always do."""
+        if self.b.by_word and "▁" not in text:  # such a model changes nothing but spaces
+            return True
+        return b"".join(map(self.piece_bytes.__getitem__, b.tolist())) == (" " + text).encode()
+
+    def tokens(self, texts: Sequence[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ids of both sides; none where their bytes aren't space and text."""
+        none = (np.zeros(0, np.int64),) * 2
         filled = [t or "" for t in texts]
         found = []
         for text, (b, _, _) in zip(filled, self.b.encode(filled), strict=True):
-            a = encode(self.a, " " + text) if text else []
-            b = b[:-1].tolist()  # without the end id
-            a_bytes, b_bytes = self.a.decode_tokens_bytes(a), list(map(self.piece_bytes.__getitem__, b))
-            whole = (" " + text).encode()
-            if text and b"".join(a_bytes) == whole == b"".join(b_bytes):
-                found.append(tuple(np.fromiter(x, np.int64) for x in (a, b, map(len, a_bytes), map(len, b_bytes))))
-            else:
+            b = b[:-1]  # without the end id
+            if not text or not self.spelled(text, b):
                 found.append(none)
+            elif len(text) < CHUNK_CHARS:
+                found.append((self.a.encode_to_numpy(" " + text), b))
+            else:
+                found.append((np.array(encode(self.a, " " + text)), b))
         return found
 
 
@@ -72,14 +80,16 @@ def load_pair(vocabulary: str, model: str) -> TokenizerPair:
     return TokenizerPair(vocabulary, model)
 
 
-def side(ids: list[np.ndarray], lengths: list[np.ndarray]) -> pd.DataFrame:
+def side(ids: list[np.ndarray], sizes: np.ndarray) -> pd.DataFrame:
     """The tokens of one side in all documents of a batch, each with its document and its first and last byte.
 
     Documents follow each other, so that tokens are in order over the whole batch.
     """
-    stops = np.cumsum(np.concatenate(lengths))
-    return pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), [len(i) for i in ids]), "id": np.concatenate(ids),
-                         "start": stops - np.concatenate(lengths), "stop": stops, "place": np.arange(len(stops))})
+    every = np.concatenate(ids).astype(np.int64)
+    widths = sizes[every]
+    stops = np.cumsum(widths)
+    return pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), list(map(len, ids))), "id": every,
+                         "start": stops - widths, "stop": stops, "place": np.arange(len(stops))})
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -118,27 +128,23 @@ def grouped(a: pd.DataFrame, b: pd.DataFrame, docs: int) -> tuple[np.ndarray, li
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
-def align_block(pair: TokenizerPair, texts: Sequence[str | None]) -> tuple[dict[str, Sequence], np.ndarray, list[np.ndarray], np.ndarray]:
-    """The columns of COUNTS, the distinct id pairs of a block (a * 2**32 + b), and for each
-    document the places of its links in them; last, how often each pair is linked."""
+def align_texts(pair: TokenizerPair, texts: Sequence[str | None]) -> tuple[dict[str, Sequence], np.ndarray]:
+    """The columns of COUNTS, and the id pairs of all links (a * 2**32 + b), document by document."""
     found = pair.tokens(texts)
-    a, b = (side([f[i] for f in found], [f[i + 2] for f in found]) for i in (0, 1))
+    a, b = (side([f[i] for f in found], sizes) for i, sizes in enumerate((pair.a_sizes, pair.b_sizes)))
     in_a, in_b = overlaps(a, b)
     links = a["id"].to_numpy()[in_a] << 32 | b["id"].to_numpy()[in_b]
-    pairs, places, counts = np.unique(links, return_inverse=True, return_counts=True)
     owner = a["doc"].to_numpy()[in_a]
-    n_links = np.bincount(owner, minlength=len(texts))
-    by_doc = np.split(places[np.argsort(owner, kind="stable")], np.cumsum(n_links)[:-1])
 
     n_groups, (codes, order), ends = grouped(a, b, len(texts))
-    codes = np.concatenate([codes[0], codes[1] + pair.second])[order].tolist()
+    codes = np.concatenate([codes[0], codes[1] + 2 * len(pair.a_sizes)])[order].tolist()
     digests = []
     for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
         text = "".join(map(pair.written.__getitem__, codes[begin:end]))[:-1]
         digests.append(sha256(text.encode()).hexdigest() if text else "")
-    columns = {"n_a": np.bincount(a["doc"], minlength=len(texts)), "n_b": np.bincount(b["doc"], minlength=len(texts)),
-               "n_groups": n_groups, "n_links": n_links, "groups_sha256": digests}
-    return columns, pairs, by_doc, counts
+    n_a, n_b, n_links = (np.bincount(x, minlength=len(texts)) for x in (a["doc"], b["doc"], owner))
+    columns = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "groups_sha256": digests}
+    return columns, links[np.argsort(owner, kind="stable")]
 
 
 def align_tokens(docs: DataFrame, vocabulary: str, model: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -157,56 +163,56 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str, text: str = "text
     if clash := set(keep) & {*made.names, "n_best", "count_sum", "links"}:
         raise ValueError(f"columns to keep clash with computed ones: {sorted(clash)}")
     frame = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias("text to align"))
-    row = T.StructType([*(frame.schema[c] for c in keep), *made.fields, T.StructField("links", T.ArrayType(T.IntegerType()))])
-    block = T.StructType([T.StructField("block", T.StringType()), T.StructField("docs", T.ArrayType(row)),
-                          *T._parse_datatype_string("pairs array<struct<a:int,b:int,n:long>>").fields])
-    arrow = to_arrow_schema(block)
-    sizes = BLOCK_ROWS, BLOCK_BYTES
+    row = T.StructType([*(frame.schema[c] for c in keep), *made.fields])
+    # A link is the place of its id pair in ``pairs``.
+    block = T.StructType([T.StructField("block", T.LongType()), T.StructField("docs", T.ArrayType(row)),
+                          *T._parse_datatype_string("links array<int>, pairs array<long>, counts array<long>").fields])
+    arrow, rows_at_once, most_links = to_arrow_schema(block), ROWS, BLOCK_LINKS
+
+    def listed(rows: list[pa.StructArray], links: list[np.ndarray]) -> pa.RecordBatch:
+        places, pairs = pd.factorize(np.concatenate(links))
+        columns = [pa.concat_arrays(rows), pa.array(places, pa.int32()), pa.array(pairs), pa.array(np.bincount(places, minlength=len(pairs)))]
+        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65]), *(
+            pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c).cast(f.type) for c, f in zip(columns, list(arrow)[1:], strict=True))],
+            schema=arrow)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = load_pair(vocabulary, model)
-        for batch in batches:
-            for part in parts(batch, len(keep), *sizes):
-                columns, pairs, by_doc, counts = align_block(pair, part.column(len(keep)).to_pylist())
-                offsets = np.cumsum([0, *map(len, by_doc)], dtype=np.int32)
-                links = pa.ListArray.from_arrays(offsets, np.concatenate(by_doc).astype(np.int32))
-                fields = list(arrow.field("docs").type.value_type)
-                rows = pa.StructArray.from_arrays([*part.columns[:len(keep)], *(pa.array(columns[f.name], f.type) for f in fields[len(keep):-1]),
-                                                   links], fields=fields)
-                listed = pa.StructArray.from_arrays([pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()),
-                                                     pa.array(counts, pa.int64())], fields=list(arrow.field("pairs").type.value_type))
-                yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), one_list(rows, arrow.field("docs").type),
-                                                  one_list(listed, arrow.field("pairs").type)], schema=arrow)
+        pair, fields = load_pair(vocabulary, model), list(arrow.field("docs").type.value_type)
+        rows, links = [], []
+        for part in (p for batch in batches for p in parts(batch, len(keep), rows_at_once)):
+            columns, found = align_texts(pair, part.column(len(keep)).to_pylist())
+            rows.append(pa.StructArray.from_arrays([*part.columns[:len(keep)], *(pa.array(columns[f.name], f.type) for f in fields[len(keep):])],
+                                                   fields=fields))
+            links.append(found)
+            if sum(map(len, links)) > most_links:
+                yield listed(rows, links)
+                rows, links = [], []
+        if rows:
+            yield listed(rows, links)
 
     blocks = scratch.table(frame.mapInArrow(align, block))
-    pairs = blocks.select("block", F.posexplode("pairs").alias("place", "pair")).select("block", "place", "pair.*")
-    counts = pairs.groupBy("a", "b").agg(F.sum("n").alias("linked"))
+    pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "one")).select(
+        "block", "place", F.col("one.pairs").alias("pair"), F.col("one.counts").alias("n"))
+    counts = pairs.groupBy("pair").agg(F.sum("n").alias("linked"))
     # No b id has more partners than the other vocabulary has ids.
-    counts = counts.withColumn("best", F.col("linked") == F.max("linked").over(Window.partitionBy("b")))
-    known = pairs.join(counts, ["a", "b"]).groupBy("block").agg(
-        F.array_sort(F.collect_list(F.struct("place", "linked", "best"))).alias("known"))
-    sums = T.StructType([*row.fields[:-1], *T._parse_datatype_string("n_best long, count_sum long").fields])
+    most = F.max("linked").over(Window.partitionBy(F.col("pair").bitwiseAND(F.lit(2 ** 32 - 1))))
+    counts = counts.withColumn("best", F.col("linked") == most)
+    known = pairs.join(counts, "pair").groupBy("block").agg(F.collect_list(F.struct("place", "linked", "best")).alias("known"))
+    sums = T.StructType([*row.fields, *T._parse_datatype_string("n_best long, count_sum long").fields])
     result = to_arrow_schema(sums)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                rows = batch.column(0)[i].values
-                found = batch.column(1)[i].values
-                linked, best = (np.zeros(0, np.int64),) * 2 if found is None else (
-                    found.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("linked", "best"))
-                links = rows.field("links")
-                ends = np.cumsum(np.append(0, rows.field("n_links").to_numpy()))
-                places = links.flatten().to_numpy()
-                totals = [np.diff(np.append(0, np.cumsum(v[places]))[ends]) for v in (best, linked)]
-                yield pa.RecordBatch.from_arrays([*(rows.field(f.name) for f in list(result)[:-2]), *map(pa.array, totals)], schema=result)
-
-    return blocks.select("block", "docs").join(known, "block", "left").select("docs", "known").mapInArrow(add_up, sums)
-
-
-def one_list(values: pa.Array, kind: pa.DataType) -> pa.ListArray:
-    """A column of one row that holds all ``values``."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values).cast(kind)
+            for docs, links, known in zip(*batch.columns, strict=True):
+                ends = np.cumsum(np.append(0, docs.values.field("n_links").to_numpy()))
+                totals = [np.zeros(len(docs), np.int64)] * 2
+                if known.values is not None:
+                    place, *values = (known.values.field(c).to_numpy(zero_copy_only=False) for c in ("place", "best", "linked"))
+                    links = np.argsort(place)[links.values.to_numpy()]
+                    totals = [np.diff(np.append(0, np.cumsum(v[links], dtype=np.int64))[ends]) for v in values]
+                yield pa.RecordBatch.from_arrays([*docs.values.flatten(), *map(pa.array, totals)], schema=result)
+
+    return blocks.select("block", "docs", "links").join(known, "block", "left").select("docs", "links", "known").mapInArrow(add_up, sums)
 
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:

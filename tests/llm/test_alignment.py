@@ -53,10 +53,11 @@ TEXTS = [None, "", " ", "Hello world", "Hello wide world", "internationalisation
          "<|endoftext|> </s> <s>", "tabs\tand\n\nlines  two  spaces ", "Ünïcödé naïve", "x" * 300, "0x0A <0x0A>", "\0 zero", "Hello world"]
 
 
-@pytest.mark.parametrize("rows_in_a_block", [2, 4096])
-def test_against_brute_force(spark, files, rows_in_a_block, monkeypatch):
+@pytest.mark.parametrize("most", [2, 10_000])
+def test_against_brute_force(spark, files, most, monkeypatch):
     rows = list(enumerate(TEXTS))
-    monkeypatch.setattr(alignment, "BLOCK_ROWS", rows_in_a_block)
+    monkeypatch.setattr(alignment, "ROWS", most)
+    monkeypatch.setattr(alignment, "BLOCK_LINKS", most)
     df = spark.createDataFrame([(k, t, "x") for k, t in rows], "doc_id long, text string, block string").repartition(3)
     got = {r.doc_id: [*r][1:] for r in alignment.align_tokens(df, *files).collect()}
     assert got == brute(rows, files)
