@@ -73,8 +73,7 @@ def headline_end_to_end_job(spark: SparkSession, folder: str, out: str | None =
     bk = ["batch_end", "batch_seq"]
     rows = cleaning.clean_rows(cleaning.with_seed_score(published.join(starts, "poll_id")), bk)
     log = store.StoreLog(spark, f"{root}/log", H.store_scan(spark, folder))
-    log.write(put_rows(rows, bk).withColumn("kind", F.lit(store.PUT)), 1)
-    return log.read()
+    return log.read(log.write(put_rows(rows, bk).withColumn("kind", F.lit(store.PUT))))
 
 
 def headline_poll_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

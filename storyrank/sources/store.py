@@ -1,14 +1,17 @@
 """The keyed headline store: one row per id, kept as a log of changes.
 
 Every run of a streaming job writes the changes of whole batches, each batch's once,
-with the batch's place in time.  One write is all or nothing: Spark's commit protocol
-publishes it with ``_SUCCESS`` last.  A retried write is computed from the same earlier
-state and replaces the same folder.  The store is the fold of the log over the rows it
-started from; from time to time the log is merged into such rows.
+with the batch's place in time.  A write counts once the commit file names it, so it is
+all or nothing, and a retried one is computed from the same earlier state.  The store is
+the fold of the named sets of changes over the rows it started from; from time to time
+they are merged into such rows, so that neither reading nor writing depends on how many
+writes came before.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,15 +88,53 @@ class Numbered:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.path, numbers))
 
-    def newest(self, before: int | None = None) -> DataFrame:
-        return self.read(*self.committed(before)[-1:])
-
     def write(self, df: DataFrame, n: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(n))
 
 
+class CommitFile:
+    """The newest of the facts that were committed, without a look at older ones.
+
+    Two files are written in turn.  If a write is cut off, the other file still holds the
+    facts before it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.paths = spark, [f"{path}-{i}.json" for i in (0, 1)]
+
+    def read(self) -> dict | None:
+        found = [facts for path in self.paths if (facts := self._facts(path))]
+        return max(found, key=lambda f: f["step"], default=None)
+
+    def _facts(self, path: str) -> dict | None:
+        fs, p = _fs(self.spark, path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        try:
+            return json.loads(text)
+        except ValueError:  # cut off
+            return None
+
+    def write(self, facts: dict) -> None:
+        """Commit ``facts``; their ``step`` must be one more than that of the last ones."""
+        fs, p = _fs(self.spark, self.paths[facts["step"] % 2])
+        stream = fs.create(p, True)
+        try:
+            stream.write(bytearray(json.dumps(facts).encode()))
+        finally:
+            stream.close()
+
+
 class StoreLog:
-    """A store below ``root`` that starts from ``initial`` and takes numbered sets of changes."""
+    """A store below ``root`` that starts from ``initial`` and takes sets of changes.
+
+    A state says which tables make up the store: ``merged`` whole rows and later ``changes``.
+    """
 
     #: Sets of changes that are read one by one before they are merged into whole rows.
     MERGED_AFTER = 16
@@ -102,20 +143,32 @@ class StoreLog:
         self.initial = initial
         self.changes = Numbered(spark, f"{root}/changes", schemas.CHANGES)
         self.merged = Numbered(spark, f"{root}/merged", schemas.STORE)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The store as the sets of changes numbered below ``before`` left it."""
-        whole = self.merged.committed(before)
-        base = self.merged.read(whole[-1]) if whole else self.initial
-        later = [n for n in self.changes.committed(before) if not whole or n > whole[-1]]
-        return fold(base, self.changes.read(*later)) if later else base
-
-    def write(self, changes: DataFrame, n: int) -> None:
-        """Write set ``n``, and merge the sets before it if they are many."""
-        whole = self.merged.committed(n)
-        if len([m for m in self.changes.committed(n) if not whole or m > whole[-1]]) >= self.MERGED_AFTER:
-            self.merged.write(self.read(n), n - 1)
-        self.changes.write(changes, n)
+        self.commits = CommitFile(spark, f"{root}/commit")
+
+    def state(self) -> dict:
+        """The newest state."""
+        return self.commits.read() or {"step": 0, "merged": None, "changes": []}
+
+    def read(self, state: dict | None = None) -> DataFrame:
+        """The store in ``state``, by default the newest one."""
+        state = state or self.state()
+        base = self.merged.read(state["merged"]) if state["merged"] else self.initial
+        return fold(base, self.changes.read(*state["changes"])) if state["changes"] else base
+
+    def write(self, changes: DataFrame | None, state: dict | None = None, **facts) -> dict:
+        """Commit ``changes`` on top of ``state``, with ``facts`` beside them, and return the new state."""
+        newest = self.state()
+        state, step = state or newest, newest["step"] + 1
+        merged, sets = state["merged"], state["changes"]
+        if changes is not None:
+            if len(sets) >= self.MERGED_AFTER:
+                self.merged.write(self.read(state), step)
+                merged, sets = step, []
+            self.changes.write(changes, step)
+            sets = [*sets, step]
+        new = {**facts, "step": step, "merged": merged, "changes": sets}
+        self.commits.write(new)
+        return new
 
 
 def _fs(spark: SparkSession, path: str):

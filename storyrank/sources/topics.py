@@ -20,6 +20,8 @@ class Topic:
     ``fmt="kafka"`` with ``kafka.bootstrap.servers`` and ``subscribe`` in ``options``
     reads a live topic; any file format reads the files of folder ``path``.
     ``most`` limits what one trigger takes: messages of a live topic, files of a folder.
+    A job's first run on a live topic starts at the latest message; ``startingOffsets`` in
+    ``options`` says otherwise, and later runs go on where the last one stopped.
     """
 
     path: str | None = None
@@ -29,8 +31,7 @@ class Topic:
 
     def reader_options(self) -> dict[str, str]:
         limit = "maxOffsetsPerTrigger" if self.fmt == "kafka" else "maxFilesPerTrigger"
-        start = {"startingOffsets": "earliest"} if self.fmt == "kafka" else {}
-        return {**start, **self.options, **({limit: str(self.most)} if self.most else {})}
+        return {**self.options, **({limit: str(self.most)} if self.most else {})}
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream with the declared columns."""

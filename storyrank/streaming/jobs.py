@@ -2,13 +2,14 @@
 
 A trigger hands its messages to a job, which groups them into the batches that their
 landing times define: 10-second headline intervals cut into runs of 500, and 2-second
-post intervals.  All whole batches of a trigger are worked on together, keyed by batch,
-and each batch's changes are written to the store's log once.  Messages of an interval
-that may still be open wait for the next trigger.
+post intervals.  Whole batches are worked on together, keyed by batch, a bounded number of
+messages at once, and each batch's changes are written to the store's log once.
 
-A trigger's writes are numbered like the trigger and computed from what lies below that
-number, and the checkpoint records which messages were taken.  After a stop, the same
-numbers are written again from the same state, so no batch is skipped or applied twice.
+An interval is over when a later message has landed, or when the clock has passed its end
+and no message came with the last trigger.  Messages of other intervals wait.
+
+Every write names the trigger and the last batch that it holds.  After a stop, the trigger
+goes on behind that batch, so no batch is skipped or applied twice.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from storyrank.sources.tables import spread
 from storyrank.sources.topics import Topic
 
 MSG_KEY = ["topic_partition", "msg_offset"]
-HEADLINES, POSTS = "headlines", "posts"
+HEADLINES, POSTS, CLOCK = "headlines", "posts", "clock"
 SECONDS = {HEADLINES: HEADLINE_TRIGGER_SECONDS, POSTS: POST_TRIGGER_SECONDS}
 
 
@@ -81,41 +82,80 @@ def versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class StoreStream:
-    """One store fed by topics; ``apply(stored, messages, n)`` gives the changes of whole batches."""
+    """One store fed by topics; ``apply(stored, messages, before, step)`` gives the changes of whole
+    batches.  ``step`` numbers this call and ``before`` the one that it builds on, if any."""
+
+    #: Messages that are worked on together; more are cut between batches.
+    AT_ONCE = 1_000_000
 
     def __init__(self, spark: SparkSession, topics: dict[str, Topic], initial: DataFrame, root: str,
-                 apply: Callable[[DataFrame, DataFrame, int], DataFrame], name: str):
+                 apply: Callable[[DataFrame, DataFrame, int | None, int], DataFrame], name: str):
         self.spark, self.topics, self.root, self.apply, self.name = spark, topics, root, apply, name
         self.log = store.StoreLog(spark, f"{root}/store", initial)
         self.waiting = store.Numbered(spark, f"{root}/waiting", schemas.TOPIC_MESSAGES)
+        self.timed = False
 
     def _stream(self) -> DataFrame:
-        found = None
+        """All topics, and a clock whose ticks start triggers on quiet topics."""
+        names = schemas.MESSAGES.fieldNames()
+        ticks = self.spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
+        found = ticks.select(*[F.col("timestamp").alias(n) if n == "landed_at" else F.lit(None).cast(schemas.MESSAGES[n].dataType).alias(n)
+                               for n in names], F.lit(CLOCK).alias("topic"))
         for name, topic in self.topics.items():
-            one = topic.stream(self.spark).withColumn("topic", F.lit(name))
-            found = one if found is None else found.unionByName(one)
+            found = found.unionByName(topic.stream(self.spark).withColumn("topic", F.lit(name)))
         return found
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_tables():
             self._take(batch, batch_id + 1)
 
-    def _take(self, batch: DataFrame, n: int) -> None:
-        msgs = scratch_table(self.waiting.newest(before=n).unionByName(spread(batch.select(*schemas.TOPIC_MESSAGES.fieldNames()))))
-        newest = msgs.agg(F.max("landed_at")).first()[0]
-        end = F.when(F.col("topic") == HEADLINES, batch_end(HEADLINES)).otherwise(batch_end(POSTS))
-        over = F.coalesce(end <= F.lit(newest).cast("timestamp"), F.lit(False))
-        self.log.write(self.apply(self.log.read(before=n), msgs.where(over), n), n)
-        self.waiting.write(msgs.where(~over), n)
+    def _take(self, batch: DataFrame, trigger: int) -> None:
+        state = self.log.state()
+        state = state.get("ahead_of", state)
+        if state.get("trigger") == trigger and state["upto"] is None:
+            return  # written whole before a stop
+        left = self.waiting.read(*[state["waiting"]] if state.get("waiting") else [])
+        fresh = spread(batch.select(*schemas.TOPIC_MESSAGES.fieldNames()))
+        msgs = scratch_table(left.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True))))
+        clock = F.col("topic") == CLOCK
+        seen = msgs.agg(F.max(F.when(~clock, F.col("landed_at"))).alias("newest"), F.max(F.when(clock, F.col("landed_at"))).alias("now"),
+                        F.count_if(~clock).alias("all"), F.count_if(~clock & F.col("fresh")).alias("fresh")).first()
+        if not seen["all"]:
+            return
+        newest = seen["now"] if self.timed and not seen["fresh"] else seen["newest"]
+        msgs = msgs.where(~clock).withColumn("end", F.unix_micros(
+            F.when(F.col("topic") == HEADLINES, batch_end(HEADLINES)).otherwise(batch_end(POSTS))))
+        over = F.coalesce(F.col("end") <= F.unix_micros(F.lit(newest).cast("timestamp")), F.lit(False))
+        self.waiting.write(msgs.where(~over), trigger)
+        self._apply(msgs.where(over), state, trigger, seen["all"])
+
+    def _apply(self, msgs: DataFrame, state: dict, trigger: int, size: int) -> None:
+        """Write the changes of ``msgs`` (with the end of their batch) behind what ``state`` holds of the trigger."""
+        low = state["upto"] if state.get("trigger") == trigger else None
+        cuts = []
+        if size > self.AT_ONCE:
+            parts = -(-size // self.AT_ONCE)
+            cuts = sorted(set(map(int, msgs.approxQuantile("end", [i / parts for i in range(1, parts)], 0.1 / parts))))
+        for high in [*(c for c in cuts if low is None or c > low), None]:
+            part = msgs
+            if low is not None:
+                part = part.where(F.col("end") > low)
+            if high is not None:
+                part = part.where(F.col("end") <= high)
+            waiting = trigger if high is None else state.get("waiting")
+            state = self._write(part.drop("end", "fresh"), state, trigger=trigger, upto=high, waiting=waiting)
+            low = high
+
+    def _write(self, msgs: DataFrame, state: dict, **facts) -> dict:
+        before, step = (state["changes"] or [None])[-1], self.log.state()["step"] + 1
+        return self.log.write(self.apply(self.log.read(state), msgs, before, step), state, **facts)
 
     def _finish(self) -> None:
-        """Apply what still waits as the next number; after a stop in between, the same is written again."""
-        numbers = self.waiting.committed()
-        if numbers and not (rest := self.waiting.read(numbers[-1])).isEmpty():
-            n = numbers[-1] + 1
+        """Apply what still waits, ahead of the messages that may follow; a later trigger builds on the state before."""
+        state = self.log.state()
+        if state.get("waiting") and not (rest := self.waiting.read(state["waiting"])).isEmpty():
             with temporary_tables():
-                self.log.write(self.apply(self.log.read(before=n), rest, n), n)
-            self.waiting.write(rest.limit(0), n)
+                self._write(rest, state, ahead_of=state)
 
     def _writer(self):
         return (self._stream().writeStream.queryName(f"{self.name} {self.root.rpartition('/')[2]}").foreachBatch(self._process)
@@ -123,10 +163,12 @@ class StoreStream:
 
     def start(self, seconds: int) -> StreamingQuery:
         """Run on a timed trigger until the caller stops the query that this returns."""
+        self.timed = True
         return self._writer().trigger(processingTime=f"{seconds} seconds").start()
 
     def replay(self) -> DataFrame:
         """Take all messages there are, from where the last run stopped, and return the store."""
+        self.timed = False
         self._writer().trigger(availableNow=True).start().awaitTermination()
         self._finish()
         return self.store()
@@ -147,17 +189,17 @@ def _always(stored: DataFrame) -> DataFrame:
 
 def headline_stream(spark: SparkSession, topic: Topic, initial: DataFrame, root: str) -> StoreStream:
     """Consolidate the headlines topic into the keyed store."""
-    return StoreStream(spark, {HEADLINES: topic}, initial, root, lambda _, msgs, n: headline_changes(msgs), "headlines")
+    return StoreStream(spark, {HEADLINES: topic}, initial, root, lambda _, msgs, *steps: headline_changes(msgs), "headlines")
 
 
 def boost_stream(spark: SparkSession, topic: Topic, initial: DataFrame, root: str) -> StoreStream:
     """Add matched post engagement to stored scores."""
-    return StoreStream(spark, {POSTS: topic}, initial, root, lambda stored, msgs, n: post_changes(msgs, _always(stored)), "boost")
+    return StoreStream(spark, {POSTS: topic}, initial, root, lambda stored, msgs, *steps: post_changes(msgs, _always(stored)), "boost")
 
 
 def live_stream(spark: SparkSession, headlines: Topic, posts: Topic, initial: DataFrame, root: str) -> StoreStream:
     """Both jobs on one store: posts match what headline batches before them have stored."""
-    def apply(stored: DataFrame, msgs: DataFrame, n: int) -> DataFrame:
+    def apply(stored: DataFrame, msgs: DataFrame, *steps) -> DataFrame:
         put = scratch_table(headline_changes(msgs.where(F.col("topic") == HEADLINES)))
         return put.unionByName(post_changes(msgs.where(F.col("topic") == POSTS), versions(stored, put)))
 
@@ -171,9 +213,9 @@ class SeenPosts:
         self.delay = int(delay_hours * 3600 * 1_000_000)
         self.seen = store.Numbered(spark, root, schemas.SEEN)
 
-    def kept(self, decoded: DataFrame, n: int) -> DataFrame:
-        """The messages of trigger ``n`` that count; writes the state for the next one."""
-        seen = self.seen.newest(before=n)
+    def kept(self, decoded: DataFrame, before: int | None, n: int) -> DataFrame:
+        """The messages of step ``n`` that count after step ``before``; writes the state for the next one."""
+        seen = self.seen.read(*[] if before is None else [before])
         landed = F.unix_micros("landed_at")
         fresh = (decoded.where(F.col("_id").isNotNull()).join(seen, "_id", "left")
                  .where(F.col("last_t").isNull() | (landed > F.col("last_t") + F.lit(self.delay))).drop("last_t"))
@@ -189,8 +231,8 @@ def dedup_boost_stream(spark: SparkSession, topic: Topic, initial: DataFrame, ro
     """Add post engagement to stored scores, counting each post once across batches."""
     seen = SeenPosts(spark, f"{root}/seen", delay_hours)
 
-    def apply(stored: DataFrame, msgs: DataFrame, n: int) -> DataFrame:
-        kept = seen.kept(messages.decode_posts(msgs, keep=[*MSG_KEY, "landed_at"]), n)
+    def apply(stored: DataFrame, msgs: DataFrame, before: int | None, step: int) -> DataFrame:
+        kept = seen.kept(messages.decode_posts(msgs, keep=[*MSG_KEY, "landed_at"]), before, step)
         return post_changes(msgs.join(kept.select(*MSG_KEY), MSG_KEY, "left_semi"), _always(stored))
 
     return StoreStream(spark, {POSTS: topic}, initial, root, apply, "boost once")
@@ -203,7 +245,7 @@ def kept_posts(spark: SparkSession, topic: Topic, root: str, delay_hours: float
     def process(batch: DataFrame, batch_id: int) -> None:
         with temporary_tables():
             decoded = scratch_table(messages.decode_posts(spread(batch), keep=[*MSG_KEY, "landed_at"]))
-            kept.write(seen.kept(decoded, batch_id), batch_id)
+            kept.write(seen.kept(decoded, batch_id - 1 if batch_id else None, batch_id), batch_id)
 
     (topic.stream(spark).writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,15 +67,18 @@ def _want(stored=(), heads=True):
 
 def test_stops_between_writes(spark, split_topics, tmp_path, monkeypatch):
     """Stop the job at one write after another; going on always ends with the same store."""
-    write, left = store.Numbered.write, []
-
-    def failing(self, df, n):
-        left[0] -= 1
-        if left[0] < 0:
-            raise RuntimeError("stopped for the test")
-        write(self, df, n)
-
-    monkeypatch.setattr(store.Numbered, "write", failing)
+    left = []
+
+    def failing(write):
+        def run(*args):
+            left[0] -= 1
+            if left[0] < 0:
+                raise RuntimeError("stopped for the test")
+            write(*args)
+        return run
+
+    for kind in (store.Numbered, store.CommitFile):
+        monkeypatch.setattr(kind, "write", failing(kind.write))
     monkeypatch.setattr(store.StoreLog, "MERGED_AFTER", 2)
     stored = [{"_id": "h", "original_text": "x", "text": "harbour bridge opens early", "score": 1000, "source": "newsapi"}]
     initial = spark.createDataFrame(stored, schemas.STORE)
@@ -93,20 +97,69 @@ def test_stops_between_writes(spark, split_topics, tmp_path, monkeypatch):
     assert stops > 5
 
 
-def test_timed_run(spark, split_topics, tmp_path):
+def test_timed_run_ends_by_the_clock(spark, split_topics, tmp_path):
+    """The last intervals are applied although no message follows them."""
     running = jobs.live_stream(spark, *split_topics, store.empty(spark), str(tmp_path))
     query = running.start(seconds=1)
+    until = time.monotonic() + 120
+    while _collected(running.store()) != _want() and query.isActive and time.monotonic() < until:
+        time.sleep(1)
     assert query.isActive
-    query.processAllAvailable()
     query.stop()
-    # The batches that were over are in the store; the last ones wait for later messages.
-    assert {"h0", "h2"} <= set(_collected(running.store()))
+    assert _collected(running.store()) == _want()
+    assert _collected(running.replay()) == _want()
+
+
+def test_stopped_replay_goes_on_in_the_middle(spark, split_topics, tmp_path, monkeypatch):
+    """A trigger's batches are written a few messages at a time; those written aren't worked on again."""
+    monkeypatch.setattr(jobs.StoreStream, "AT_ONCE", 2)
+    whole = [topics.Topic(t.path, options=t.options) for t in split_topics]  # all messages in one trigger
+    running = jobs.live_stream(spark, *whole, store.empty(spark), str(tmp_path))
+    apply, sizes = running.apply, []
+
+    def counting(stored, msgs, *steps):
+        sizes.append(msgs.count())
+        if len(sizes) == 4:
+            raise RuntimeError("stopped for the test")
+        return apply(stored, msgs, *steps)
+
+    running.apply = counting
+    with pytest.raises(Exception, match="stopped for the test"):
+        running.replay()
+    assert running.log.state()["step"] == 3
     assert _collected(running.replay()) == _want()
+    done = sizes[:3] + sizes[4:]
+    assert sum(done) == len(HEADS) + len(POSTS) and len(done) > 5
+
+
+def test_cost_of_a_write_is_constant(spark, tmp_path, monkeypatch):
+    """After thousands of writes, the next one reads a few tables and lists none."""
+    initial = spark.createDataFrame([("a", "x", "x", 1, "s")], schemas.STORE)
+    log = store.StoreLog(spark, str(tmp_path), initial)
+    log.merged.write(initial, 4999)
+    log.commits.write({"step": 4998, "merged": 7, "changes": [4998]})
+    log.commits.write({"step": 4999, "merged": 4999, "changes": []})
+    monkeypatch.setattr(store.Numbered, "committed", lambda *_: pytest.fail("listed"))
+    add = [(START, store.ADD, 0, "a", None, None, 1, None)]
+    for i in range(20):
+        state = log.write(spark.createDataFrame(add, schemas.CHANGES))
+        assert state["step"] == 5000 + i and len(state["changes"]) <= log.MERGED_AFTER
+    assert log.read().first().score == 21
+
+
+def test_a_commit_that_was_cut_off_is_ignored(spark, tmp_path):
+    commits = store.CommitFile(spark, str(tmp_path / "commit"))
+    assert commits.read() is None
+    commits.write({"step": 1})
+    commits.write({"step": 2})
+    (tmp_path / ".commit-0.json.crc").unlink()
+    (tmp_path / "commit-0.json").write_text('{"step": ')
+    assert commits.read() == {"step": 1}
 
 
 def test_live_topic_options():
     topic = topics.Topic(fmt="kafka", options={"subscribe": "headlines"}, most=500)
-    assert topic.reader_options() == {"startingOffsets": "earliest", "subscribe": "headlines", "maxOffsetsPerTrigger": "500"}
+    assert topic.reader_options() == {"subscribe": "headlines", "maxOffsetsPerTrigger": "500"}
 
 
 def test_published_records_reach_the_store(spark, tiny, tmp_path):
@@ -134,4 +187,4 @@ def test_seen_posts_survive_restarts_and_expire(spark, tmp_path):
                           ).write.mode("append").parquet(str(tmp_path / "topic"))
     assert kept() == [100, 201, 300]
     seen = store.Numbered(spark, str(tmp_path / "run/seen"), schemas.SEEN)
-    assert [r._id for r in seen.newest().collect()] == ["q"]
+    assert [r._id for r in seen.read(seen.committed()[-1]).collect()] == ["q"]
