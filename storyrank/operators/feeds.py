@@ -3,69 +3,41 @@
 The pollers fetch HTML card pages, article-list and web-search JSON, trend
 lists and post searches; these functions turn the landed payloads into the
 records that travel on the topics.  Bad pages and payloads give no rows instead
-of failing the job.  Only the short texts of cards leave the JVM, to decode
-their character references.
+of failing the job.  Only card pages leave the JVM, to be read element by element.
 """
 
 from __future__ import annotations
 
-import html
 from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StructType
 
 from storyrank import schemas
+from storyrank.functions.cards import CARD, read_cards
 from storyrank.functions.json import read_json
 from storyrank.config import CARD_CATEGORIES, FEEDS, POST_LANG, POST_SOURCE, POSTS_PER_TREND
 
 
-def _class_attr(name: str) -> str:
-    """Regex for a class attribute whose class list contains ``name`` as a whole word."""
-    return rf"""class\s*=\s*["'](?:[^"']*\s)?{name}(?:\s[^"']*)?["']"""
-
-
-CARD_START = rf"<[A-Za-z][A-Za-z0-9]*\s[^>]*{_class_attr('news-card')}[^>]*>"
-FIRST_LINK = r"(?s)<a\b[^>]*>(.*?)</a\s*>"
-
-
-def _element(card: Column, name: str) -> Column:
-    """What stands inside the first element of class ``name``; null if there is none."""
-    pattern = rf"(?s)<([A-Za-z][A-Za-z0-9]*)\b[^>]*{_class_attr(name)}[^>]*>(.*?)</\1\s*>"
-    return F.when(card.rlike(pattern), F.regexp_extract(card, pattern, 2))
-
-
-@F.pandas_udf(StringType())
-def decode_entities(texts: pd.Series) -> pd.Series:
-    """Decode all character references of HTML, each once."""
-    return texts.map(html.unescape, na_action="ignore")
-
-
-def strip_tags(c: Column) -> Column:
-    return F.regexp_replace(c, "<[^>]*>", "")
+@F.pandas_udf(ArrayType(StructType().add("_id", "string").add("text", "string")))
+def cards_of(pages: pd.Series) -> pd.Series:
+    """The news cards of each page."""
+    return pages.map(lambda page: [{"_id": i, "text": text} for i, text in read_cards(page)])
 
 
 def html_cards(pages: DataFrame, categories: Sequence[str] = CARD_CATEGORIES) -> DataFrame:
     """One record per news card of the covered categories, in page order.
 
     Output: page_id, poll_id, card_no (from 1), _id (time '-' date, null if
-    either is missing), text (the title link's text, tags stripped and
-    entities decoded; null if there is no link), source.
+    either is missing), text (the text of the title's link, null if there is no
+    link), source.  Pages without the name of the card class aren't parsed.
     """
-    covered = pages.where(F.col("category").isin(*categories))
-    parts = covered.select("page_id", "poll_id", F.posexplode(F.split(F.col("html"), CARD_START, -1))
-                           .alias("card_no", "card"))
-    cards = parts.where(F.col("card_no") > 0)
-    title = _element(F.col("card"), "news-card-title")
-    link = F.when(title.rlike(FIRST_LINK), F.regexp_extract(title, FIRST_LINK, 1))
-    shown = F.concat(_element(F.col("card"), "time"), F.lit("-"), _element(F.col("card"), "date"))
-    return cards.select(
-        "page_id", "poll_id", F.col("card_no").cast("int").alias("card_no"),
-        decode_entities(strip_tags(shown)).alias("_id"),
-        decode_entities(strip_tags(link)).alias("text"),
-        F.lit(FEEDS[0]).alias("source"))
+    covered = pages.where(F.col("category").isin(*categories) & F.contains(F.col("html"), F.lit(CARD)))
+    cards = covered.select("page_id", "poll_id", F.posexplode(cards_of("html")).alias("place", "card"))
+    return cards.select("page_id", "poll_id", (F.col("place") + 1).cast("int").alias("card_no"), "card._id", "card.text",
+                        F.lit(FEEDS[0]).alias("source"))
 
 
 def article_records(responses: DataFrame) -> DataFrame:

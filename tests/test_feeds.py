@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from storyrank.config import CARD_CATEGORIES
+from storyrank.functions.cards import read_cards
 from storyrank.plans import feeds as FP
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -74,6 +75,28 @@ def test_html_cards(spark, request, which):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+# Made-up cards, with what a browser would find in them.
+CARD = '<div class="news-card"><div class="news-card-title">{}</div><i class=time>9 am</i><i class=date>1 May</i></div>'
+
+
+@pytest.mark.parametrize("page, want", [
+    (CARD.format("<div>new</div><a href=x>Rain</a>"), [("9 am-1 May", "Rain")]),
+    (CARD.format("<a>Rain &amp; <b>wind</b></a> <a>more</a>"), [("9 am-1 May", "Rain & wind")]),
+    (CARD.format("no link") + "<a>elsewhere</a>", [("9 am-1 May", None)]),
+    ("<div class=news-card><a>x</a></div><footer><i class=time>8 am</i><i class=date>2 May</i></footer>", [(None, None)]),
+    ("<p class='big\nnews-card'><i class=date>1 May</i></p>", [(None, None)]),
+    ('<div data-class="news-card">x</div><!-- ' + CARD.format("<a>old</a>") + " --><script>'<b class=news-card>'</script>", []),
+    ('<div class="news-cards">x</div><div class="News-Card">x</div>', []),
+    ("<b>" + CARD.format("</b><a>Snow</a>"), [("9 am-1 May", "Snow")]),
+    (CARD.format("<a class=news-card>in</a>"), [("9 am-1 May", "in"), (None, None)]),
+    ("<div class=news-card><br class=time /><i class=date>1 May<i class=date>x</i></i>", [("-1 Mayx", None)]),
+    ("news-card", []),
+    ("<div class=news-card", []),
+])
+def test_cards_as_elements(page, want):
+    assert read_cards(page) == want
+
+
 def _as_text(v):
     return v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"))
 
