@@ -27,22 +27,25 @@ def post_contents(cleaned_posts: DataFrame, bk: Sequence[str] = ()) -> DataFrame
 
 
 def candidates(posts: DataFrame, store: DataFrame, bk: Sequence[str] = (),
-               threshold: tuple[int, int] | None = POST_THRESHOLD, head_columns: Sequence[str] = ()) -> DataFrame:
+               threshold: tuple[int, int] | None = POST_THRESHOLD, head_columns: Sequence[str] = (),
+               shared: Sequence[str] = ()) -> DataFrame:
     """Post x headline pairs above the threshold, with ``head_columns`` of the headline.
 
+    Posts meet only headlines that are equal in the ``shared`` columns, which are part of ``bk``.
+
     ``posts`` are counted post contents; ``store`` holds stored headlines whose
     ``text`` is split at single spaces as stored (a null text matches nothing).
     Output: bk, post_id, post_score, headline_id, headline_score, cosine, m.
     """
-    lp = postings(posts.select(text_key().alias("key_l"), "text"), ["key_l"], "text", "norm_l", "tf_l")
+    lp = postings(posts.select(*shared, text_key().alias("key_l"), "text"), [*shared, "key_l"], "text", "norm_l", "tf_l")
     heads = store.where(F.col("text").isNotNull())
-    rp = postings(heads.select(text_key().alias("key_r"), "text"), ["key_r"], "text", "norm_r", "tf_r")
-    pairs = cosine_pairs(lp, rp, ["key_l"], ["key_r"], threshold=threshold)
+    rp = postings(heads.select(*shared, text_key().alias("key_r"), "text"), [*shared, "key_r"], "text", "norm_r", "tf_r")
+    pairs = cosine_pairs(lp, rp, [*shared, "key_l"], [*shared, "key_r"], shared=shared, threshold=threshold)
     p = posts.select(*bk, F.col("_id").alias("post_id"), F.col("score").alias("post_score"),
                      text_key().alias("key_l"), "m")
-    h = heads.select(F.col("_id").alias("headline_id"), F.col("score").alias("headline_score"),
+    h = heads.select(*shared, F.col("_id").alias("headline_id"), F.col("score").alias("headline_score"),
                      text_key().alias("key_r"), *head_columns)
-    return (pairs.join(p, "key_l").join(h, "key_r")
+    return (pairs.join(p, [*shared, "key_l"]).join(h, [*shared, "key_r"])
             .select(*bk, "post_id", "post_score", "headline_id", "headline_score", "cosine", "m", *head_columns))
 
 

@@ -110,14 +110,14 @@ def cap(rows: DataFrame, bk: Sequence[str], n: int = BATCH_CAP) -> DataFrame:
     """Keep the first ``n`` rows of each batch by score desc, then _id, source, text.
 
     Works on counted rows: a running total of ``m`` decides how many copies of
-    each row fit, so repeated rows are never expanded beyond the cap.  A batch
-    has a bounded number of distinct rows, so the per-batch window is small.
+    each row fit, so repeated rows are never expanded beyond the cap.  A row counts
+    once at least, so no more than ``n`` rows of a batch are needed.  Spark picks these
+    before the shuffle, and no task sorts all rows of a large batch.
     """
-    w = (Window.partitionBy(*bk)
-         .orderBy(F.col("score").desc(), "_id", "source", "text")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before = F.sum("m").over(w) - F.col("m")
-    return (rows.withColumn("_before", before)
+    order = Window.partitionBy(*bk).orderBy(F.col("score").desc(), "_id", "source", "text")
+    first = rows.withColumn("_row", F.row_number().over(order)).where(F.col("_row") <= n).drop("_row")
+    before = F.sum("m").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("m")
+    return (first.withColumn("_before", before)
             .where(F.col("_before") < n)
             .withColumn("m", F.least(F.col("m"), F.lit(n) - F.col("_before")))
             .drop("_before"))

@@ -15,26 +15,30 @@ def distinct_stories(stored: DataFrame, threshold: tuple[int, int] = HEADLINE_TH
     """One row per story: _id, original_text and score of its opening headline, and its numbers of headlines and feeds.
 
     Headlines are taken by falling score, then id.  Each joins the first story whose opening
-    headline it matches, or else opens one.  Every turn decides all headlines whose earlier
-    matches are decided, so the number of turns is that of the longest chain of matches that
-    depend on each other, not that of headlines.
+    headline it matches, or else opens one.  Headlines of one text share a story, so only the
+    first of each text is decided.  Every turn decides all whose earlier matches are decided,
+    so the number of turns is that of the longest chain of matches that depend on each other,
+    not that of headlines.
     """
     scratch = Scratch(stored.sparkSession, "stories")
     place = F.struct((-F.col("score")).isNull().alias("last"), (-F.col("score")).alias("falling"), "_id")
-    heads = scratch.table(stored.withColumn("place", place))
+    heads = scratch.table(stored.withColumns({"place": place, "key": text_key()}))
     texts = heads.where("text is not null")
 
     def side(s: str) -> DataFrame:
         return postings(texts.select(text_key().alias(f"key_{s}"), "text"), [f"key_{s}"], "text", f"norm_{s}", f"tf_{s}")
 
-    alike = cosine_pairs(side("l"), side("r"), ["key_l"], ["key_r"], threshold=threshold).select("key_l", "key_r")
-    keyed = texts.select(text_key().alias("key"), "place")
-    links = scratch.table(alike.join(keyed.select(F.col("key").alias("key_l"), F.col("place").alias("earlier")), "key_l")
-                          .join(keyed.select(F.col("key").alias("key_r"), "place"), "key_r")
+    alike = scratch.table(cosine_pairs(side("l"), side("r"), ["key_l"], ["key_r"], threshold=threshold).select("key_l", "key_r"))
+    # A text without words matches nothing, not even itself.
+    own = alike.where("key_l = key_r").select(F.col("key_l").alias("key"))
+    firsts = scratch.table(texts.groupBy("key").agg(F.min("place").alias("place")).join(own, "key"))
+    links = scratch.table(alike.where("key_l <> key_r")
+                          .join(firsts.select(F.col("key").alias("key_l"), F.col("place").alias("earlier")), "key_l")
+                          .join(firsts.select(F.col("key").alias("key_r"), "place"), "key_r")
                           .where("earlier < place").select("earlier", "place"))
 
-    # (place, opener): the opening headline of the story of each decided headline.
-    decided = scratch.table(heads.join(links, "place", "left_anti").select("place", F.col("place").alias("opener")))
+    # (place, opener): the opening headline of the story of each decided text.
+    decided = scratch.table(firsts.join(links, "place", "left_anti").select("place", F.col("place").alias("opener")))
     open_links = links
     while not open_links.isEmpty():
         known = open_links.join(decided.select(F.col("place").alias("earlier"), "opener"), "earlier", "left")
@@ -47,7 +51,8 @@ def distinct_stories(stored: DataFrame, threshold: tuple[int, int] = HEADLINE_TH
         decided = scratch.table(decided.unionByName(new))
         open_links = scratch.table(open_links.join(new, "place", "left_anti"))
 
-    members = heads.join(decided, "place")
+    found = firsts.join(decided, "place").select("key", "opener")
+    members = heads.join(found, "key", "left").withColumn("opener", F.coalesce("opener", "place"))
     sizes = members.groupBy("opener").agg(F.count("*").alias("headlines"), F.count_distinct("source").alias("feeds"))
     return sizes.join(heads.select(F.col("place").alias("opener"), "_id", "original_text", "score"), "opener").select(
         "_id", "original_text", "score", "headlines", "feeds")

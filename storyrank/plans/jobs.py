@@ -7,7 +7,7 @@ written result read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storyrank import schemas, session
@@ -107,18 +107,21 @@ def quarantine_messages_job(spark: SparkSession, folder: str, out: str | None =
     return spark.read.schema(found.schema).parquet(path)
 
 
+def utc_day(ts: str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def daily_top_stories_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Each UTC day's headlines, consolidated and boosted by its posts: the ``n`` top stories."""
-    day = F.to_date("batch_start")
-    rows = put_rows(H.batched_cleaned(spark, folder), H.BK).withColumn("day", day)
+    rows = put_rows(H.batched_cleaned(spark, folder), H.BK).withColumn("day", utc_day("batch_start"))
     last = rows.groupBy("day", "_id").agg(F.max(F.struct(*H.BK, *schemas.STORE_COLUMNS[1:])).alias("last"))
     stored = scratch_table(last.select("day", "_id", *[F.col(f"last.{c}").alias(c) for c in schemas.STORE_COLUMNS[1:]]))
-    decoded = messages.decode_posts(read_table(spark, folder, "post_messages").withColumn("posted", F.to_date("landed_at")),
-                                    keep=["posted", *H.MSG_KEY])
-    posts = boost.post_contents(cleaning.clean_rows(decoded, ["posted", *H.MSG_KEY], require_score=True), ["posted"])
-    pairs = boost.candidates(posts, stored, ["posted"], head_columns=["day"]).where("day = posted")
-    added = (boost.best_match(pairs, ["posted"]).groupBy(F.col("posted").alias("day"), F.col("headline_id").alias("_id"))
-             .agg(F.sum("post_score").alias("added")))
+    decoded = messages.decode_posts(read_table(spark, folder, "post_messages").withColumn("day", utc_day("landed_at")),
+                                    keep=["day", *H.MSG_KEY])
+    posts = boost.post_contents(cleaning.clean_rows(decoded, ["day", *H.MSG_KEY], require_score=True), ["day"])
+    matches = boost.best_match(boost.candidates(posts, stored, ["day"], shared=["day"]), ["day"])
+    added = matches.groupBy("day", F.col("headline_id").alias("_id")).agg(F.sum("post_score").alias("added"))
     boosted = stored.join(added, ["day", "_id"], "left").withColumn("score", F.col("score") + F.coalesce("added", F.lit(0)))
     rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("score"), "_id"))
     return boosted.withColumn("rank", rank).where(F.col("rank") <= n).select("day", "rank", "_id", "original_text", "score", "source")

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from storyrank.operators.stories import distinct_stories
@@ -11,6 +12,7 @@ from storyrank.plans import headlines as H
 from storyrank.plans import jobs
 from storyrank.plans import posts as P
 from storyrank.plans import streams
+from storyrank.session import Scratch
 
 
 def _rows(folder, table):
@@ -46,6 +48,29 @@ def test_distinct_stories(spark, tiny):
     assert sorted(map(tuple, distinct_stories(df).collect()), key=str) == _greedy([dict(zip(names, c, strict=True)) for c in chain])
 
 
+def test_copies_of_a_headline_make_no_links(spark, monkeypatch):
+    """Many copies cost no more links than one."""
+    tables = []
+    table = Scratch.table
+    monkeypatch.setattr(Scratch, "table", lambda self, df: tables.append(table(self, df)) or tables[-1])
+    copies = spark.range(100_000).selectExpr("cast(id as string) as _id", "'x' as original_text", "'rain floods the harbour' as text",
+                                             "id % 7 as score", "'a' as source")
+    assert [tuple(r) for r in distinct_stories(copies).collect()] == [(min(str(i) for i in range(6, 100_000, 7)), "x", 6, 100_000, 1)]
+    assert all(t.count() <= 1 for t in tables if {"key_l", "earlier"} & set(t.columns))
+
+
+def test_days_are_utc_days(spark, tiny):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    day = F.col("day").cast("string")
+    want = sorted(map(tuple, jobs.daily_top_stories_job(spark, tiny).withColumn("day", day).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = sorted(map(tuple, jobs.daily_top_stories_job(spark, tiny).withColumn("day", day).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == want != []
+
+
 @pytest.mark.parametrize("which", ["tiny", "odd"])
 def test_daily_top_stories(spark, request, which):
     folder = request.getfixturevalue(which)
