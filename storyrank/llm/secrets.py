@@ -3,7 +3,8 @@
 All rules are compiled into a single minimal transition table, which reads each byte
 of a text once.  Where a rule's first possible end shows up, the rule read backwards
 gives the start and the rule read forwards the longest end, so every rule has its
-leftmost matches, none overlapping another of the same rule.
+leftmost matches, none overlapping another of the same rule.  Behind a match, ends are
+confirmed by the rule's own table, which began there and never reads a byte twice.
 """
 
 from __future__ import annotations
@@ -33,19 +34,19 @@ class Rule:
     rest: tuple[str, ...] = ()
 
 
-# A key runs to its END line, whatever stands between: line breaks may be escaped, quoted or lost.
-KEY_TO_END = r"(-?-?-?-?[\x00-,.-\xff])*-----END [A-Z ]*PRIVATE KEY-----"
-# Without that line it runs over its headers and base64 lines; the last one may be short.
+# A key runs over its headers and base64 lines, of which the last one may be short, and over its END line
+# if it has one.  Line breaks may be escaped, quoted or lost; prose between the two lines isn't a key.
 GAP = r"""([\x00-\x20"'>#*,]|["'][\x00-\x20]*[+]|\\+[nrt])*"""
 KEY_HEADER = "(Proc-Type: 4,ENCRYPTED|DEK-Info: [A-Z0-9-]+,[0-9A-Fa-f]+)"
-KEY_LINES = f"({GAP}{KEY_HEADER})*({GAP}[A-Za-z0-9+/=]{{16,}})+({GAP}[A-Za-z0-9+/=]+)?"
+KEY_LINES = (f"({GAP}{KEY_HEADER})*({GAP}[A-Za-z0-9+/=]{{16,}})+({GAP}[A-Za-z0-9+/=]+)?"
+             f"({GAP}-----END [A-Z ]*PRIVATE KEY-----)?")
 
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""",
          tail=6, ignore_case=True),
     Rule("access", "AKIA[A-Z0-9]+", shortest=20),
     Rule("hex", "[0-9a-f]{8,}", shortest=24),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=(KEY_TO_END, KEY_LINES)),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=(KEY_LINES,)),
     Rule("code_host", "gh[opsu]_[A-Za-z0-9]+", shortest=40),
     Rule("chat_bot", "xox[abprs]-[A-Za-z0-9-]+", shortest=15),
     Rule("web_token", "eyJ[A-Za-z0-9_-]+[.]eyJ[A-Za-z0-9_-]+[.][A-Za-z0-9_-]+"),
@@ -60,11 +61,8 @@ class Scanner:
         self.rules = rules
         trees = [parse(r.pattern, r.ignore_case) for r in rules]
         every = compile_patterns(trees, anywhere=True)
-        # Rows refer to each other, which spares a look-up for each byte; the last item tells which rules end.
-        rows: list[list] = [[] for _ in every.table]
-        for row, to, ends in zip(rows, every.table.tolist(), every.accepts.tolist(), strict=True):
-            row[:] = [*(rows[t] for t in to), ends]
-        self.first = rows[0]
+        self.first = linked(every)
+        self.alone = [linked(compile_patterns([t], anywhere=True)) for t in trees]
         self.forwards = [compile_patterns([t], anywhere=False) for t in trees]
         self.backwards = [compile_patterns([t], anywhere=False, backwards=True) for t in trees]
         self.rests = [[compile_patterns([parse(p, r.ignore_case)], anywhere=False) for p in r.rest] for r in rules]
@@ -73,6 +71,7 @@ class Scanner:
         """(kind, start, end) of each match in characters, by start, then by the order of the rules."""
         data = text.encode()
         behind = [0] * len(self.rules)  # where each rule's last match ended
+        read = [(0, row) for row in self.alone]  # how far each rule's own table has read since then
         found = []
         row = self.first
         for at, byte in enumerate(data, 1):
@@ -80,13 +79,17 @@ class Scanner:
             if row[256]:
                 for k, rule in enumerate(self.rules):
                     if row[256] >> k & 1 and at > behind[k]:
-                        start = longest(self.backwards[k], data[behind[k]:at][::-1])
-                        if not start:
-                            continue  # it begins inside the match before
-                        start = at - start
+                        if behind[k]:
+                            done, own = read[k]
+                            for one in memoryview(data)[done:at]:
+                                own = own[one]
+                            read[k] = at, own
+                            if not own[256]:
+                                continue  # it begins inside the match before
+                        start = at - longest(self.backwards[k], data[behind[k]:at][::-1])
                         end = start + longest(self.forwards[k], memoryview(data)[start:])
                         end += max((longest(rest, memoryview(data)[end:]) for rest in self.rests[k]), default=0)
-                        behind[k] = end
+                        behind[k], read[k] = end, (end, self.alone[k])
                         if end - start >= rule.shortest and end - at + 1 >= rule.tail:
                             found.append((start, k, end))
         found.sort()
@@ -95,6 +98,14 @@ class Scanner:
         return [(self.rules[k].kind, len(data[:a].decode()), len(data[:b].decode())) for a, k, b in found]
 
 
+def linked(dfa: Dfa) -> list:
+    """The first row of ``dfa``: rows refer to each other, which spares a look-up for each byte, and their last item tells which patterns end."""
+    rows: list[list] = [[] for _ in dfa.table]
+    for row, to, ends in zip(rows, dfa.table.tolist(), dfa.accepts.tolist(), strict=True):
+        row[:] = [*(rows[t] for t in to), ends]
+    return rows[0]
+
+
 def longest(dfa: Dfa, data: bytes | memoryview) -> int:
     """The length of the longest match at the beginning of ``data``, 0 if there is none."""
     table, accepts = dfa.table, dfa.accepts

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import pytest
 
@@ -55,6 +56,21 @@ def test_text_behind_a_lone_key_header_stays():
     assert secrets.load_scanner(secrets.RULES).spans(text) == [("private_key", 12, 39)]
 
 
+def test_prose_between_the_lines_of_a_key_stays():
+    first, last = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    text = f"It starts with {first} and then, after some base64 lines, ends with {last} as a rule."
+    assert secrets.load_scanner(secrets.RULES).spans(text) == [("private_key", 15, 15 + len(first))]
+
+
+@pytest.mark.parametrize("text", ["token=api_key:" + "n" * 1_000_000, "token=api_key:" * 50_000, "-----BEGIN PRIVATE KEY----- " * 30_000,
+                                  "token='" * 100_000, "0123456789abcdef" * 60_000, "eyJ" * 300_000])
+def test_long_texts_take_linear_time(text):
+    begun = time.process_time()
+    found = secrets.load_scanner(secrets.RULES).spans(text)
+    assert time.process_time() - begun < 20
+    assert [s for s in found if s[0] in secrets.BASE_KINDS] == brute(text)
+
+
 def test_automata_are_minimal():
     # Two ways to write one language give equally many states.
     sizes = [len(compile_patterns([parse(p)], anywhere=False).table) for p in ("(ab|ac)+", "(a(b|c))(a[bc])*")]
