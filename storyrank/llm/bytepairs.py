@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from storyrank.llm.rows import documents
 
-#: A word that makes up this share of all words is encoded once for all, so there are no more than 2**20 of them.
-FREQUENT, FREQUENT_BYTES = 2.0 ** -20, 64
+#: The most frequent words, up to this number and of this length at most, are encoded once for all.
+MOST_WORDS, WORD_BYTES = 1 << 16, 64
 NO_RANK = 2 ** 31 - 1
 #: Pieces of a word from which on all pairs of the lowest rank are joined in one step.
 MANY_PIECES = 512
@@ -139,12 +139,21 @@ def merged(word: Column, ranks: LookUp) -> Column:
 
 
 def frequent_words(docs: DataFrame, ranks: LookUp, text: str = "text") -> dict[bytes, list[int]]:
-    """The ids of the words that make up at least a share ``FREQUENT`` of all words in ``docs``."""
+    """The ids of the most frequent words in ``docs``, up to ``MOST_WORDS``.
+
+    Words are taken by the size of their count, in steps of an eighth of a doubling, as long
+    as all words of a step fit in.
+    """
     counts = docs.select(F.explode(words(F.col(f"`{text}`"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    counts = counts.where(F.octet_length("word") <= FREQUENT_BYTES).persist()
+    counts = counts.where(F.octet_length("word") <= WORD_BYTES).select("word", F.floor(F.log2("n") * 8).alias("step")).persist()
     try:
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        often = counts.where(F.col("n") >= total * FREQUENT).select(F.col("word").cast("binary").alias("word"))
+        least, room = None, MOST_WORDS
+        for step, size in sorted(counts.groupBy("step").count().collect(), reverse=True):
+            room -= size
+            if room < 0:
+                break
+            least = step
+        often = counts.where(F.lit(False) if least is None else F.col("step") >= least).select(F.col("word").cast("binary").alias("word"))
         return {bytes(r.word): r.ids for r in often.select("word", merged(F.col("word"), ranks).alias("ids")).collect()}
     finally:
         counts.unpersist()

@@ -36,7 +36,7 @@ def test_against_the_library(spark, vocabulary, library):
 
 
 def test_rare_words_are_encoded_in_place(spark, vocabulary, library, monkeypatch):
-    monkeypatch.setattr(bytepairs, "FREQUENT", 2.0)
+    monkeypatch.setattr(bytepairs, "MOST_WORDS", 0)
     text = "No word of this is known beforehand, unquestionably"
     df = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert bytepairs.encode_bytes(df, vocabulary).first().ids == library.encode_ordinary(text)
