@@ -30,8 +30,8 @@ from storyrank.llm.rows import documents, parts
 from storyrank.llm.tokens import CHUNK_CHARS, encode, load_encoding
 from storyrank.session import Scratch
 
-#: Rows that are aligned at once, and links after which a block ends.
-ROWS, BLOCK_LINKS = 2048, 6_000_000
+#: Rows and bytes of text that are aligned at once, and links after which a block ends.
+ROWS, BYTES, BLOCK_LINKS = 1024, 1 << 19, 1_000_000
 
 
 class TokenizerPair:
@@ -167,7 +167,7 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str, text: str = "text
     # A link is the place of its id pair in ``pairs``.
     block = T.StructType([T.StructField("block", T.LongType()), T.StructField("docs", T.ArrayType(row)),
                           *T._parse_datatype_string("links array<int>, pairs array<long>, counts array<long>").fields])
-    arrow, rows_at_once, most_links = to_arrow_schema(block), ROWS, BLOCK_LINKS
+    arrow, at_once, most_links = to_arrow_schema(block), (ROWS, BYTES), BLOCK_LINKS
 
     def listed(rows: list[pa.StructArray], links: list[np.ndarray]) -> pa.RecordBatch:
         places, pairs = pd.factorize(np.concatenate(links))
@@ -179,7 +179,7 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str, text: str = "text
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, fields = load_pair(vocabulary, model), list(arrow.field("docs").type.value_type)
         rows, links = [], []
-        for part in (p for batch in batches for p in parts(batch, len(keep), rows_at_once)):
+        for part in (p for batch in batches for p in parts(batch, len(keep), *at_once)):
             columns, found = align_texts(pair, part.column(len(keep)).to_pylist())
             rows.append(pa.StructArray.from_arrays([*part.columns[:len(keep)], *(pa.array(columns[f.name], f.type) for f in fields[len(keep):])],
                                                    fields=fields))
