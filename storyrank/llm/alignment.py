@@ -31,14 +31,16 @@ from storyrank.llm.tokens import CHUNK_CHARS, encode, load_encoding
 from storyrank.session import Scratch
 
 #: Rows and bytes of text that are aligned at once, and links after which a block ends.
-ROWS, BYTES, BLOCK_LINKS = 1024, 1 << 19, 1_000_000
+ROWS, BYTES, BLOCK_LINKS = 1024, 1 << 19, 500_000
+#: Words whose pieces a process keeps from one call to the next.
+WORDS_KEPT = 100_000
 
 
 class TokenizerPair:
     """A byte-level BPE vocabulary (a) and a SentencePiece model (b), with the bytes of their tokens."""
 
     def __init__(self, vocabulary: str, model: str):
-        known = load_encoding(vocabulary)
+        known = load_encoding.__wrapped__(vocabulary)  # only its ranks are kept
         # Without special tokens, their strings in a text are plain text.
         self.a = tiktoken.Encoding(known.name, pat_str=known._pat_str, mergeable_ranks=known._mergeable_ranks, special_tokens={})
         self.b = PieceCodec(model)
@@ -63,6 +65,8 @@ class TokenizerPair:
         """For each text the ids of both sides; none where their bytes aren't space and text."""
         none = (np.zeros(0, np.int64),) * 2
         filled = [t or "" for t in texts]
+        if len(self.b.words) > WORDS_KEPT:
+            self.b.words = {" ": self.b.words[" "]}
         found = []
         for text, (b, _, _) in zip(filled, self.b.encode(filled), strict=True):
             b = b[:-1]  # without the end id
