@@ -82,7 +82,7 @@ def fingerprint_chunks(docs: DataFrame, text: str = "text", keep: tuple[str, ...
 def with_followers(docs: DataFrame, partitions: int) -> DataFrame:
     """Rows of ``docs`` (doc_id, text) by descending id, so that each is followed by the next one.
 
-    Every partition holds whole runs of ids (``run``); the row after a run's last is added
+    Every partition holds one run of ids (``run``); the row after a run's last is added
     to it with ``extra`` set, and the first of all follows the last.  Only a few ids for
     each partition reach the driver, and the texts are shuffled once.  Null ids come last.
     """
@@ -106,7 +106,7 @@ def with_followers(docs: DataFrame, partitions: int) -> DataFrame:
                           for o, r in zip(order.tolist(), runs, strict=True)], dtype=object)
 
     return (docs.withColumn("place", F.explode(places("order"))).select("place.*", "order", "doc_id", "text")
-            .repartition(partitions, "run").sortWithinPartitions("run", "extra", F.desc("order"), "text")
+            .repartitionById(partitions, F.col("run")).sortWithinPartitions("run", "extra", F.desc("order"), "text")
             .select("run", "extra", "doc_id", "text"))
 
 

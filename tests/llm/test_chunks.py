@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+import pytest
+
 from storyrank.llm import chunks
 
 
@@ -32,10 +34,22 @@ def test_rolling_hash_against_sums():
         start = end
 
 
+def share(text, other):
+    """How much of the distinct chunks of ``text``, by their bytes, ``other`` has as well."""
+    def pieces(data):
+        ends = chunks.cuts(data)
+        return {data[a:b] for a, b in zip([0, *ends], ends, strict=False)}
+
+    own, others = pieces(text.encode()), pieces(other.encode())
+    return len(b"".join(own & others)) / len(b"".join(own)) if own else float(not others)
+
+
 def test_followers(spark, tmp_path):
     r = random.Random(5)
     texts = {i * 7 - 40: "".join(r.choice("ab é\n") for _ in range(r.choice([0, 1, 2, 50, 3000]))) for i in range(57)}
     texts[-40] = None
+    texts[9] += "".join(r.choice("ab é\n") for _ in range(2000))
+    texts[2] = "Moved. " + texts[9]
     spark.createDataFrame([(k, t, "x", "y") for k, t in texts.items()], "doc_id long, text string, run string, extra string"
                           ).write.parquet(str(tmp_path / "documents.parquet"))
     rows = {row.doc_id: row for row in chunks.document_chunks(spark, str(tmp_path)).collect()}
@@ -49,7 +63,8 @@ def test_followers(spark, tmp_path):
         assert rows[a].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert rows[a].edited_fingerprint == chunks.written(chunks.chunk_lengths(edited))
         assert rows[a].fingerprint == rows[b].fingerprint or text != follower
-        assert 0 <= rows[a].near_edited <= 1 and 0 <= rows[a].near_next <= 1
+        assert rows[a].near_edited == pytest.approx(share(text, edited))
+        assert rows[a].near_next == pytest.approx(share(text, follower))
 
 
 def test_single_and_empty_tables(spark, tmp_path):
