@@ -74,22 +74,29 @@ def post_changes(msgs: DataFrame, heads: DataFrame) -> DataFrame:
 
 
 def versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """``stored`` rows and those that ``changes`` put, each with the time between which it holds."""
+    """The texts of ``stored`` rows and of those that ``changes`` put, each with the time between which it holds.
+
+    Headlines are sent again at every poll.  A row that only repeats the text before it
+    starts no version, so a post doesn't meet each repetition.
+    """
     at = F.struct(*store.ORDER)
     rows = stored.withColumn("since", F.lit(None).cast(schemas.PLACE)).unionByName(
         changes.where(F.col("kind") == store.PUT).select(*schemas.STORE_COLUMNS, at.alias("since")))
-    return rows.withColumn("until", F.lead("since").over(Window.partitionBy("_id").orderBy(F.asc_nulls_first("since"))))
+    in_time = Window.partitionBy("_id").orderBy(F.asc_nulls_first("since"))
+    rows = rows.withColumn("before", F.lag(F.struct("text")).over(in_time))
+    rows = rows.where(F.col("before").isNull() | ~F.col("before.text").eqNullSafe(F.col("text"))).drop("before")
+    return rows.withColumn("until", F.lead("since").over(in_time))
 
 
 class StoreStream:
-    """One store fed by topics; ``apply(stored, messages, before, step)`` gives the changes of whole
-    batches.  ``step`` numbers this call and ``before`` the one that it builds on, if any."""
+    """One store fed by topics; ``apply(stored, messages, earlier, step)`` gives the changes of whole
+    batches.  ``step`` numbers this call; ``earlier`` are the ones since the store was last merged."""
 
     #: Messages that are worked on together; more are cut between batches.
     AT_ONCE = 1_000_000
 
     def __init__(self, spark: SparkSession, topics: dict[str, Topic], initial: DataFrame, root: str,
-                 apply: Callable[[DataFrame, DataFrame, int | None, int], DataFrame], name: str):
+                 apply: Callable[[DataFrame, DataFrame, list[int], int], DataFrame], name: str):
         self.spark, self.topics, self.root, self.apply, self.name = spark, topics, root, apply, name
         self.log = store.StoreLog(spark, f"{root}/store", initial)
         self.waiting = store.Numbered(spark, f"{root}/waiting", schemas.TOPIC_MESSAGES)
@@ -147,8 +154,8 @@ class StoreStream:
             low = high
 
     def _write(self, msgs: DataFrame, state: dict, **facts) -> dict:
-        before, step = (state["changes"] or [None])[-1], self.log.state()["step"] + 1
-        return self.log.write(self.apply(self.log.read(state), msgs, before, step), state, **facts)
+        step = self.log.state()["step"] + 1
+        return self.log.write(self.apply(self.log.read(state), msgs, state["changes"], step), state, **facts)
 
     def _finish(self) -> None:
         """Apply what still waits, ahead of the messages that may follow; a later trigger builds on the state before."""
@@ -207,22 +214,30 @@ def live_stream(spark: SparkSession, headlines: Topic, posts: Topic, initial: Da
 
 
 class SeenPosts:
-    """Per post id, when the last kept copy landed; forgotten after the delay."""
+    """Per post id, when the last kept copy landed; forgotten after the delay.
+
+    A step writes only the posts that it keeps.  Where the store's log merges its changes,
+    the step writes all ids that still count, so later ones read nothing older.
+    """
 
     def __init__(self, spark: SparkSession, root: str, delay_hours: float = POST_DEDUP_HOURS):
         self.delay = int(delay_hours * 3600 * 1_000_000)
         self.seen = store.Numbered(spark, root, schemas.SEEN)
 
-    def kept(self, decoded: DataFrame, before: int | None, n: int) -> DataFrame:
-        """The messages of step ``n`` that count after step ``before``; writes the state for the next one."""
-        seen = self.seen.read(*[] if before is None else [before])
+    def kept(self, decoded: DataFrame, earlier: list[int], n: int) -> DataFrame:
+        """The messages of step ``n`` that count after the ``earlier`` steps; writes what later ones need to know."""
+        last = F.max("last_t").alias("last_t")
+        seen = self.seen.read(*earlier).groupBy("_id").agg(last)
         landed = F.unix_micros("landed_at")
         fresh = (decoded.where(F.col("_id").isNotNull()).join(seen, "_id", "left")
                  .where(F.col("last_t").isNull() | (landed > F.col("last_t") + F.lit(self.delay))).drop("last_t"))
         kept = scratch_table(dedup.first_copies(fresh, self.delay / 3600e6))
-        newest = decoded.agg(F.max(landed)).first()[0]
-        state = seen.unionByName(kept.select("_id", landed.alias("last_t"))).groupBy("_id").agg(F.max("last_t").alias("last_t"))
-        self.seen.write(state if newest is None else state.where(F.col("last_t") >= F.lit(newest - self.delay)), n)
+        state = kept.groupBy("_id").agg(F.max(landed).alias("last_t"))
+        if len(earlier) >= store.StoreLog.MERGED_AFTER:
+            newest = decoded.agg(F.max(landed)).first()[0]
+            state = seen.unionByName(state).groupBy("_id").agg(last)
+            state = state if newest is None else state.where(F.col("last_t") >= F.lit(newest - self.delay))
+        self.seen.write(state, n)
         return kept
 
 
@@ -231,8 +246,8 @@ def dedup_boost_stream(spark: SparkSession, topic: Topic, initial: DataFrame, ro
     """Add post engagement to stored scores, counting each post once across batches."""
     seen = SeenPosts(spark, f"{root}/seen", delay_hours)
 
-    def apply(stored: DataFrame, msgs: DataFrame, before: int | None, step: int) -> DataFrame:
-        kept = seen.kept(messages.decode_posts(msgs, keep=[*MSG_KEY, "landed_at"]), before, step)
+    def apply(stored: DataFrame, msgs: DataFrame, earlier: list[int], step: int) -> DataFrame:
+        kept = seen.kept(messages.decode_posts(msgs, keep=[*MSG_KEY, "landed_at"]), earlier, step)
         return post_changes(msgs.join(kept.select(*MSG_KEY), MSG_KEY, "left_semi"), _always(stored))
 
     return StoreStream(spark, {POSTS: topic}, initial, root, apply, "boost once")
@@ -245,7 +260,9 @@ def kept_posts(spark: SparkSession, topic: Topic, root: str, delay_hours: float
     def process(batch: DataFrame, batch_id: int) -> None:
         with temporary_tables():
             decoded = scratch_table(messages.decode_posts(spread(batch), keep=[*MSG_KEY, "landed_at"]))
-            kept.write(seen.kept(decoded, batch_id - 1 if batch_id else None, batch_id), batch_id)
+            merged = store.StoreLog.MERGED_AFTER
+            earlier = list(range(max(batch_id - 1, 0) // merged * merged, batch_id))
+            kept.write(seen.kept(decoded, earlier, batch_id), batch_id)
 
     (topic.stream(spark).writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())

@@ -173,7 +173,37 @@ def test_published_records_reach_the_store(spark, tiny, tmp_path):
     assert _collected(live) == brute.run_live(_rows(tiny, "headline_store"), *sent)
 
 
-def test_seen_posts_survive_restarts_and_expire(spark, tmp_path):
+def test_posts_count_once_over_many_triggers(spark, split_topics, tmp_path, monkeypatch):
+    monkeypatch.setattr(store.StoreLog, "MERGED_AFTER", 2)
+    monkeypatch.setattr(jobs.StoreStream, "AT_ONCE", 2)
+    stored = [{"_id": "h", "original_text": "x", "text": "harbour bridge opens early", "score": 1000, "source": "newsapi"}]
+    running = jobs.dedup_boost_stream(spark, split_topics[1], spark.createDataFrame(stored, schemas.STORE), str(tmp_path), 10.5 / 3600)
+    last, added = {}, 0
+    for _, _, landed, value in POSTS:
+        post = json.loads(value)
+        if post["_id"] not in last or (landed - last[post["_id"]]).total_seconds() > 10.5:
+            last[post["_id"]] = landed
+            added += post["score"]
+    assert _collected(running.replay())["h"]["score"] == 1000 + added
+    assert running.log.state()["step"] > 3
+
+
+def test_repeated_headlines_are_one_version(spark):
+    def put(seconds, text):
+        return (START + datetime.timedelta(seconds=seconds), store.PUT, 0, "h", text, text, seconds, "newsapi")
+
+    stored = spark.createDataFrame([("h", "a", "a", 1, "newsapi"), ("other", None, None, 1, "newsapi")], schemas.STORE)
+    changes = spark.createDataFrame([put(10, "a"), put(20, "b"), put(30, "b"), put(40, None), put(50, None), put(60, "a")], schemas.CHANGES)
+    end = lambda place: place and (place.batch_end - START).seconds
+    found = [(r._id, r.text, end(r.since), end(r.until)) for r in jobs.versions(stored, changes).collect()]
+    assert sorted(found, key=str) == sorted([("h", "a", None, 20), ("h", "b", 20, 40), ("h", None, 40, 60), ("h", "a", 60, None),
+                                             ("other", None, None, None)], key=str)
+
+
+@pytest.mark.parametrize("merged_after", [1, 16])
+def test_seen_posts_survive_restarts_and_expire(spark, tmp_path, monkeypatch, merged_after):
+    monkeypatch.setattr(store.StoreLog, "MERGED_AFTER", merged_after)
+
     def send(i, *hours):
         rows = [(0, 100 * i + j, START + datetime.timedelta(hours=h), b'{"_id":"p","text":"x","score":1}') for j, h in enumerate(hours)]
         spark.createDataFrame(rows, schemas.MESSAGES).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
