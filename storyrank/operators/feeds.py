@@ -30,13 +30,13 @@ def cards_of(pages: pd.Series) -> pd.Series:
 def html_cards(pages: DataFrame, categories: Sequence[str] = CARD_CATEGORIES) -> DataFrame:
     """One record per news card of the covered categories, in page order.
 
-    Output: page_id, poll_id, card_no (from 1), _id (time '-' date, null if
-    either is missing), text (the text of the title's link, null if there is no
+    Output: page_id, poll_id, category, card_no (from 1), _id (time '-' date, null
+    if either is missing), text (the text of the title's link, null if there is no
     link), source.  Pages without the name of the card class aren't parsed.
     """
     covered = pages.where(F.col("category").isin(*categories) & F.contains(F.col("html"), F.lit(CARD)))
-    cards = covered.select("page_id", "poll_id", F.posexplode(cards_of("html")).alias("place", "card"))
-    return cards.select("page_id", "poll_id", (F.col("place") + 1).cast("int").alias("card_no"), "card._id", "card.text",
+    cards = covered.select("page_id", "poll_id", "category", F.posexplode(cards_of("html")).alias("place", "card"))
+    return cards.select("page_id", "poll_id", "category", (F.col("place") + 1).cast("int").alias("card_no"), "card._id", "card.text",
                         F.lit(FEEDS[0]).alias("source"))
 
 

@@ -5,28 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyrank.config import HEADLINE_THRESHOLD
+from storyrank.config import FEEDS, HEADLINE_THRESHOLD
+from storyrank.operators import boost
 from storyrank.operators.features import postings, text_key
 from storyrank.operators.similarity import cosine_pairs
 from storyrank.session import Scratch
 
 
-def distinct_stories(stored: DataFrame, threshold: tuple[int, int] = HEADLINE_THRESHOLD) -> DataFrame:
-    """One row per story: _id, original_text and score of its opening headline, and its numbers of headlines and feeds.
+def opening_places(texts: DataFrame, threshold: tuple[int, int] = HEADLINE_THRESHOLD) -> DataFrame:
+    """(key, opener) of each text that has words: the place of the headline that opened its story.
 
-    Headlines are taken by falling score, then id.  Each joins the first story whose opening
-    headline it matches, or else opens one.  Headlines of one text share a story, so only the
-    first of each text is decided.  Every turn decides all whose earlier matches are decided,
-    so the number of turns is that of the longest chain of matches that depend on each other,
-    not that of headlines.
+    ``texts`` holds headlines with the ``key`` of their ``text`` and a ``place``, by which they are
+    taken one after another.  Each joins the first story whose opening headline it matches, or
+    else opens one.  Headlines of one text share a story, so only the first of each text is
+    decided.  Every turn decides all whose earlier matches are decided, so the number of turns
+    is that of the longest chain of matches that depend on each other, not that of headlines.
     """
-    scratch = Scratch(stored.sparkSession, "stories")
-    place = F.struct((-F.col("score")).isNull().alias("last"), (-F.col("score")).alias("falling"), "_id")
-    heads = scratch.table(stored.withColumns({"place": place, "key": text_key()}))
-    texts = heads.where("text is not null")
+    scratch = Scratch(texts.sparkSession, "stories")
 
     def side(s: str) -> DataFrame:
-        return postings(texts.select(text_key().alias(f"key_{s}"), "text"), [f"key_{s}"], "text", f"norm_{s}", f"tf_{s}")
+        return postings(texts.select(F.col("key").alias(f"key_{s}"), "text"), [f"key_{s}"], "text", f"norm_{s}", f"tf_{s}")
 
     alike = scratch.table(cosine_pairs(side("l"), side("r"), ["key_l"], ["key_r"], threshold=threshold).select("key_l", "key_r"))
     # A text without words matches nothing, not even itself.
@@ -51,8 +49,48 @@ def distinct_stories(stored: DataFrame, threshold: tuple[int, int] = HEADLINE_TH
         decided = scratch.table(decided.unionByName(new))
         open_links = scratch.table(open_links.join(new, "place", "left_anti"))
 
-    found = firsts.join(decided, "place").select("key", "opener")
+    return firsts.join(decided, "place").select("key", "opener")
+
+
+def distinct_stories(stored: DataFrame, threshold: tuple[int, int] = HEADLINE_THRESHOLD) -> DataFrame:
+    """One row per story: _id, original_text and score of its opening headline, and its numbers of headlines and feeds.
+
+    Headlines are taken by falling score, then id.  One without words is a story of its own.
+    """
+    place = F.struct((-F.col("score")).isNull().alias("last"), (-F.col("score")).alias("falling"), "_id")
+    heads = Scratch(stored.sparkSession, "stories").table(stored.withColumns({"place": place, "key": text_key()}))
+    found = opening_places(heads.where("text is not null"), threshold)
     members = heads.join(found, "key", "left").withColumn("opener", F.coalesce("opener", "place"))
     sizes = members.groupBy("opener").agg(F.count("*").alias("headlines"), F.count_distinct("source").alias("feeds"))
     return sizes.join(heads.select(F.col("place").alias("opener"), "_id", "original_text", "score"), "opener").select(
         "_id", "original_text", "score", "headlines", "feeds")
+
+
+def story_spread(headlines: DataFrame, posts: DataFrame) -> DataFrame:
+    """One row per story: when each feed and the posts first carried it, and how many of them did.
+
+    Both inputs are cleaned rows with their message's place on the topic.  Stories open in the
+    order of the topic.  A post, over all rows of its id, belongs to the story whose opening
+    headline it is most similar to, the earliest of several, or to none.
+    """
+    scratch = Scratch(headlines.sparkSession, "spread")
+    place = F.struct("landed_at", "topic_partition", "msg_offset", "segment_no").alias("place")
+    carried = headlines.where(F.col("source").isin(*FEEDS)).groupBy("text", "source").agg(
+        F.min(F.struct(place, "original_text")).alias("first"))
+    texts = scratch.table(carried.select(text_key().alias("key"), "text", "source", "first.*"))
+    members = scratch.table(texts.join(opening_places(texts), "key"))
+    feeds = members.groupBy("opener").agg(*[
+        F.min(F.when(F.col("source") == f, F.col("place.landed_at"))).alias(f"{f}_at") for f in FEEDS])
+    opening = members.where("place = opener").select("opener", "text", "original_text")
+
+    told = scratch.table(posts.groupBy("_id", "text").agg(F.min("landed_at").alias("landed_at")))
+    unscored = F.lit(0).cast("long").alias("score")
+    pairs = boost.candidates(boost.post_contents(told.select("_id", "text", unscored)),
+                             opening.select(F.col("opener").alias("_id"), "text", unscored))
+    # Rounding lets equal cosines of different lengths tie.
+    matches = boost.best_match(pairs.withColumn("cosine", F.round("cosine", 12)))
+    joined = told.join(matches.select(F.col("post_id").alias("_id"), F.col("headline_id").alias("opener")), "_id")
+    rows = opening.join(feeds, "opener").join(joined.groupBy("opener").agg(F.min("landed_at").alias("posts_at")), "opener", "left")
+    times = [*(f"{f}_at" for f in FEEDS), "posts_at"]
+    carriers = sum((F.col(t).isNotNull().cast("int") for t in times), F.lit(0))
+    return rows.select("text", "original_text", *times, carriers.alias("sources"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storyrank import schemas, session
 from storyrank.config import FEEDS, POST_SOURCE
-from storyrank.operators import batching, boost, cleaning, stories
+from storyrank.operators import batching, boost, cleaning, feeds, rising, sections, stories
 from storyrank.plans import feeds as feed_plans
 from storyrank.plans import headlines as H
 from storyrank.plans import posts as P
@@ -144,6 +144,29 @@ def distinct_stories_job(spark: SparkSession, folder: str) -> DataFrame:
     return stories.distinct_stories(scratch_table(headline_backfill_job(spark, folder)))
 
 
+def story_spread_job(spark: SparkSession, folder: str) -> DataFrame:
+    """When each feed and the social network first carried each story of the two topics."""
+    keys = [*H.MSG_KEY, "landed_at"]
+    heads = messages.decode_headlines(read_table(spark, folder, "headline_messages"), keep=keys)
+    posts = messages.decode_posts(read_table(spark, folder, "post_messages"), keep=keys)
+    return stories.story_spread(cleaning.clean_rows(cleaning.with_seed_score(heads), keys),
+                                cleaning.clean_rows(posts, keys, require_score=True))
+
+
+def headline_sections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Article and search headlines with the category of the news cards that tell their story."""
+    fields = ["_id", "text", "source"]
+    cards = feeds.html_cards(read_table(spark, folder, "card_pages")).select("category", *fields)
+    articles = feeds.article_records(read_table(spark, folder, "article_responses")).select(*fields)
+    found = feeds.search_records(read_table(spark, folder, "search_responses")).select(*fields)
+    return sections.headline_sections(cards, articles.unionByName(found))
+
+
+def rising_stories_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, the stories of the rebuilt store by the post engagement that they gained."""
+    return rising.rising_stories(read_table(spark, folder, "statuses"), scratch_table(headline_backfill_job(spark, folder)))
+
+
 def boost_batch_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Boost the store with every post on the topic as one batch; write it as the next snapshot."""
     root = _root(spark, "boost_batch", out)
