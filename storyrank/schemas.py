@@ -26,6 +26,13 @@ TOPIC_MESSAGES = _s(("topic", StringType()), *((f.name, f.dataType) for f in MES
 PLACE = _s(("batch_end", TimestampType()), ("kind", IntegerType()), ("batch_seq", IntegerType()))
 CHANGES = _s(*((f.name, f.dataType) for f in [*PLACE.fields, *STORE.fields]))
 
+# What a live run publishes: each change of a stored row, and the top stories at each full hour.
+ROW_CHANGES = _s(("changed_at", TimestampType()), ("topic", StringType()), ("batch_seq", IntegerType()), ("_id", StringType()),
+                 ("original_text", StringType()), ("text", StringType()), ("old_score", LongType()), ("score", LongType()),
+                 ("source", StringType()))
+BOARDS = _s(("hour", TimestampType()), ("rank", IntegerType()), ("_id", StringType()), ("original_text", StringType()),
+            ("score", LongType()), ("source", StringType()))
+
 # When the last counted copy of a post landed (microseconds), and the messages that count.
 SEEN = _s(("_id", StringType()), ("last_t", LongType()))
 KEPT_POSTS = _s(("topic_partition", IntegerType()), ("msg_offset", LongType()), ("_id", StringType()),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storyrank import schemas
@@ -68,6 +68,29 @@ def fold(base: DataFrame, changes: DataFrame) -> DataFrame:
         "_id", "original_text", "text", (F.col("score") + F.coalesce("added", F.lit(0))).alias("score"), "source")
 
 
+def row_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each row of ``stored`` that a batch of ``changes`` creates or changes: ORDER, old_score and the row after the batch.
+
+    A batch that writes the values that are stored already gives no row.
+    """
+    values = schemas.STORE_COLUMNS[1:]
+    touched = stored.join(changes.select("_id").distinct(), "_id", "left_semi").select(
+        F.lit(None).cast("timestamp").alias("batch_end"), F.lit(PUT).alias("kind"), F.lit(0).alias("batch_seq"), *schemas.STORE_COLUMNS)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy("_id").orderBy(*ORDER)
+    rows = touched.unionByName(changes).withColumn("puts", F.count_if(F.col("kind") == PUT).over(in_order.rowsBetween(*so_far)))
+    since_put = Window.partitionBy("_id", "puts").orderBy(*ORDER).rowsBetween(*so_far)
+    put = F.first(F.struct(*values)).over(since_put)
+    added = F.sum(F.when(F.col("kind") == ADD, F.col("score"))).over(since_put)
+    rows = rows.where("puts > 0").select("_id", *ORDER, put.alias("put"), added.alias("added"))
+    after = F.struct("put.original_text", "put.text", (F.col("put.score") + F.coalesce("added", F.lit(0))).alias("score"), "put.source")
+    rows = rows.select("_id", *ORDER, after.alias("after"))
+    rows = rows.withColumn("before", F.lag("after").over(in_order))
+    changed = F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("after"))
+    return rows.where(F.col("batch_end").isNotNull() & changed).select(
+        *ORDER, "_id", F.col("before.score").alias("old_score"), "after.*")
+
+
 class Numbered:
     """Parquet tables with a growing number each, below one folder."""
 

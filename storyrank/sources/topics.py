@@ -6,6 +6,7 @@ Both have the same message columns, so every function behind them is shared.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,14 @@ class Topic:
     ``most`` limits what one trigger takes: messages of a live topic, files of a folder.
     A job's first run on a live topic starts at the latest message; ``startingOffsets`` in
     ``options`` says otherwise, and later runs go on where the last one stopped.
+    Messages that landed before ``since`` are never taken.
     """
 
     path: str | None = None
     fmt: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     most: int | None = None
+    since: datetime | None = None
 
     def reader_options(self) -> dict[str, str]:
         limit = "maxOffsetsPerTrigger" if self.fmt == "kafka" else "maxFilesPerTrigger"
@@ -35,6 +38,10 @@ class Topic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream with the declared columns."""
+        found = self._read(spark)
+        return found if self.since is None else found.where(F.col("landed_at") >= F.lit(self.since))
+
+    def _read(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format(self.fmt).options(**self.reader_options())
         if self.fmt == "kafka":
             return reader.load().select(F.col("partition").cast("int").alias("topic_partition"), F.col("offset").alias("msg_offset"),

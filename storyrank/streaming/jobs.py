@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +34,11 @@ HEADLINES, POSTS, CLOCK = "headlines", "posts", "clock"
 SECONDS = {HEADLINES: HEADLINE_TRIGGER_SECONDS, POSTS: POST_TRIGGER_SECONDS}
 
 
+def interval_end() -> Column:
+    """When the interval of a message of either topic ends, in microseconds."""
+    return F.unix_micros(F.when(F.col("topic") == HEADLINES, batch_end(HEADLINES)).otherwise(batch_end(POSTS)))
+
+
 def batch_end(topic: str):
     return F.timestamp_micros(F.unix_micros(batching.interval_start(F.col("landed_at"), SECONDS[topic]))
                               + F.lit(SECONDS[topic] * 1_000_000))
@@ -125,19 +130,26 @@ class StoreStream:
         fresh = spread(batch.select(*schemas.TOPIC_MESSAGES.fieldNames()))
         msgs = scratch_table(left.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True))))
         clock = F.col("topic") == CLOCK
-        seen = msgs.agg(F.max(F.when(~clock, F.col("landed_at"))).alias("newest"), F.max(F.when(clock, F.col("landed_at"))).alias("now"),
+        landed = F.unix_micros("landed_at")
+        seen = msgs.agg(F.max(F.when(~clock, landed)).alias("newest"), F.max(F.when(clock, landed)).alias("now"),
                         F.count_if(~clock).alias("all"), F.count_if(~clock & F.col("fresh")).alias("fresh")).first()
-        if not seen["all"]:
-            return
         newest = seen["now"] if self.timed and not seen["fresh"] else seen["newest"]
-        msgs = msgs.where(~clock).withColumn("end", F.unix_micros(
-            F.when(F.col("topic") == HEADLINES, batch_end(HEADLINES)).otherwise(batch_end(POSTS))))
-        over = F.coalesce(F.col("end") <= F.unix_micros(F.lit(newest).cast("timestamp")), F.lit(False))
+        if not seen["all"] and not self.due(state, newest):
+            return
+        msgs = msgs.where(~clock).withColumn("end", interval_end())
+        over = F.coalesce(F.col("end") <= F.lit(newest).cast("long"), F.lit(False))
         self.waiting.write(msgs.where(~over), trigger)
-        self._apply(msgs.where(over), state, trigger, seen["all"])
+        self._apply(msgs.where(over), state, trigger, seen["all"], newest)
 
-    def _apply(self, msgs: DataFrame, state: dict, trigger: int, size: int) -> None:
-        """Write the changes of ``msgs`` (with the end of their batch) behind what ``state`` holds of the trigger."""
+    def due(self, state: dict, now: int | None) -> bool:
+        """Whether a trigger without any message has something to write at ``now``."""
+        return False
+
+    def _apply(self, msgs: DataFrame, state: dict, trigger: int, size: int, newest: int | None) -> None:
+        """Write the changes of ``msgs`` (with the end of their batch) behind what ``state`` holds of the trigger.
+
+        All batches that end by ``newest`` are among them.
+        """
         low = state["upto"] if state.get("trigger") == trigger else None
         cuts = []
         if size > self.AT_ONCE:
@@ -150,19 +162,28 @@ class StoreStream:
             if high is not None:
                 part = part.where(F.col("end") <= high)
             waiting = trigger if high is None else state.get("waiting")
-            state = self._write(part.drop("end", "fresh"), state, trigger=trigger, upto=high, waiting=waiting)
+            state = self._write(part.drop("end", "fresh"), state, trigger=trigger, upto=high, waiting=waiting,
+                                until=newest if high is None else high)
             low = high
 
     def _write(self, msgs: DataFrame, state: dict, **facts) -> dict:
-        step = self.log.state()["step"] + 1
-        return self.log.write(self.apply(self.log.read(state), msgs, state["changes"], step), state, **facts)
+        stored, step = self.log.read(state), self.log.state()["step"] + 1
+        return self.commit(stored, self.apply(stored, msgs, state["changes"], step), state, facts)
+
+    def commit(self, stored: DataFrame, changes: DataFrame, state: dict, facts: dict) -> dict:
+        """Write ``changes`` of what is ``stored`` in ``state``; ``facts["until"]`` is when their last batch may have ended."""
+        return self.log.write(changes, state, **facts)
 
     def _finish(self) -> None:
         """Apply what still waits, ahead of the messages that may follow; a later trigger builds on the state before."""
         state = self.log.state()
-        if state.get("waiting") and not (rest := self.waiting.read(state["waiting"])).isEmpty():
+        if not state.get("waiting"):
+            return
+        rest = self.waiting.read(state["waiting"])
+        last = rest.agg(F.max(interval_end())).first()[0]
+        if last is not None:
             with temporary_tables():
-                self._write(rest, state, ahead_of=state)
+                self._write(rest, state, ahead_of=state, until=last)
 
     def _writer(self):
         return (self._stream().writeStream.queryName(f"{self.name} {self.root.rpartition('/')[2]}").foreachBatch(self._process)
@@ -204,13 +225,14 @@ def boost_stream(spark: SparkSession, topic: Topic, initial: DataFrame, root: st
     return StoreStream(spark, {POSTS: topic}, initial, root, lambda stored, msgs, *steps: post_changes(msgs, _always(stored)), "boost")
 
 
-def live_stream(spark: SparkSession, headlines: Topic, posts: Topic, initial: DataFrame, root: str) -> StoreStream:
+def live_stream(spark: SparkSession, headlines: Topic, posts: Topic, initial: DataFrame, root: str,
+                kind: type[StoreStream] = StoreStream) -> StoreStream:
     """Both jobs on one store: posts match what headline batches before them have stored."""
     def apply(stored: DataFrame, msgs: DataFrame, *steps) -> DataFrame:
         put = scratch_table(headline_changes(msgs.where(F.col("topic") == HEADLINES)))
         return put.unionByName(post_changes(msgs.where(F.col("topic") == POSTS), versions(stored, put)))
 
-    return StoreStream(spark, {HEADLINES: headlines, POSTS: posts}, initial, root, apply, "live store")
+    return kind(spark, {HEADLINES: headlines, POSTS: posts}, initial, root, apply, "live store")
 
 
 class SeenPosts:

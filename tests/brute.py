@@ -172,8 +172,11 @@ def add_batch(store: dict, rows: list[dict]) -> None:
             store[i] = {**store[i], "score": store[i]["score"] + score}
 
 
-def run_live(store: list[dict], headlines: list[dict], posts: list[dict]) -> dict:
-    """The store after all batches of both topics, one after another."""
+def run_live(store: list[dict], headlines: list[dict], posts: list[dict], after=None) -> dict:
+    """The store after all batches of both topics, one after another.
+
+    ``after(batch, store before, store now)`` is called for each batch.
+    """
     batches = defaultdict(list)
     places = headline_batches([{**m, "landed_us": landed_us(m)} for m in headlines])
     for m in headlines:
@@ -184,8 +187,10 @@ def run_live(store: list[dict], headlines: list[dict], posts: list[dict]) -> dic
         batches[t - t % 2_000_000 + 2_000_000, 1, 0].append(decode(m["value"], ("_id", "text", "source", "score")))
     now = {r["_id"]: dict(r) for r in store}
     for key in sorted(batches):
-        rows = clean_rows(batches[key], require_score=key[1] == 1)
+        rows, before = clean_rows(batches[key], require_score=key[1] == 1), dict(now)
         (add_batch if key[1] else put_batch)(now, rows)
+        if after:
+            after(key, before, now)
     return now
 
 
