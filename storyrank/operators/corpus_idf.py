@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyrank.config import POST_THRESHOLD
 from storyrank.operators.features import NUM_FEATURES, term_frequencies, text_key
+from storyrank.operators.nearness import NEAREST, similar_rows
 
 
 def idf_table(headlines: DataFrame) -> tuple[DataFrame, float]:
@@ -28,12 +30,12 @@ def idf_table(headlines: DataFrame) -> tuple[DataFrame, float]:
 
 
 def _weighted(tf: DataFrame, idf: DataFrame, unseen: float, key: str) -> DataFrame:
-    w = (tf.join(F.broadcast(idf), "bucket", "left")
-         .withColumn("w", F.col("tf") * F.coalesce(F.col("idf"), F.lit(unseen))))
-    return w.withColumn("len", F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(key))))
+    """(key, counts): each row's buckets with their counts times the idf, those that weigh nothing left out."""
+    w = tf.join(F.broadcast(idf), "bucket", "left").select(key, "bucket", (F.col("tf") * F.coalesce("idf", F.lit(unseen))).alias("tf"))
+    return w.where("tf <> 0").groupBy(key).agg(F.sort_array(F.collect_list(F.struct("bucket", "tf"))).alias("counts"))
 
 
-def corpus_matches(cleaned_posts: DataFrame, headlines: DataFrame, threshold: float = 0.25,
+def corpus_matches(cleaned_posts: DataFrame, headlines: DataFrame, threshold: tuple[int, int] = POST_THRESHOLD,
                    digits: int = 9) -> DataFrame:
     """post_id, headline_id, cosine: each post's best headline above ``threshold``."""
     assert NUM_FEATURES <= 1 << 20
@@ -42,13 +44,9 @@ def corpus_matches(cleaned_posts: DataFrame, headlines: DataFrame, threshold: fl
     hw = _weighted(term_frequencies(heads, ["_id"]), idf, unseen, "_id")
     texts = cleaned_posts.select(text_key().alias("key"), "text").dropDuplicates(["key"])
     pw = _weighted(term_frequencies(texts, ["key"]), idf, unseen, "key")
-    pairs = (pw.select(F.col("key").alias("post_text"), "bucket", F.col("w").alias("wp"), F.col("len").alias("lp"))
-             .join(hw.select(F.col("_id").alias("headline_id"), "bucket", F.col("w").alias("wh"),
-                             F.col("len").alias("lh")), "bucket")
-             .groupBy("post_text", "headline_id")
-             .agg(F.sum(F.col("wp") * F.col("wh")).alias("dot"), F.max("lp").alias("lp"), F.max("lh").alias("lh")))
-    cos = F.when((F.col("lp") > 0) & (F.col("lh") > 0), F.col("dot") / (F.col("lp") * F.col("lh"))).otherwise(0.0)
-    pairs = pairs.withColumn("cosine", cos).where(F.col("cosine") > threshold)
+    near = similar_rows(pw.select(F.struct(F.col("key").alias("post_text")).alias("left"), "counts"),
+                        hw.select(F.struct(F.col("_id").alias("headline_id")).alias("right"), "counts"), threshold, NEAREST)
+    pairs = near.select("left.post_text", "right.headline_id", "cosine")
     posts = cleaned_posts.select(F.col("_id").alias("post_id"), text_key().alias("post_text"),
                                  F.col("score").alias("post_score"))
     cands = pairs.join(posts, "post_text")
