@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from storyrank.config import CARD_CATEGORIES, HEADLINE_THRESHOLD
 from storyrank.operators.cleaning import clean_rows, with_seed_score
-from storyrank.operators.features import postings, text_key
-from storyrank.operators.similarity import cosine_pairs
+from storyrank.operators.features import text_key
+from storyrank.operators.nearness import similar_rows, vectors
 from storyrank.session import Scratch
 
 
@@ -25,7 +25,7 @@ def headline_sections(cards: DataFrame, headlines: DataFrame, categories: Sequen
     left out.
 
     Texts are compared once, however many records share them: cards are counted per text and
-    category beforehand.
+    category beforehand, and added up where a headline meets them.
     """
     scratch = Scratch(cards.sparkSession, "sections")
 
@@ -34,18 +34,22 @@ def headline_sections(cards: DataFrame, headlines: DataFrame, categories: Sequen
         return scratch.table(rows.select(*keys, "_id", "original_text", "text", "source", text_key("original_text").alias("whole"),
                                          text_key().alias("key")))
 
-    def side(rows: DataFrame, s: str) -> DataFrame:
-        return postings(rows.select(F.col("key").alias(f"key_{s}"), "text"), [f"key_{s}"], "text", f"norm_{s}", f"tf_{s}")
-
-    def wholes(rows: DataFrame, s: str) -> DataFrame:
-        return rows.select(F.col("key").alias(f"key_{s}"), F.col("whole").alias(f"whole_{s}")).distinct()
+    def wholes(rows: DataFrame) -> DataFrame:
+        """The different segments of each whole text, and whether it has several."""
+        parts = rows.select("whole", "key", "text").distinct()
+        return parts.join(parts.groupBy("whole").agg((F.count("*") > 1).alias("several")), "whole")
 
     left, right = segments(cards, ["category"]), segments(headlines, [])
-    alike = cosine_pairs(side(left, "l"), side(right, "r"), ["key_l"], ["key_r"], threshold=threshold)
-    stories = alike.join(wholes(left, "l"), "key_l").join(wholes(right, "r"), "key_r").select("whole_l", "whole_r").distinct()
-    counts = (left.select("category", "_id", F.col("whole").alias("whole_l")).distinct()
-              .groupBy("category", "whole_l").agg(F.count("*").alias("cards")))
-    sums = stories.join(counts, "whole_l").groupBy("whole_r", "category").agg(F.sum("cards").alias("cards"))
+    counts = left.select("category", "_id", "whole").distinct().groupBy("category", "whole").agg(F.count("*").alias("cards"))
+    told = wholes(left).join(counts, "whole").withColumn("told", F.when(F.col("several"), F.col("whole")).otherwise(F.col("key")))
+    told = told.groupBy("key", "category", "several", "told").agg(F.first("text").alias("text"), F.sum("cards").alias("cards"))
+    alike = similar_rows(vectors(wholes(right).select(F.struct("whole", "several").alias("left"), "text"), ["left"]),
+                         vectors(told.select(F.struct("category", "several", "told", "cards").alias("right"), "text"), ["right"]), threshold)
+    # Only texts of several segments can meet twice; their cards count once.
+    twice = F.when(F.col("left.several") | F.col("right.several"), F.struct("right.several", "right.told"))
+    met = alike.groupBy(F.col("left.whole").alias("whole_r"), F.col("right.category").alias("category"), twice.alias("twice")).agg(
+        F.sum("right.cards").alias("all"), F.max("right.cards").alias("once"))
+    sums = met.groupBy("whole_r", "category").agg(F.sum(F.when(F.col("twice").isNull(), F.col("all")).otherwise(F.col("once"))).alias("cards"))
     place = F.array_position(F.lit(list(categories)), F.col("category"))
     best = sums.groupBy(F.col("whole_r").alias("whole")).agg(
         F.min(F.struct((-F.col("cards")).alias("fewest"), place.alias("place"), "category", "cards")).alias("best"))
