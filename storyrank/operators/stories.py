@@ -7,36 +7,60 @@ from pyspark.sql import functions as F
 
 from storyrank.config import FEEDS, HEADLINE_THRESHOLD
 from storyrank.operators import boost
-from storyrank.operators.features import postings, text_key
-from storyrank.operators.similarity import cosine_pairs
+from storyrank.operators.features import text_key
+from storyrank.operators.nearness import FIRST, NEAREST, similar_rows, vectors
 from storyrank.session import Scratch
 
 
-def opening_places(texts: DataFrame, threshold: tuple[int, int] = HEADLINE_THRESHOLD) -> DataFrame:
+#: Texts whose stories are decided among themselves at first, and pairs of them below which the next turn takes twice as many.
+TEXTS_AT_ONCE, FEW_PAIRS = 10_000, 5_000_000
+
+
+def opening_places(texts: DataFrame, threshold: tuple[int, int] = HEADLINE_THRESHOLD, at_once: int = TEXTS_AT_ONCE) -> DataFrame:
     """(key, opener) of each text that has words: the place of the headline that opened its story.
 
     ``texts`` holds headlines with the ``key`` of their ``text`` and a ``place``, by which they are
     taken one after another.  Each joins the first story whose opening headline it matches, or
     else opens one.  Headlines of one text share a story, so only the first of each text is
-    decided.  Every turn decides all whose earlier matches are decided, so the number of turns
-    is that of the longest chain of matches that depend on each other, not that of headlines.
+    decided.
+
+    The first ``at_once`` texts are decided among themselves.  All others then meet only the headlines
+    that opened a story there, and most find theirs; the rest goes on in the same way.
     """
     scratch = Scratch(texts.sparkSession, "stories")
+    firsts = texts.groupBy("key").agg(F.min("place").alias("place"), F.first("text").alias("text"))
+    left = firsts = scratch.table(vectors(firsts, ["key", "place"]))
+    decided = None
+    while not left.isEmpty():
+        some = scratch.table(left.orderBy("place").limit(at_once))
+        found, pairs = decided_together(some, threshold, scratch)
+        opening = some.join(found.where("place = opener").select("place"), "place", "left_semi")
+        others = left.join(some.select("key"), "key", "left_anti")
+        joined = scratch.table(
+            similar_rows(others.select(F.struct("place").alias("left"), "counts"), opening.select(F.struct("place").alias("right"), "counts"),
+                         threshold, FIRST).groupBy(F.col("left.place").alias("place")).agg(F.min("right.place").alias("opener")))
+        found = found.unionByName(joined)
+        decided = found if decided is None else decided.unionByName(found)
+        left = scratch.table(others.join(joined, "place", "left_anti"))
+        at_once *= 2 if pairs < FEW_PAIRS else 1
+    if decided is None:
+        return firsts.select("key", F.col("place").alias("opener"))
+    return firsts.join(decided, "place").select("key", "opener")
 
-    def side(s: str) -> DataFrame:
-        return postings(texts.select(F.col("key").alias(f"key_{s}"), "text"), [f"key_{s}"], "text", f"norm_{s}", f"tf_{s}")
 
-    alike = scratch.table(cosine_pairs(side("l"), side("r"), ["key_l"], ["key_r"], threshold=threshold).select("key_l", "key_r"))
-    # A text without words matches nothing, not even itself.
-    own = alike.where("key_l = key_r").select(F.col("key_l").alias("key"))
-    firsts = scratch.table(texts.groupBy("key").agg(F.min("place").alias("place")).join(own, "key"))
-    links = scratch.table(alike.where("key_l <> key_r")
-                          .join(firsts.select(F.col("key").alias("key_l"), F.col("place").alias("earlier")), "key_l")
-                          .join(firsts.select(F.col("key").alias("key_r"), "place"), "key_r")
-                          .where("earlier < place").select("earlier", "place"))
+def decided_together(texts: DataFrame, threshold: tuple[int, int], scratch: Scratch) -> tuple[DataFrame, int]:
+    """(place, opener) of ``texts`` that are compared with each other alone, and the number of similar pairs.
 
+    Every turn decides all whose earlier matches are decided, so the number of turns is that of
+    the longest chain of matches that depend on each other, not that of headlines.
+    """
+    def side(s: str) -> DataFrame:
+        return texts.select(F.struct("place").alias(s), "counts")
+
+    links = scratch.table(similar_rows(side("left"), side("right"), threshold).where("right.place < left.place")
+                          .select(F.col("right.place").alias("earlier"), F.col("left.place").alias("place")))
     # (place, opener): the opening headline of the story of each decided text.
-    decided = scratch.table(firsts.join(links, "place", "left_anti").select("place", F.col("place").alias("opener")))
+    decided = scratch.table(texts.join(links, "place", "left_anti").select("place", F.col("place").alias("opener")))
     open_links = links
     while not open_links.isEmpty():
         known = open_links.join(decided.select(F.col("place").alias("earlier"), "opener"), "earlier", "left")
@@ -48,8 +72,7 @@ def opening_places(texts: DataFrame, threshold: tuple[int, int] = HEADLINE_THRES
         new = scratch.table(ready.select("place", F.coalesce("opener", "place").alias("opener")))
         decided = scratch.table(decided.unionByName(new))
         open_links = scratch.table(open_links.join(new, "place", "left_anti"))
-
-    return firsts.join(decided, "place").select("key", "opener")
+    return decided, links.count()
 
 
 def distinct_stories(stored: DataFrame, threshold: tuple[int, int] = HEADLINE_THRESHOLD) -> DataFrame:
@@ -86,7 +109,7 @@ def story_spread(headlines: DataFrame, posts: DataFrame) -> DataFrame:
     told = scratch.table(posts.groupBy("_id", "text").agg(F.min("landed_at").alias("landed_at")))
     unscored = F.lit(0).cast("long").alias("score")
     pairs = boost.candidates(boost.post_contents(told.select("_id", "text", unscored)),
-                             opening.select(F.col("opener").alias("_id"), "text", unscored))
+                             opening.select(F.col("opener").alias("_id"), "text", unscored), keep=NEAREST)
     # Rounding lets equal cosines of different lengths tie.
     matches = boost.best_match(pairs.withColumn("cosine", F.round("cosine", 12)))
     joined = told.join(matches.select(F.col("post_id").alias("_id"), F.col("headline_id").alias("opener")), "_id")
