@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from storyrank.operators.stories import distinct_stories
+from storyrank.operators.stories import distinct_stories, opening_places
 from storyrank.plans import headlines as H
 from storyrank.plans import jobs
 from storyrank.plans import posts as P
@@ -177,3 +177,12 @@ def test_pairs_and_stories_of_several_feeds(spark, tiny):
         several += [(r["_id"], r["original_text"], r["score"], r["source"]) for r in brute.consolidate(rows) if r["score"] >= 2000]
     assert sorted((r.left_id, r.right_id, round(r.cosine, 9)) for r in H.cosine_similarity(spark, tiny).collect()) == sorted(pairs)
     assert sorted((r._id, r.text, r.score, r.source) for r in H.multi_feed_stories(spark, tiny).collect()) == sorted(several)
+
+
+def test_stories_are_the_same_however_few_texts_are_decided_at_once(spark):
+    # Made-up headlines of few words, so that stories overlap.
+    words = "rain delay court market vaccine budget rail mayor".split()
+    texts = [(f"{a} {b} {c}",) for a in words[:4] for b in words[2:6] for c in words[4:]][:40]
+    rows = spark.createDataFrame([(i, f"k{i}", t) for i, (t,) in enumerate(texts)], "place int, key string, text string")
+    whole, cut = ({(r.key, r.opener) for r in opening_places(rows, (3, 5), n).collect()} for n in (1000, 7))
+    assert len(whole) == len(texts) and cut == whole
