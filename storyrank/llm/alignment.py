@@ -5,7 +5,8 @@ byte, they cut the text into groups.  How often a pair of ids is linked in the w
 tells which token of one vocabulary stands for which of the other.
 
 Documents are worked on in blocks.  A block lists its distinct id pairs once, and only these
-lists are counted and get the corpus-wide counts back.
+lists are counted and get the corpus-wide counts back.  Each document stays a row of its own, as
+Spark reads and sends thousands of rows at once.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ import uuid
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -168,20 +171,25 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str, text: str = "text
         raise ValueError(f"columns to keep clash with computed ones: {sorted(clash)}")
     frame = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias("text to align"))
     row = T.StructType([*(frame.schema[c] for c in keep), *made.fields])
-    # A link is the place of its id pair in ``pairs``.
-    block = T.StructType([T.StructField("block", T.LongType()), T.StructField("docs", T.ArrayType(row)),
+    # A row is either a document with its links, or the id pairs of a block.  A link is the place of its id pair in ``pairs``.
+    block = T.StructType([T.StructField("block", T.LongType()), T.StructField("doc", row),
                           *T._parse_datatype_string("links array<int>, pairs array<long>, counts array<long>").fields])
     arrow, at_once, most_links = to_arrow_schema(block), (ROWS, BYTES), BLOCK_LINKS
 
-    def listed(rows: list[pa.StructArray], links: list[np.ndarray]) -> pa.RecordBatch:
+    def listed(rows: list[pa.StructArray], links: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        number, docs = uuid.uuid4().int >> 65, pa.concat_arrays(rows)
         places, pairs = pd.factorize(np.concatenate(links))
-        columns = [pa.concat_arrays(rows), pa.array(places, pa.int32()), pa.array(pairs), pa.array(np.bincount(places, minlength=len(pairs)))]
-        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65]), *(
-            pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c).cast(f.type) for c, f in zip(columns, list(arrow)[1:], strict=True))],
-            schema=arrow)
+        ends = np.cumsum(np.append(0, docs.field("n_links").to_numpy()))
+        counts = np.bincount(places, minlength=len(pairs))
+        for columns in ({"doc": docs, "links": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(places, pa.int32()))},
+                        {"pairs": pa.array([pairs]), "counts": pa.array([counts])}):
+            size = len(next(iter(columns.values())))
+            columns["block"] = pa.array(np.full(size, number))
+            yield pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(size, f.type) for f in arrow],
+                                             schema=arrow)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, fields = load_pair(vocabulary, model), list(arrow.field("docs").type.value_type)
+        pair, fields = load_pair(vocabulary, model), list(arrow.field("doc").type)
         rows, links = [], []
         for part in (p for batch in batches for p in parts(batch, len(keep), *at_once)):
             columns, found = align_texts(pair, part.column(len(keep)).to_pylist())
@@ -189,34 +197,43 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str, text: str = "text
                                                    fields=fields))
             links.append(found)
             if sum(map(len, links)) > most_links:
-                yield listed(rows, links)
+                yield from listed(rows, links)
                 rows, links = [], []
         if rows:
-            yield listed(rows, links)
+            yield from listed(rows, links)
 
     blocks = scratch.table(frame.mapInArrow(align, block))
-    pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "one")).select(
+    pairs = blocks.where("pairs is not null").select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "one")).select(
         "block", "place", F.col("one.pairs").alias("pair"), F.col("one.counts").alias("n"))
     counts = pairs.groupBy("pair").agg(F.sum("n").alias("linked"))
     # No b id has more partners than the other vocabulary has ids.
     most = F.max("linked").over(Window.partitionBy(F.col("pair").bitwiseAND(F.lit(2 ** 32 - 1))))
     counts = counts.withColumn("best", F.col("linked") == most)
-    known = pairs.join(counts, "pair").groupBy("block").agg(F.collect_list(F.struct("place", "linked", "best")).alias("known"))
+    known = pairs.join(counts, "pair").select("block", "place", F.col("best").cast("long").alias("best"), "linked")
     sums = T.StructType([*row.fields, *T._parse_datatype_string("n_best long, count_sum long").fields])
     result = to_arrow_schema(sums)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sums of each document; the counts of a block come before its documents, in the order of their places."""
+        here, values = None, np.zeros((2, 0), np.int64)
         for batch in batches:
-            for docs, links, known in zip(*batch.columns, strict=True):
-                ends = np.cumsum(np.append(0, docs.values.field("n_links").to_numpy()))
-                totals = [np.zeros(len(docs), np.int64)] * 2
-                if known.values is not None:
-                    place, *values = (known.values.field(c).to_numpy(zero_copy_only=False) for c in ("place", "best", "linked"))
-                    links = np.argsort(place)[links.values.to_numpy()]
-                    totals = [np.diff(np.append(0, np.cumsum(v[links], dtype=np.int64))[ends]) for v in values]
-                yield pa.RecordBatch.from_arrays([*docs.values.flatten(), *map(pa.array, totals)], schema=result)
-
-    return blocks.select("block", "docs", "links").join(known, "block", "left").select("docs", "links", "known").mapInArrow(add_up, sums)
+            numbers, docs = batch.column("block").to_numpy(), batch.column("links").is_valid().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((numbers[1:] != numbers[:-1]) | (docs[1:] != docs[:-1])) + 1
+            for begin, end in pairwise([0, *cuts.tolist(), len(batch)]):
+                part = batch.slice(begin, end - begin)
+                if len(part) and numbers[begin] != here:
+                    here, values = numbers[begin], np.zeros((2, 0), np.int64)
+                if len(part) and not docs[begin]:
+                    values = np.concatenate([values, [part.column(c).to_numpy() for c in ("best", "linked")]], axis=1)
+                elif len(part):
+                    links = part.column("links")
+                    ends = np.cumsum(np.append(0, pc.list_value_length(links).to_numpy()))
+                    places = links.flatten().to_numpy()
+                    totals = [np.diff(np.append(0, np.cumsum(v[places]))[ends]) for v in values]
+                    yield pa.RecordBatch.from_arrays([*part.column("doc").flatten(), *map(pa.array, totals)], schema=result)
+
+    rows = known.unionByName(blocks.where("links is not null").select("block", "doc", "links"), allowMissingColumns=True)
+    return rows.repartition("block").sortWithinPartitions("block", F.col("links").isNotNull(), "place").mapInArrow(add_up, sums)
 
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:

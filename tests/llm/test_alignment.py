@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storyrank.llm import alignment
@@ -71,3 +72,12 @@ def test_odd_tables(spark, files):
         alignment.align_tokens(df, *files, keep=("doc_id", "n_a"))
     long = spark.createDataFrame([(1, "many words " * 30_000)], "doc_id long, text string")
     assert alignment.align_tokens(long, *files).first().n_groups > 30_000
+
+
+def test_stored_rows_are_as_large_as_a_document(spark, files, monkeypatch):
+    """Spark holds thousands of rows in memory, so a row mustn't hold the links of many documents."""
+    stored, table = [], alignment.Scratch.table
+    monkeypatch.setattr(alignment.Scratch, "table", lambda self, df: stored.append(table(self, df)) or stored[-1])
+    df = spark.createDataFrame([(i, "a few words of text") for i in range(300)], "doc_id long, text string").coalesce(1)
+    links = {r.n_links for r in alignment.align_tokens(df, *files).collect()}
+    assert {stored[0].agg(F.max(F.size("links"))).first()[0]} == links
