@@ -200,3 +200,9 @@ def test_unusual_cards(spark):
     got = [(r.card_no, r._id, r.text) for r in html_cards(df).collect()]
     assert got == [(i + 1, *c) for i, c in enumerate(cards(page))]
     assert got == [(1, "10 am-Friday", None), (2, None, "Café &#39; x")]
+
+
+def test_pages_are_read_a_few_at_a_time(spark, tiny):
+    """An Arrow batch would hold thousands of whole pages in a process."""
+    plan = FP.feed_html_cards(spark, tiny)._jdf.queryExecution().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
