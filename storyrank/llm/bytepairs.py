@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import json
 import os
-import zlib
 from collections.abc import Callable, Mapping
 from functools import lru_cache
 from itertools import groupby
@@ -21,11 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyrank.llm.rows import documents
+from storyrank.session import scratch_table
 
 #: The most frequent words, up to this number and of this length at most, are encoded once for all.
-MOST_WORDS, WORD_BYTES = 1 << 16, 64
-NO_RANK = 2 ** 31 - 1
-#: Pieces of a word from which on all pairs of the lowest rank are joined in one step.
+MOST_WORDS, WORD_BYTES = 1 << 18, 64
+#: A piece of a word is one character: a byte its own, a token the one of its rank behind all bytes, without surrogates.
+BYTES, SURROGATES, SURROGATES_END = 256, 0xD800, 0xE000
+#: Stands where no merge is possible, and comes behind all tokens.
+NONE = "\U0010ffff"
+#: Pieces of a word from which on all pairs of the lowest rank are merged in one step.
 MANY_PIECES = 512
 
 
@@ -35,18 +38,26 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 class LookUp:
-    """A literal map from byte strings to values, in small parts, as Spark reads a map from front to back."""
-
-    def __init__(self, entries: Mapping[bytes, object], kind: str):
-        self.parts = 1 << max(len(entries) // 4, 1).bit_length()
-        parts: list[dict] = [{} for _ in range(self.parts)]
-        for key, value in entries.items():
-            parts[zlib.crc32(key) % self.parts][key.hex().upper()] = value
-        self.literal = F.from_json(F.lit(json.dumps(parts)), f"array<map<string,{kind}>>")
+    """A map from strings to values, in small parts, as Spark reads a map from front to back."""
+
+    def __init__(self, entries: DataFrame, size: int):
+        """``entries`` holds about ``size`` different keys, each once, and their values."""
+        self.parts = 1 << max(size // 2, 1).bit_length()
+        key, value = (F.col(f"`{c}`") for c in entries.columns)
+        every = entries.select(self.part(key).alias("part"), F.struct(key.alias("key"), value.alias("value")).alias("entry"))
+        # Parts without entries have their place, too.
+        every = every.unionByName(entries.sparkSession.range(self.parts).select(F.col("id").alias("part")), allowMissingColumns=True)
+        lists = every.groupBy("part").agg(F.collect_list("entry").alias("entries"))
+        ordered = lists.agg(F.array_sort(F.collect_list(F.struct("part", "entries"))).alias("parts"))
+        # Tasks get the result of a subquery as data, while a literal would swell every plan that Spark describes.
+        self.table = ordered.select(F.transform("parts", lambda p: F.map_from_entries(p["entries"]))).scalar()
+
+    def part(self, key: Column) -> Column:
+        return F.crc32(key.cast("binary")).bitwiseAND(F.lit(self.parts - 1))
 
     def find(self, table: Column, key: Column) -> Column:
-        """The value of ``key`` in ``table``, which is ``literal`` or a name for it; null without one."""
-        return table[F.crc32(key).bitwiseAND(F.lit(self.parts - 1)).cast("int")][F.hex(key)]
+        """The value of ``key`` in ``table``, a name for the one of this object; null without one."""
+        return table[self.part(key).cast("int")][key]
 
 
 @lru_cache(maxsize=4)
@@ -56,6 +67,37 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
+def character(rank: int) -> str:
+    """The character of a token of several bytes; characters are in the order of ranks."""
+    code = BYTES + rank
+    return chr(code if code < SURROGATES else code + SURROGATES_END - SURROGATES)
+
+
+@lru_cache(maxsize=4)
+def read_merges(path: str) -> dict[str, str]:
+    """For each two pieces that are merged, the character of the token that they make.
+
+    These are the last two pieces that a token's own bytes are merged into.  No other two pieces with
+    the bytes of that token ever stand side by side in a word.
+    """
+    ranks = read_ranks(path)
+    found = {}
+    for token, rank in ranks.items():
+        parts = [token[i:i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            least, i = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
+            if least == len(ranks):
+                break
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        if len(parts) != 2:
+            continue
+        if any(len(p) > 1 and ranks[p] > rank for p in parts):
+            raise ValueError(f"token {rank} comes before a token that it is made of")
+        pair = "".join(chr(p[0]) if len(p) == 1 else character(ranks[p]) for p in parts)
+        found[pair] = character(rank)
+    return found
+
+
 def newer(kind: str) -> str:
     """The characters of a Unicode category that a JVM may not know yet, as part of a character class."""
     single = {bytes([b]): b for b in range(256)}
@@ -80,66 +122,58 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(word_pattern()), F.lit(0))
 
 
-def merged(word: Column, ranks: LookUp) -> Column:
-    """The ids of ``word`` (binary), an array.
+def merged(word: Column, merges: LookUp, table: Column, octets: list[int]) -> Column:
+    """The ids of ``word``, an array.
 
-    The fold keeps the places where the word is still cut and the rank of each pair of
-    neighbours.  A step joins the first pair of the lowest rank.  In a word of many pieces it
-    joins all such pairs at once, from the left, which gives the same pieces where every token
-    of the vocabulary is what its own bytes are merged into, as training makes them.
+    The fold keeps the word's pieces, a character each, and what each can become with the next one.
+    A step merges the first pair of the lowest rank.  In a word of many pieces it merges all such
+    pairs at once, from the left, which gives the same pieces, as a token ranks behind those it is made of.
     """
-    none = F.lit(NO_RANK)
+    none = F.lit(NONE)
 
-    def encode(table: Column) -> Column:
-        def rank(start: Column, end: Column) -> Column:
-            return F.coalesce(ranks.find(table, F.substring(word, start + 1, end - start)), none)
+    def merge(pair: Column) -> Column:
+        return F.coalesce(merges.find(table, pair), none)
 
-        def state(cuts: Column, pairs: Column) -> Column:
-            return let(pairs, lambda p: F.struct(cuts.alias("cuts"), p.alias("pairs"), F.array_min(p).alias("least")))
+    def state(pieces: Column, possible: Column) -> Column:
+        return let(possible, lambda p: F.struct(pieces.alias("pieces"), p.alias("possible"), F.array_min(F.split(p, "")).alias("least")))
 
-        def ranked(cuts: Column) -> Column:
-            """The state with the rank of every pair, and no rank before the first one and behind the last."""
-            starts = F.slice(cuts, F.lit(1), F.size(cuts) - 2)
-            return state(cuts, F.concat(F.array(none), F.transform(starts, lambda a, i: rank(a, cuts[i + 2])), F.array(none)))
+    def started(pieces: Column) -> Column:
+        def possible(each: Column) -> Column:
+            pairs = F.transform(each, lambda piece, i: F.concat(piece, F.coalesce(F.get(each, i + 1), none)))
+            return F.array_join(F.transform(pairs, merge), "")
 
-        def join_first(s: Column, at: Column) -> Column:
-            """Join the pair from cut ``at`` on: two pairs beside it get new ranks."""
-            cuts, pairs = s["cuts"], s["pairs"]
-            before = rank(F.get(cuts, at - 1), cuts[at + 2])
-            behind = rank(cuts[at], F.get(cuts, at + 3))
-            rest = F.size(pairs)
-            return state(F.concat(F.slice(cuts, F.lit(1), at + 1), F.slice(cuts, at + 3, rest)),
-                         F.concat(F.slice(pairs, F.lit(1), at), F.array(before, behind), F.slice(pairs, at + 4, rest)))
+        return let(pieces, lambda p: state(p, let(F.split(p, ""), possible)))
 
-        def join_all(s: Column) -> Column:
-            marks = F.array_join(F.transform(s["pairs"], lambda p: F.when(p == s["least"], "1").otherwise("0")), "")
-            # Of pairs that overlap, as in a run of one letter, every other one is joined.
-            marks = F.encode(F.replace(marks, F.lit("11"), F.lit("10")), "UTF-8")
-            left = let(marks, lambda m: F.filter(s["cuts"], lambda _, i: F.substring(m, i + 1, F.lit(1)) != F.lit(b"1")))
-            return let(left, ranked)
+    def step(s: Column, _: Column) -> Column:
+        pieces, least = s["pieces"], s["least"]
 
-        def step(s: Column, _: Column) -> Column:
-            first = let((F.array_position(s["pairs"], s["least"]) - 2).cast("int"), lambda at: join_first(s, at))
-            return (F.when(s["least"] == none, s).when(F.size(s["cuts"]) > MANY_PIECES, join_all(s)).otherwise(first))
+        def merge_first(at: Column) -> Column:
+            """Merge the pair at this place: the new piece has new pairs with those beside it."""
+            return let(F.overlay(pieces, least, at, F.lit(2)), lambda p: state(p, F.overlay(
+                s["possible"], F.concat(merge(F.substring(p, at - 1, F.lit(2))), merge(F.substring(p, at, F.lit(2)))), at - 1, F.lit(3))))
 
-        # Steps run in rounds, as many as a round has steps, so that a long word that is done skips whole rounds.
-        some = F.array_repeat(F.lit(0), F.ceil(F.sqrt(F.length(word))).cast("int"))
+        place = F.instr(s["possible"], least)
+        every = started(F.replace(pieces, F.substring(pieces, place, F.lit(2)), least))
+        return F.when(least == none, s).when(F.length(pieces) > MANY_PIECES, every).otherwise(let(place, merge_first))
 
-        def several(s: Column, _: Column) -> Column:
-            return F.when(s["least"] == none, s).otherwise(F.aggregate(some, s, step))
+    # Steps run in rounds, as many as a round has steps, so that a long word that is done skips whole rounds.
+    some = F.array_repeat(F.lit(0), F.ceil(F.sqrt(F.octet_length(word))).cast("int"))
 
-        def tokens(cuts: Column) -> Column:
-            return F.transform(F.slice(cuts, F.lit(1), F.size(cuts) - 1), lambda a, i: rank(a, cuts[i + 1]))
+    def several(s: Column, _: Column) -> Column:
+        return F.when(s["least"] == none, s).otherwise(F.aggregate(some, s, step))
 
-        start = let(F.sequence(F.lit(0), F.length(word)), ranked)
-        pieces = let(F.aggregate(some, start, several)["cuts"], tokens)
-        return let(ranks.find(table, word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(pieces))
+    def number(piece: Column) -> Column:
+        return let(F.ascii(piece), lambda code: F.when(code < BYTES, F.get(F.lit(octets), code)).when(
+            code < SURROGATES, code - BYTES).otherwise(code - (BYTES + SURROGATES_END - SURROGATES)))
 
-    return let(ranks.literal, encode)
+    # A mark in front gives the first piece one before it.
+    start = started(F.concat(none, F.decode(word.cast("binary"), "ISO-8859-1")))
+    pieces = F.substring(F.aggregate(some, start, several)["pieces"], F.lit(2), F.octet_length(word))
+    return F.transform(F.split(pieces, ""), number)
 
 
-def frequent_words(docs: DataFrame, ranks: LookUp, text: str = "text") -> dict[bytes, list[int]]:
-    """The ids of the most frequent words in ``docs``, up to ``MOST_WORDS``.
+def frequent_words(docs: DataFrame, encode: Callable[[DataFrame, Column, str], DataFrame], text: str = "text") -> tuple[DataFrame, int]:
+    """(word, ids) of the most frequent words in ``docs``, up to ``MOST_WORDS``, and their number.
 
     Words are taken by the size of their count, in steps of an eighth of a doubling, as long
     as all words of a step fit in.
@@ -147,14 +181,13 @@ def frequent_words(docs: DataFrame, ranks: LookUp, text: str = "text") -> dict[b
     counts = docs.select(F.explode(words(F.col(f"`{text}`"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     counts = counts.where(F.octet_length("word") <= WORD_BYTES).select("word", F.floor(F.log2("n") * 8).alias("step")).persist()
     try:
-        least, room = None, MOST_WORDS
+        least, taken = None, 0
         for step, size in sorted(counts.groupBy("step").count().collect(), reverse=True):
-            room -= size
-            if room < 0:
+            if taken + size > MOST_WORDS:
                 break
-            least = step
-        often = counts.where(F.lit(False) if least is None else F.col("step") >= least).select(F.col("word").cast("binary").alias("word"))
-        return {bytes(r.word): r.ids for r in often.select("word", merged(F.col("word"), ranks).alias("ids")).collect()}
+            least, taken = step, taken + size
+        often = counts.where(F.lit(False) if least is None else F.col("step") >= least)
+        return scratch_table(encode(often, F.array("word"), "word").select("word", F.col("ids")[0].alias("ids"))), taken
     finally:
         counts.unpersist()
 
@@ -164,32 +197,48 @@ def encode_bytes(docs: DataFrame, vocabulary: str, text: str = "text", keep: tup
 
     No special token is used.  A null or empty text has no ids; repeated rows each get theirs.
     """
-    ranks = LookUp(read_ranks(vocabulary), "int")
-    known = LookUp(frequent_words(docs, ranks, text), "array<int>")
-
-    def ids(word: Column) -> Column:
-        return let(word.cast("binary"), lambda w: F.coalesce(known.find(known.literal, w), merged(w, ranks)))
-
-    return docs.select(*[F.col(f"`{c}`") for c in keep], F.flatten(F.transform(words(F.col(f"`{text}`")), ids)).alias("ids"))
+    spark = docs.sparkSession
+    ranks, pairs = read_ranks(vocabulary), read_merges(vocabulary)
+    merges = LookUp(spark.createDataFrame(list(pairs.items()), "pair string, merged string"), len(pairs))
+    octets = [ranks[bytes([b])] for b in range(BYTES)]
+    # A token that no merge makes stands for a whole word only.
+    made = set(pairs.values())
+    whole = [(token.decode(errors="ignore"), [rank]) for token, rank in ranks.items() if len(token) > 1 and character(rank) not in made]
+    whole = [(word, ids) for word, ids in whole if ranks.get(word.encode()) == ids[0]]
+    whole = spark.createDataFrame(whole, "word string, ids array<int>")
+
+    def encoder(known: LookUp) -> Callable[..., DataFrame]:
+        def encode(rows: DataFrame, found: Column, *keep: str) -> DataFrame:
+            """``keep`` columns of ``rows`` with the ``ids`` of each word in the array ``found``."""
+            kept = [F.col(f"`{c}`") for c in keep]
+            named = rows.select(*kept, found.alias("words to encode"), known.table.alias("known words"), merges.table.alias("known merges"))
+            return named.select(*kept, let(F.col("known words"), lambda k: let(F.col("known merges"), lambda m: F.transform(
+                "words to encode", lambda word: F.coalesce(known.find(k, word), merged(word, merges, m, octets))))).alias("ids"))
+        return encode
+
+    often, size = frequent_words(docs, encoder(LookUp(whole, 0)), text)
+    often = often.unionByName(whole.join(often, "word", "left_anti"))
+    encoded = encoder(LookUp(often, size))(docs, words(F.col(f"`{text}`")), *keep)
+    return encoded.withColumn("ids", F.flatten("ids"))
+
+
+def joined(ids: Column, octets: Mapping[int, bytes]) -> Column:
+    """The ``octets`` of all ``ids``, one behind the other."""
+    table = F.from_json(F.lit(json.dumps([octets[i].hex() if i in octets else None for i in range(max(octets) + 1)])), "array<string>")
+    return F.unhex(F.array_join(F.transform(ids, lambda i: table[i]), ""))
 
 
 def decoded(ids: Column, vocabulary: str) -> Column:
     """The bytes that ``ids`` stand for, one piece behind the other."""
-    pieces = {rank: token.hex() for token, rank in read_ranks(vocabulary).items()}
-    literal = F.from_json(F.lit(json.dumps([pieces.get(i) for i in range(max(pieces) + 1)])), "array<string>")
-    return F.unhex(F.array_join(F.transform(ids, lambda i: literal[i]), ""))
+    return joined(ids, {rank: token for token, rank in read_ranks(vocabulary).items()})
 
 
 def document_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, with digests to compare corpus builds by."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     encoded = encode_bytes(documents(spark, folder), vocabulary)
-
-    def little_endian(i: Column) -> Column:
-        octets = [F.lpad(F.hex(F.shiftright(i, s).bitwiseAND(F.lit(255))), 2, "0") for s in (0, 8, 16, 24)]
-        return F.concat(*octets)
-
+    little_endian = {i: i.to_bytes(4, "little") for i in read_ranks(vocabulary).values()}
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.unhex(F.array_join(F.transform("ids", little_endian), "")), 256).alias("ids_sha256"),
+        F.sha2(joined(F.col("ids"), little_endian), 256).alias("ids_sha256"),
         F.sha2(decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))

@@ -1,3 +1,4 @@
+import base64
 import os
 import random
 
@@ -55,3 +56,20 @@ def test_every_token_is_what_its_bytes_merge_into(vocabulary):
 
 def test_empty_table(spark, vocabulary):
     assert bytepairs.encode_bytes(spark.createDataFrame([], "doc_id long, text string"), vocabulary).collect() == []
+
+
+def test_plans_hold_no_vocabulary(spark, vocabulary, capsys):
+    """Spark describes a plan again and again, which filled the driver's memory."""
+    df = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    bytepairs.encode_bytes(df, vocabulary).explain()
+    assert len(capsys.readouterr().out) < 100_000
+
+
+def test_token_that_no_merge_makes(spark, tmp_path):
+    ranks = {bytes([b]): b for b in range(256)} | {b"abc": 256, b"de": 257}
+    path = tmp_path / "ranks"
+    path.write_bytes(b"".join(base64.b64encode(token) + b" %d\n" % rank for token, rank in ranks.items()))
+    df = spark.createDataFrame([(1, "abc abc"), (2, "abcde")], "doc_id long, text string")
+    library = tiktoken.Encoding("small", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    found = dict(bytepairs.encode_bytes(df, str(path)).select("doc_id", "ids").collect())
+    assert found == {1: library.encode_ordinary("abc abc"), 2: library.encode_ordinary("abcde")}
