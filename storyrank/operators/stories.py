@@ -108,7 +108,8 @@ def story_spread(headlines: DataFrame, posts: DataFrame) -> DataFrame:
 
     told = scratch.table(posts.groupBy("_id", "text").agg(F.min("landed_at").alias("landed_at")))
     unscored = F.lit(0).cast("long").alias("score")
-    pairs = boost.candidates(boost.post_contents(told.select("_id", "text", unscored)),
+    # Each content of a post is one row here already.
+    pairs = boost.candidates(told.select("_id", "text", unscored, F.lit(1).alias("m")),
                              opening.select(F.col("opener").alias("_id"), "text", unscored), keep=NEAREST)
     # Rounding lets equal cosines of different lengths tie.
     matches = boost.best_match(pairs.withColumn("cosine", F.round("cosine", 12)))
